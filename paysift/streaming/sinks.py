@@ -1,0 +1,51 @@
+"""Replay-safe micro-batch sinks for ``foreachBatch``.
+
+Each micro-batch is written as its own partition ``_batch=<batch id>`` with
+dynamic partition overwrite. When a query restarts and replays a batch, the
+same partition is replaced, so nothing is lost or counted twice. Readers take
+the latest row per key across batches (merge on read).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+BATCH_COL = "_batch"
+
+
+def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as partition ``_batch=<batch_id>`` (replaces a replay)."""
+    (
+        df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COL)
+        .parquet(table_dir)
+    )
+
+
+def upsert_by_batch(table_dir: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function storing each batch's updated rows."""
+
+    def _write(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, table_dir, batch_id)
+
+    return _write
+
+
+def read_latest(
+    spark: SparkSession, table_dir: str, keys: Sequence[str], schema: str, order: str = BATCH_COL
+) -> DataFrame:
+    """Current rows of a batch-partitioned table: per key, the row with the greatest ``order``."""
+    stored = spark.read.schema(f"{schema}, {BATCH_COL} bigint").parquet(table_dir)
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc(), F.col(BATCH_COL).desc())
+    latest = stored.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    return latest.drop("_rn", BATCH_COL)
+
+
+def read_all(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """Every row of a batch-partitioned append-only table."""
+    return spark.read.schema(f"{schema}, {BATCH_COL} bigint").parquet(table_dir).drop(BATCH_COL)
