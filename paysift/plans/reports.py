@@ -17,6 +17,7 @@ from paysift.operators import aggregates as agg
 from paysift.operators import ranking
 from paysift.operators.cleaning import location_scope_split as _scope_split
 from paysift.operators.enrich import with_mcc_description
+from paysift.plans import duckdb_rules as D
 from paysift.sinks.reports import preview, report_lines, sort_report, write_csv, write_text
 from paysift.sources import lines as L
 from paysift.sources import tables as T
@@ -295,3 +296,163 @@ def run_spend_by_city_csv_report(spark: SparkSession, data_dir: str, out_path: s
     preview(report).show(20, truncate=False)
     write_csv(report, out_path)
 
+
+
+# --------------------------------------------------------- reference SQL
+# DuckDB SQL stating the same results over the tables registered as views;
+# tests compare each query with its constant.
+
+
+_LINES = D.positional_lines()
+_US = "(SELECT state_code FROM us_states)"
+_MCC = "mcc_codes"
+
+
+def _ranking_sql(scope_filter: str, location: str) -> str:
+    rows = (
+        f"SELECT {location} AS location, {D.key_text('mcc')} AS mcc FROM {_LINES} "
+        f"WHERE {scope_filter}"
+    )
+    counts = f"SELECT location, mcc, count(*) AS txn_count FROM ({rows}) GROUP BY ALL"
+    ranked = (
+        f"SELECT *, sum(txn_count) OVER (PARTITION BY location) AS total_count, "
+        f"row_number() OVER (PARTITION BY location ORDER BY txn_count DESC, mcc) AS rank FROM ({counts})"
+    )
+    entries = (
+        f"SELECT r.*, 'Top-' || rank || ': ' || r.mcc || ' (' || {D.description('r.mcc', 'm.mcc_description')} "
+        f"|| ') ' || txn_count AS text FROM ({ranked}) r LEFT JOIN {_MCC} m ON m.mcc = r.mcc WHERE rank <= 3"
+    )
+    return (
+        f"SELECT location, string_agg(text, ' | ' ORDER BY rank) AS top_categories, "
+        f"CAST(max(total_count) AS BIGINT) AS total_count FROM ({entries}) GROUP BY location"
+    )
+
+
+_STATE = D.key_upper("merchant_state")
+_MCCK = D.key_text("mcc")
+_USABLE = f"n_fields >= 11 AND {_STATE} NOT IN ('', 'NULL', 'N/A') AND {_MCCK} NOT IN ('', 'NULL', 'N/A')"
+
+TOP_CATEGORIES_BY_CITY_REPORT_SQL = _ranking_sql("TRUE", D.key_upper("merchant_city"))
+TOP_CATEGORIES_BY_STATE_REPORT_SQL = _ranking_sql(f"{_USABLE} AND {_STATE} IN {_US}", _STATE)
+TOP_CATEGORIES_BY_COUNTRY_REPORT_SQL = _ranking_sql(f"{_USABLE} AND {_STATE} NOT IN {_US}", _STATE)
+
+PARSE_TXN_LINES_SQL = f"""
+SELECT line_id,
+  CASE WHEN len(p) > 2 THEN p[3] END AS client_id,
+  CASE WHEN len(p) > 4 THEN p[5] END AS amount,
+  CASE WHEN len(p) > 5 THEN p[6] END AS use_chip,
+  CASE WHEN len(p) > 7 THEN p[8] END AS merchant_city,
+  CASE WHEN len(p) > 8 THEN p[9] END AS merchant_state,
+  CASE WHEN len(p) > 10 THEN p[11] END AS mcc,
+  CAST(len(p) AS INTEGER) AS n_fields
+FROM (
+  SELECT line_id,
+    CASE WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+         ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS p
+  FROM txn_lines
+  WHERE value IS DISTINCT FROM (SELECT min_by(value, source_file) FROM txn_lines WHERE line_no = 1)
+)
+"""
+
+
+def _spend_sql(key: str) -> str:
+    return (
+        f"SELECT {key}, CAST(round(sum(v), 2) AS DOUBLE) AS total_amount FROM "
+        f"(SELECT {key}, {D.spend('amount')} AS v FROM {_LINES}) WHERE v IS NOT NULL GROUP BY {key}"
+    )
+
+
+SPEND_BY_CITY_REPORT_SQL = _spend_sql("merchant_city")
+SPEND_BY_CLIENT_REPORT_SQL = _spend_sql("client_id")
+
+CHANNEL_USAGE_REPORT_SQL = (
+    f"SELECT {D.channel('use_chip')} AS transaction_type, count(*) AS txn_count FROM {_LINES} GROUP BY 1"
+)
+
+_CITY_CENTS = (
+    f"SELECT {D.key_upper('merchant_city')} AS city, {D.cents('amount')} AS c FROM {_LINES}"
+)
+_CITY_STATS = (
+    f"SELECT city, count(*) AS txn_count, sum(c) AS t, "
+    f"CAST(trunc(sum(c) / count(*)) AS BIGINT) AS a FROM ({_CITY_CENTS}) WHERE c IS NOT NULL GROUP BY city"
+)
+CITY_STATISTICS_REPORT_SQL = (
+    f"SELECT city, txn_count, CAST(CAST(t AS DECIMAL(22,2)) * 0.01 AS DECIMAL(20,2)) AS total_amount, "
+    f"CAST(CAST(a AS DECIMAL(22,2)) * 0.01 AS DECIMAL(20,2)) AS avg_amount FROM ({_CITY_STATS})"
+)
+CITY_STATISTICS_GLOBAL_SQL = f"""
+SELECT count(*) AS city_count, CAST(coalesce(sum(txn_count), 0) AS BIGINT) AS txn_count,
+  CAST(CAST(coalesce(sum(t), 0) AS DECIMAL(22,2)) * 0.01 AS DECIMAL(20,2)) AS total_amount,
+  CAST(CAST(round(sum(t) / sum(txn_count)) AS DECIMAL(22,2)) * 0.01 AS DECIMAL(20,2)) AS avg_amount
+FROM ({_CITY_STATS})
+"""
+
+CATEGORY_SCOPE_SUMMARY_SQL = f"""
+WITH l AS (SELECT {D.key_upper('merchant_city')} AS city, {_STATE} AS state, {_MCCK} AS mcc,
+                  {_USABLE} AS usable FROM {_LINES}),
+s AS (
+  SELECT 'city' AS scope, city AS location, mcc FROM l
+  UNION ALL SELECT 'state', state, mcc FROM l WHERE usable AND state IN {_US}
+  UNION ALL SELECT 'country', state, mcc FROM l WHERE usable AND state NOT IN {_US}
+)
+SELECT x.scope, count(DISTINCT s.location) AS location_count, count(DISTINCT s.mcc) AS mcc_count
+FROM (VALUES ('city'), ('state'), ('country')) x(scope) LEFT JOIN s ON s.scope = x.scope
+GROUP BY x.scope
+"""
+
+AMOUNT_VALUES_SQL = (
+    f"SELECT txn_id, amount, {D.spend('amount')} AS amount_value, {D.spend('amount')} IS NOT NULL AS valid FROM card_txns"
+)
+AMOUNT_CENTS_SQL = f"SELECT txn_id, amount, {D.cents('amount')} AS amount_cents FROM card_txns"
+CHANNEL_LABELS_SQL = (
+    f"SELECT use_chip, {D.channel('use_chip')} AS transaction_type, count(*) AS txn_count FROM card_txns GROUP BY use_chip"
+)
+NORMALIZED_LOCATIONS_SQL = (
+    f"SELECT txn_id, {D.key_upper('merchant_city')} AS city, {_STATE} AS state, {_MCCK} AS mcc FROM card_txns"
+)
+_TXN_USABLE = f"{_STATE} NOT IN ('', 'NULL', 'N/A') AND {_MCCK} NOT IN ('', 'NULL', 'N/A')"
+LOCATION_SCOPE_SPLIT_SQL = (
+    f"SELECT txn_id, {_STATE} AS state, {_MCCK} AS mcc, "
+    f"CASE WHEN {_STATE} IN {_US} THEN 'domestic' ELSE 'international' END AS scope "
+    f"FROM card_txns WHERE {_TXN_USABLE}"
+)
+MCC_ENRICHMENT_SQL = f"""
+SELECT c.mcc, {D.description('c.mcc', 'm.mcc_description')} AS mcc_description,
+  m.mcc IS NOT NULL AS is_known, c.txn_count
+FROM (SELECT mcc, count(*) AS txn_count FROM card_txns GROUP BY mcc) c
+LEFT JOIN mcc_codes m ON m.mcc = {D.jtrim('c.mcc')}
+"""
+_TXN_SCOPES = f"""
+  SELECT 'city' AS scope, {D.key_upper('merchant_city')} AS location, {_MCCK} AS mcc FROM card_txns
+  UNION ALL SELECT CASE WHEN {_STATE} IN {_US} THEN 'state' ELSE 'country' END, {_STATE}, {_MCCK}
+  FROM card_txns WHERE {_TXN_USABLE}
+"""
+CATEGORY_COUNTS_SQL = f"SELECT scope, location, mcc, count(*) AS txn_count FROM ({_TXN_SCOPES}) GROUP BY ALL"
+LOCATION_TOTALS_SQL = (
+    f"SELECT scope, location, CAST(sum(txn_count) AS BIGINT) AS total_count, count(*) AS category_count "
+    f"FROM ({CATEGORY_COUNTS_SQL}) GROUP BY scope, location"
+)
+TOP_K_CATEGORIES_SQL = f"""
+SELECT r.scope, r.location, r.rank, r.mcc, {D.description('r.mcc', 'm.mcc_description')} AS mcc_description,
+  r.txn_count, r.total_count
+FROM (
+  SELECT *, CAST(sum(txn_count) OVER (PARTITION BY scope, location) AS BIGINT) AS total_count,
+    row_number() OVER (PARTITION BY scope, location ORDER BY txn_count DESC, mcc) AS rank
+  FROM ({CATEGORY_COUNTS_SQL})
+) r LEFT JOIN mcc_codes m ON m.mcc = r.mcc
+WHERE r.rank <= 3
+"""
+SPEND_BY_CITY_CSV_REPORT_SQL = f"""
+SELECT nullif(merchant_city, '') AS merchant_city, CAST(round(sum({D.spend('amount')}), 2) AS DOUBLE) AS "TotalAmount"
+FROM card_txns
+WHERE nullif(amount, '') IS NULL OR {D.spend('amount')} IS NOT NULL
+GROUP BY 1
+"""
+SPEND_BY_CITY_AND_CLIENT_EXACT_SQL = f"""
+WITH r AS (SELECT coalesce(merchant_city, '') AS city, coalesce(client_id, '') AS client, {D.cents('amount')} AS c
+           FROM card_txns)
+SELECT 'city' AS kind, city AS key_value, count(*) AS txn_count, CAST(sum(c) AS BIGINT) AS total_cents
+FROM r WHERE c IS NOT NULL GROUP BY city
+UNION ALL
+SELECT 'client', client, count(*), CAST(sum(c) AS BIGINT) FROM r WHERE c IS NOT NULL GROUP BY client
+"""
