@@ -25,6 +25,7 @@ from paysift.operators import ranking, sequences
 from paysift.operators.cleaning import location_scope_split
 from paysift.operators.enrich import with_mcc_description
 from paysift.operators.versions import latest_versions
+from paysift.plans import duckdb_rules as D
 from paysift.sources import tables as T
 
 
@@ -518,3 +519,325 @@ def dispute_lag_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("lag_days").alias("min_lag_days"), F.max("lag_days").alias("max_lag_days"),
         F.avg("lag_days").cast("double").alias("avg_lag_days"),
     )
+
+
+# --------------------------------------------------------- reference SQL
+# DuckDB SQL stating the same results over the tables registered as views.
+
+_LATEST = D.latest_txns()
+_CITY = D.key_upper("merchant_city")
+_STATE = D.key_upper("merchant_state")
+_MCCK = D.key_text("mcc")
+_CENTS = D.cents("amount")
+_CHANNEL = D.channel("use_chip")
+_US = "(SELECT state_code FROM us_states)"
+_USABLE = f"{_STATE} NOT IN ('', 'NULL', 'N/A') AND {_MCCK} NOT IN ('', 'NULL', 'N/A')"
+_DECLINED = f"coalesce({D.jtrim('errors')} <> '', false)"
+_US_MICROS = "epoch_us"
+
+
+def _described(inner: str, cols: str) -> str:
+    return (
+        f"SELECT s.mcc, {D.description('s.mcc', 'm.mcc_description')} AS mcc_description, {cols} "
+        f"FROM ({inner}) s LEFT JOIN mcc_codes m ON m.mcc = s.mcc"
+    )
+
+
+CITY_CHANNEL_STATISTICS_SQL = f"""
+SELECT city, transaction_type, count(*) AS txn_count, CAST(sum(c) AS BIGINT) AS total_cents,
+  CAST(trunc(sum(c) / count(*)) AS BIGINT) AS avg_cents
+FROM (SELECT {_CITY} AS city, {_CHANNEL} AS transaction_type, {_CENTS} AS c FROM card_txns)
+WHERE c IS NOT NULL GROUP BY city, transaction_type
+"""
+
+MCC_SPEND_SUMMARY_SQL = _described(
+    f"""SELECT mcc, count(*) AS txn_count,
+      CAST(coalesce(sum(c) FILTER (WHERE c > 0), 0) AS BIGINT) AS spend_cents,
+      CAST(coalesce(sum(c) FILTER (WHERE c < 0), 0) AS BIGINT) AS refund_cents,
+      count(*) FILTER (WHERE c < 0) AS refund_count
+    FROM (SELECT {_MCCK} AS mcc, {_CENTS} AS c FROM card_txns) GROUP BY mcc""",
+    "txn_count, spend_cents, refund_cents, refund_count",
+)
+
+CLIENT_SPEND_SUMMARY_SQL = f"""
+SELECT client_id, count(*) AS txn_count, CAST(coalesce(sum(c), 0) AS BIGINT) AS net_cents,
+  CAST(coalesce(sum(c) FILTER (WHERE c < 0), 0) AS BIGINT) AS refund_cents,
+  min(txn_ts) AS first_txn, max(txn_ts) AS last_txn,
+  count(DISTINCT card_id) AS card_count, count(DISTINCT city) AS city_count
+FROM (SELECT client_id, txn_ts, card_id, {_CITY} AS city, {_CENTS} AS c FROM card_txns WHERE client_id IS NOT NULL)
+GROUP BY client_id
+"""
+
+TOP_CATEGORIES_BY_CLIENT_SQL = f"""
+SELECT r.client_id, r.rank, r.mcc, {D.description('r.mcc', 'm.mcc_description')} AS mcc_description, r.txn_count,
+  CAST(r.txn_count AS DOUBLE) / r.total AS share
+FROM (
+  SELECT client_id, mcc, txn_count, sum(txn_count) OVER (PARTITION BY client_id) AS total,
+    row_number() OVER (PARTITION BY client_id ORDER BY txn_count DESC, mcc) AS rank
+  FROM (SELECT client_id, {_MCCK} AS mcc, count(*) AS txn_count FROM card_txns WHERE client_id IS NOT NULL GROUP BY ALL)
+) r LEFT JOIN mcc_codes m ON m.mcc = r.mcc
+WHERE r.rank <= 3
+"""
+
+REFUNDS_BY_CITY_SQL = f"""
+SELECT city, count(*) AS txn_count, count(*) FILTER (WHERE c < 0) AS refund_count,
+  CAST(coalesce(sum(c) FILTER (WHERE c < 0), 0) AS BIGINT) AS refund_cents,
+  CAST(count(*) FILTER (WHERE c < 0) AS DOUBLE) / count(*) AS refund_share
+FROM (SELECT {_CITY} AS city, {_CENTS} AS c FROM card_txns) GROUP BY city
+"""
+
+CITY_NAME_VARIANTS_SQL = f"""
+SELECT city, CAST(count(DISTINCT merchant_city) AS BIGINT) AS variant_count,
+  list_sort(list(DISTINCT merchant_city)) AS variants, count(*) AS row_count
+FROM (SELECT {_CITY} AS city, merchant_city FROM card_txns WHERE merchant_city IS NOT NULL)
+GROUP BY city HAVING count(DISTINCT merchant_city) >= 2
+"""
+
+_DOMESTIC = f"SELECT *, {_STATE} AS state FROM card_txns WHERE {_USABLE} AND {_STATE} IN {_US}"
+
+CHANNEL_MIX_BY_STATE_SQL = f"""
+SELECT state,
+  count(*) FILTER (WHERE ch = 'Chip Transaction') AS chip_count,
+  count(*) FILTER (WHERE ch = 'Swipe Transaction') AS swipe_count,
+  count(*) FILTER (WHERE ch = 'Online Transaction') AS online_count,
+  count(*) FILTER (WHERE ch NOT IN ('Chip Transaction', 'Swipe Transaction', 'Online Transaction')) AS other_count,
+  count(*) AS total_count
+FROM (SELECT state, {_CHANNEL} AS ch FROM ({_DOMESTIC})) GROUP BY state
+"""
+
+MONTHLY_SPEND_BY_SCOPE_SQL = f"""
+SELECT month, scope, state, count(*) AS txn_count, CAST(coalesce(sum(c), 0) AS BIGINT) AS spend_cents
+FROM (
+  SELECT {D.utc_month('txn_ts')} AS month,
+    CASE WHEN {_STATE} IN {_US} THEN 'domestic' ELSE 'international' END AS scope,
+    {_STATE} AS state, {_CENTS} AS c
+  FROM card_txns WHERE {_USABLE} AND txn_ts IS NOT NULL
+) GROUP BY ALL
+"""
+
+SPEND_ROLLUP_STATE_CITY_SQL = f"""
+SELECT CASE grouping(state, city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'all' END AS level,
+  state, city, count(*) AS txn_count, CAST(coalesce(sum(c), 0) AS BIGINT) AS spend_cents
+FROM (SELECT state, {_CITY} AS city, {_CENTS} AS c FROM ({_DOMESTIC}))
+GROUP BY ROLLUP (state, city)
+"""
+
+CITY_RANK_WITHIN_STATE_SQL = f"""
+SELECT state, city,
+  row_number() OVER (PARTITION BY state ORDER BY spend_cents DESC, txn_count DESC, city) AS rank,
+  spend_cents, txn_count,
+  CASE WHEN sum(spend_cents) OVER (PARTITION BY state) <> 0
+       THEN spend_cents / sum(spend_cents) OVER (PARTITION BY state) END AS state_share
+FROM (
+  SELECT state, city, CAST(coalesce(sum(c), 0) AS BIGINT) AS spend_cents, count(*) AS txn_count
+  FROM (SELECT state, {_CITY} AS city, {_CENTS} AS c FROM ({_DOMESTIC})) GROUP BY ALL
+)
+"""
+
+LATE_ARRIVALS_BY_DAY_SQL = f"""
+SELECT txn_day, count(*) AS row_count,
+  count(*) FILTER (WHERE lag_us > 24 * 3600000000) AS late_rows,
+  count(*) FILTER (WHERE lag_us > 7 * 24 * 3600000000) AS very_late_rows,
+  CAST(trunc(max(lag_us) / 3600000000.0) AS BIGINT) AS max_lag_hours
+FROM (SELECT {D.utc_day('txn_ts')} AS txn_day, {_US_MICROS}(ingest_ts) - {_US_MICROS}(txn_ts) AS lag_us
+      FROM card_txns WHERE txn_ts IS NOT NULL)
+GROUP BY txn_day
+"""
+
+
+def _profile_sql() -> str:
+    text = {"client_id", "amount", "use_chip", "merchant_city", "merchant_state", "zip", "mcc", "errors"}
+    parts = []
+    for c in T.CARD_TXN_COLUMNS:
+        blank = f"count(*) FILTER (WHERE {D.jtrim(c)} = '')" if c in text else "0"
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count, "
+            f"CAST({blank} AS BIGINT) AS blank_count, count(DISTINCT {c}) AS distinct_count FROM card_txns"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+TXN_QUALITY_PROFILE_SQL = _profile_sql()
+
+DAILY_CITY_SPEND_SQL = f"""
+SELECT day, city, count(*) AS txn_count, CAST(coalesce(sum(c), 0) AS BIGINT) AS spend_cents,
+  count(*) FILTER (WHERE c IS NULL) AS bad_amount_count
+FROM (SELECT {D.utc_day('txn_ts')} AS day, {_CITY} AS city, {_CENTS} AS c FROM {_LATEST} WHERE txn_ts IS NOT NULL)
+GROUP BY day, city
+"""
+
+HOURLY_CHANNEL_COUNTS_SQL = f"""
+SELECT hour, transaction_type, txn_count, CAST(txn_count AS DOUBLE) / sum(txn_count) OVER (PARTITION BY hour) AS share
+FROM (
+  SELECT CAST(hour(timezone('UTC', txn_ts)) AS INTEGER) AS hour, {_CHANNEL} AS transaction_type, count(*) AS txn_count
+  FROM {_LATEST} WHERE txn_ts IS NOT NULL GROUP BY ALL
+)
+"""
+
+DECLINE_REASON_COUNTS_SQL = f"""
+SELECT reason, count(*) AS txn_count, count(DISTINCT client_id) AS client_count
+FROM (
+  SELECT client_id, unnest(list_distinct(list_filter(
+    list_transform(string_split(errors, ','), lambda p: {D.jtrim('p')}), lambda p: p <> ''))) AS reason
+  FROM {_LATEST} WHERE errors IS NOT NULL
+) GROUP BY reason
+"""
+
+DECLINE_RATE_BY_MCC_SQL = _described(
+    f"""SELECT mcc, count(*) AS txn_count, count(*) FILTER (WHERE declined) AS declined_count
+    FROM (SELECT {_MCCK} AS mcc, {_DECLINED} AS declined FROM {_LATEST}) GROUP BY mcc""",
+    "txn_count, declined_count, CAST(declined_count AS DOUBLE) / txn_count AS decline_rate",
+)
+
+MERCHANT_SUMMARY_SQL = f"""
+WITH r AS (SELECT merchant_id, client_id, {_CITY} AS city, {_MCCK} AS mcc, {_CENTS} AS c
+           FROM {_LATEST} WHERE merchant_id IS NOT NULL),
+top AS (SELECT merchant_id, first(mcc ORDER BY n DESC, mcc) AS main_mcc
+        FROM (SELECT merchant_id, mcc, count(*) AS n FROM r GROUP BY ALL) GROUP BY merchant_id)
+SELECT merchant_id, count(*) AS txn_count, CAST(coalesce(sum(c), 0) AS BIGINT) AS spend_cents,
+  count(DISTINCT client_id) AS client_count, count(DISTINCT city) AS city_count, any_value(main_mcc) AS main_mcc
+FROM r JOIN top USING (merchant_id) GROUP BY merchant_id
+"""
+
+LARGEST_TRANSACTIONS_SQL = f"""
+SELECT row_number() OVER (ORDER BY c DESC, txn_id) AS rank, txn_id, client_id, merchant_city, mcc, c AS cents
+FROM (SELECT txn_id, client_id, merchant_city, mcc, {_CENTS} AS c FROM {_LATEST}) WHERE c IS NOT NULL
+ORDER BY c DESC, txn_id LIMIT 100
+"""
+
+CLIENT_RUNNING_SPEND_SQL = f"""
+SELECT txn_id, client_id, txn_ts,
+  row_number() OVER w AS seq, CAST(sum(c) OVER w AS BIGINT) AS running_cents
+FROM (SELECT txn_id, client_id, txn_ts, coalesce({_CENTS}, 0) AS c FROM {_LATEST}
+      WHERE client_id IS NOT NULL AND txn_ts IS NOT NULL)
+WINDOW w AS (PARTITION BY client_id ORDER BY txn_ts, txn_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+CARD_TXN_GAPS_SQL = f"""
+SELECT txn_id, card_id, txn_ts, lag(txn_id) OVER w AS prev_txn_id,
+  CAST(floor(({_US_MICROS}(txn_ts) - {_US_MICROS}(lag(txn_ts) OVER w)) / 1000000) AS BIGINT) AS gap_seconds
+FROM {_LATEST} WHERE card_id IS NOT NULL AND txn_ts IS NOT NULL
+WINDOW w AS (PARTITION BY card_id ORDER BY txn_ts, txn_id)
+"""
+
+CARD_VELOCITY_ALERTS_SQL = f"""
+SELECT card_id, max(burst) AS max_burst, min(txn_ts) AS first_alert_ts, count(*) AS alert_rows
+FROM (
+  SELECT card_id, txn_ts, count(*) OVER (PARTITION BY card_id ORDER BY txn_ts
+    RANGE BETWEEN INTERVAL 10 MINUTE PRECEDING AND CURRENT ROW) AS burst
+  FROM {_LATEST} WHERE card_id IS NOT NULL AND txn_ts IS NOT NULL
+) WHERE burst >= 5 GROUP BY card_id
+"""
+
+CLIENT_IMPOSSIBLE_TRAVEL_SQL = f"""
+SELECT client_id, txn_id_1, city_1, txn_id_2, city_2, gap_seconds FROM (
+  SELECT client_id, lag(txn_id) OVER w AS txn_id_1, lag(city) OVER w AS city_1, txn_id AS txn_id_2, city AS city_2,
+    CAST(floor(({_US_MICROS}(txn_ts) - {_US_MICROS}(lag(txn_ts) OVER w)) / 1000000) AS BIGINT) AS gap_seconds
+  FROM (SELECT txn_id, client_id, txn_ts, {_CITY} AS city FROM {_LATEST}
+        WHERE client_id IS NOT NULL AND txn_ts IS NOT NULL)
+  WHERE city NOT IN ('', 'ONLINE')
+  WINDOW w AS (PARTITION BY client_id ORDER BY txn_ts, txn_id)
+) WHERE txn_id_1 IS NOT NULL AND city_1 <> city_2 AND gap_seconds <= 3600
+"""
+
+_FLAGS = "(SELECT txn_id, true AS disputed, bool_or(is_fraud) AS fraud FROM txn_disputes GROUP BY txn_id)"
+_WITH_DISPUTES = (
+    f"(SELECT t.*, coalesce(f.disputed, false) AS disputed, coalesce(f.fraud, false) AS fraud "
+    f"FROM {_LATEST} t LEFT JOIN {_FLAGS} f USING (txn_id))"
+)
+
+DISPUTE_RATE_BY_MCC_SQL = _described(
+    f"""SELECT mcc, count(*) AS txn_count, count(*) FILTER (WHERE disputed) AS disputed_count,
+      count(*) FILTER (WHERE fraud) AS fraud_count
+    FROM (SELECT {_MCCK} AS mcc, disputed, fraud FROM {_WITH_DISPUTES}) GROUP BY mcc""",
+    "txn_count, disputed_count, fraud_count, CAST(disputed_count AS DOUBLE) / txn_count AS dispute_rate",
+)
+
+FRAUD_BY_CHANNEL_AND_SCOPE_SQL = f"""
+SELECT transaction_type, origin, count(*) AS txn_count, count(*) FILTER (WHERE fraud) AS fraud_count,
+  CAST(coalesce(sum(c) FILTER (WHERE fraud), 0) AS BIGINT) AS fraud_cents
+FROM (
+  SELECT {_CHANNEL} AS transaction_type,
+    CASE WHEN {_CITY} = 'ONLINE' THEN 'online'
+         WHEN {_USABLE} THEN CASE WHEN {_STATE} IN {_US} THEN 'domestic' ELSE 'international' END
+         ELSE 'unknown' END AS origin,
+    fraud, {_CENTS} AS c
+  FROM {_WITH_DISPUTES}
+) GROUP BY ALL
+"""
+
+DISPUTE_LAG_BY_REASON_SQL = f"""
+SELECT reason, count(*) AS dispute_count, count(*) FILTER (WHERE is_fraud) AS fraud_count,
+  min(lag_days) AS min_lag_days, max(lag_days) AS max_lag_days, avg(lag_days) AS avg_lag_days
+FROM (
+  SELECT coalesce(lower({D.jtrim('d.reason')}), 'unspecified') AS reason, d.is_fraud,
+    CAST(trunc(({_US_MICROS}(d.opened_at) - {_US_MICROS}(t.txn_ts)) / 86400000000.0) AS BIGINT) AS lag_days
+  FROM txn_disputes d JOIN {_LATEST} t USING (txn_id) WHERE t.txn_ts IS NOT NULL
+) GROUP BY reason
+"""
+
+CLIENT_MONTHLY_STATEMENT_SQL = f"""
+SELECT client_id, month,
+  count(*) FILTER (WHERE c > 0) AS purchase_count, CAST(coalesce(sum(c) FILTER (WHERE c > 0), 0) AS BIGINT) AS purchase_cents,
+  count(*) FILTER (WHERE c < 0) AS refund_count, CAST(coalesce(sum(c) FILTER (WHERE c < 0), 0) AS BIGINT) AS refund_cents,
+  CAST(coalesce(sum(c), 0) AS BIGINT) AS net_cents, count(*) FILTER (WHERE declined) AS declined_count
+FROM (SELECT client_id, {D.utc_month('txn_ts')} AS month, {_CENTS} AS c, {_DECLINED} AS declined
+      FROM {_LATEST} WHERE client_id IS NOT NULL AND txn_ts IS NOT NULL)
+GROUP BY client_id, month
+"""
+
+FOREIGN_SHARE_BY_CLIENT_SQL = f"""
+SELECT client_id, count(*) FILTER (WHERE NOT intl) AS domestic_count, count(*) FILTER (WHERE intl) AS international_count,
+  CAST(coalesce(sum(c) FILTER (WHERE intl), 0) AS BIGINT) AS international_cents,
+  CAST(count(*) FILTER (WHERE intl) AS DOUBLE) / count(*) AS international_share
+FROM (SELECT client_id, {_STATE} NOT IN {_US} AS intl, {_CENTS} AS c FROM {_LATEST}
+      WHERE {_USABLE} AND client_id IS NOT NULL)
+GROUP BY client_id
+"""
+
+AMOUNT_OUTLIERS_BY_CLIENT_SQL = f"""
+WITH r AS (SELECT txn_id, client_id, {_CENTS} AS c FROM {_LATEST} WHERE client_id IS NOT NULL),
+p AS (SELECT * FROM r WHERE c > 0),
+ranked AS (SELECT client_id, c, row_number() OVER (PARTITION BY client_id ORDER BY c) AS pos,
+                  count(*) OVER (PARTITION BY client_id) AS n FROM p),
+med AS (SELECT client_id, c AS median_cents FROM ranked WHERE n >= 10 AND pos = CAST(ceil(n / 2.0) AS BIGINT))
+SELECT p.txn_id, p.client_id, p.c AS cents, med.median_cents, CAST(p.c AS DOUBLE) / med.median_cents AS ratio
+FROM p JOIN med USING (client_id) WHERE p.c > 10 * med.median_cents
+"""
+
+MERCHANT_MCC_BACKFILL_SQL = f"""
+WITH r AS (SELECT txn_id, merchant_id, mcc, {D.jtrim('mcc')} AS t FROM {_LATEST}),
+u AS (SELECT merchant_id, first(t ORDER BY n DESC, t) AS filled_mcc
+      FROM (SELECT merchant_id, t, count(*) AS n FROM r
+            WHERE merchant_id IS NOT NULL AND regexp_full_match(t, '[0-9]{{4}}') GROUP BY ALL)
+      GROUP BY merchant_id)
+SELECT r.txn_id, r.merchant_id, r.mcc, u.filled_mcc FROM r LEFT JOIN u USING (merchant_id)
+WHERE NOT coalesce(regexp_full_match(r.t, '[0-9]{{4}}'), false)
+"""
+
+ZIP_SPEND_SUMMARY_SQL = f"""
+SELECT zip5, count(*) AS txn_count, CAST(coalesce(sum(c), 0) AS BIGINT) AS spend_cents,
+  count(DISTINCT client_id) AS client_count, count(DISTINCT merchant_id) AS merchant_count
+FROM (SELECT left(zip, 5) AS zip5, client_id, merchant_id, {_CENTS} AS c FROM {_LATEST}
+      WHERE regexp_matches(zip, '^[0-9]{{5}}'))
+GROUP BY zip5
+"""
+
+ONLINE_SHARE_BY_MONTH_SQL = f"""
+SELECT month, count(*) AS txn_count, count(*) FILTER (WHERE online) AS online_count,
+  CAST(count(*) FILTER (WHERE online) AS DOUBLE) / count(*) AS online_share,
+  CAST(coalesce(sum(c), 0) AS BIGINT) AS spend_cents,
+  CAST(coalesce(sum(c) FILTER (WHERE online), 0) AS BIGINT) AS online_cents
+FROM (SELECT {D.utc_month('txn_ts')} AS month, {_CITY} = 'ONLINE' AS online, {_CENTS} AS c
+      FROM {_LATEST} WHERE txn_ts IS NOT NULL)
+GROUP BY month
+"""
+
+NEW_CLIENTS_BY_MONTH_SQL = f"""
+WITH r AS (SELECT client_id, {D.utc_month('txn_ts')} AS month, {_CENTS} AS c FROM {_LATEST}
+           WHERE client_id IS NOT NULL AND txn_ts IS NOT NULL),
+f AS (SELECT client_id, min(month) AS month FROM r GROUP BY client_id)
+SELECT f.month, count(DISTINCT f.client_id) AS new_clients, CAST(coalesce(sum(r.c), 0) AS BIGINT) AS first_month_cents
+FROM f JOIN r ON r.client_id = f.client_id AND r.month = f.month
+GROUP BY f.month
+"""
