@@ -92,3 +92,45 @@ def positional_lines() -> str:
         f"(SELECT line_id, len(p) AS n_fields, {fields} FROM "
         f"(SELECT line_id, {parts} AS p FROM txn_lines WHERE value IS DISTINCT FROM {header}))"
     )
+
+
+HEADER = "id,date,client_id,card_id,amount,use_chip,merchant_id,merchant_city,merchant_state,zip,mcc,errors"
+FIELDS = HEADER.split(",")
+
+
+def _unquote(tok: str) -> str:
+    body = (
+        f"CASE WHEN starts_with({tok}, '\"') "
+        f"THEN replace(regexp_replace({tok}, '^\"((?:[^\"]|\"\")*)\"?', '\\1'), '\"\"', '\"') ELSE {tok} END"
+    )
+    return f"nullif({body}, '')"
+
+
+def validated_lines() -> str:
+    """Subquery: non-header lines with the twelve quoted fields, n_fields and reason."""
+    v = r"regexp_replace(value, '\r$', '')"
+    tokens = f"regexp_extract_all(',' || v, ',(\"(?:[^\"]|\"\")*\"?[^,]*|[^,]*)', 1)"
+    fields = ", ".join(f"{_unquote(f'tok[{i + 1}]')} AS {name}" for i, name in enumerate(FIELDS))
+    parsed = (
+        f"SELECT line_id, source_file, line_no, value, {jtrim('v')} = '' AS blank, {fields}, "
+        f"CAST(len(tok) AS INTEGER) AS n_fields FROM (SELECT *, {tokens} AS tok FROM "
+        f"(SELECT *, {v} AS v FROM txn_lines) WHERE v <> '{HEADER}')"
+    )
+    reason = (
+        "CASE WHEN blank THEN 'blank' WHEN n_fields < 12 THEN 'short' "
+        "WHEN NOT coalesce(regexp_full_match(id, '[+-]?[0-9]+'), false) OR try_cast(id AS BIGINT) IS NULL THEN 'bad_id' "
+        f"WHEN {parsed_date('date')} IS NULL THEN 'bad_date' "
+        f"WHEN {cents('amount')} IS NULL THEN 'bad_amount' END"
+    )
+    return f"(SELECT *, {reason} AS reason FROM ({parsed}))"
+
+
+def parsed_date(x: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN try_strptime({x}, '%Y-%m-%d %H:%M:%S') END)"
+    )
+
+
+def as_bigint(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN try_cast({x} AS BIGINT) END)"

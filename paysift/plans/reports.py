@@ -456,3 +456,7 @@ FROM r WHERE c IS NOT NULL GROUP BY city
 UNION ALL
 SELECT 'client', client, count(*), CAST(sum(c) AS BIGINT) FROM r WHERE c IS NOT NULL GROUP BY client
 """
+
+PARSE_QUOTED_LINES_SQL = (
+    f"SELECT line_id, {', '.join(D.FIELDS)}, n_fields FROM {D.validated_lines()} WHERE NOT blank"
+)

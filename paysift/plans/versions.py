@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.rules import utc_day
 from paysift.operators import versions as V
+from paysift.plans import duckdb_rules as D
 from paysift.sinks.tables import merge_batches, read_merged, write_base
 from paysift.session import new_work_dir
 from paysift.sources import tables as T
@@ -55,3 +56,29 @@ def merge_txn_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-transactions table after merging the daily correction batches."""
     table_dir = new_work_dir(spark, "current_txns")
     return run_merge_txn_corrections(spark, T.card_txns(spark, data_dir), table_dir)
+
+
+# --------------------------------------------------------- reference SQL
+# DuckDB SQL stating the same results over the tables registered as views.
+
+_COLS = ", ".join(CARD_TXN_COLUMNS)
+
+DEDUP_EXACT_REPEATS_SQL = f"SELECT {_COLS}, count(*) AS copies FROM card_txns GROUP BY ALL"
+LATEST_TXN_VERSIONS_SQL = f"SELECT {_COLS} FROM {D.latest_txns()}"
+MERGE_TXN_CORRECTIONS_SQL = LATEST_TXN_VERSIONS_SQL
+
+
+def _changed_sql() -> str:
+    flags = ", ".join(
+        f"CASE WHEN count(DISTINCT {c}) + CAST(count(*) FILTER (WHERE {c} IS NULL) > 0 AS INTEGER) > 1 "
+        f"THEN '{c}' END"
+        for c in sorted(V.VERSIONED_COLUMNS)
+    )
+    return f"list_filter([{flags}], lambda x: x IS NOT NULL)"
+
+
+CONFLICTING_TXN_VERSIONS_SQL = f"""
+SELECT txn_id, count(*) AS versions, min(ingest_ts) AS first_ingest, max(ingest_ts) AS last_ingest,
+  {_changed_sql()} AS changed
+FROM (SELECT DISTINCT * FROM card_txns) GROUP BY txn_id HAVING count(*) >= 2
+"""
