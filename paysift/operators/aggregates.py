@@ -13,8 +13,18 @@ from pyspark.sql import functions as F
 
 
 def amount_by(df: DataFrame, key: str, value_col: str = "amount_value", out_col: str = "total_amount") -> DataFrame:
-    """Exact sum of ``value_col`` per raw ``key``, rounded half-up to 2 places, as double."""
-    return df.groupBy(key).agg(F.round(F.sum(value_col), 2).cast("double").alias(out_col))
+    """Exact sum of ``value_col`` per raw ``key``, rounded half-up to 2 places, as double.
+
+    Rows with a null value are skipped; keys with no value at all are dropped.
+    Filtering after the aggregate keeps the value expression out of the scan's
+    filter, so it is computed once per row.
+    """
+    return (
+        df.groupBy(key)
+        .agg(F.round(F.sum(value_col), 2).cast("double").alias(out_col), F.count(value_col).alias("_n"))
+        .where(F.col("_n") > 0)
+        .drop("_n")
+    )
 
 
 def channel_counts(df: DataFrame, label_col: str = "transaction_type") -> DataFrame:
@@ -25,9 +35,9 @@ def channel_counts(df: DataFrame, label_col: str = "transaction_type") -> DataFr
 def cents_statistics(df: DataFrame, keys: Sequence[str], cents_col: str = "amount_cents") -> DataFrame:
     """Count, total cents and truncated average cents per key over rows with cents."""
     return (
-        df.where(F.col(cents_col).isNotNull())
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("txn_count"), F.sum(cents_col).alias("total_cents"))
+        df.groupBy(*keys)
+        .agg(F.count(cents_col).alias("txn_count"), F.sum(cents_col).alias("total_cents"))
+        .where(F.col("txn_count") > 0)
         .withColumn("avg_cents", F.expr("total_cents div txn_count"))
     )
 

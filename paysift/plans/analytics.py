@@ -22,6 +22,7 @@ from paysift.functions.rules import (
     utc_month,
 )
 from paysift.operators import ranking, sequences
+from paysift.operators.aggregates import cents_statistics
 from paysift.operators.cleaning import location_scope_split
 from paysift.operators.enrich import with_mcc_description
 from paysift.operators.versions import latest_versions
@@ -50,10 +51,9 @@ def city_channel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         key_upper("merchant_city").alias("city"),
         channel_label("use_chip").alias("transaction_type"),
         cents_rule("amount").alias("cents"),
-    ).where(F.col("cents").isNotNull())
-    return rows.groupBy("city", "transaction_type").agg(
-        _count().alias("txn_count"), F.sum("cents").cast("bigint").alias("total_cents")
-    ).withColumn("avg_cents", F.expr("total_cents div txn_count"))
+    )
+    stats = cents_statistics(rows, ["city", "transaction_type"], "cents")
+    return stats.select("city", "transaction_type", "txn_count", F.col("total_cents").cast("bigint"), "avg_cents")
 
 
 def mcc_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,8 +297,9 @@ def largest_transactions(spark: SparkSession, data_dir: str, n: int = 100) -> Da
     """The ``n`` largest transactions by cents (a top-N, no full sort)."""
     rows = current_txns(spark, data_dir).select(
         "txn_id", "client_id", "merchant_city", "mcc", cents_rule("amount").alias("cents")
-    ).where(F.col("cents").isNotNull())
-    top = rows.orderBy(F.col("cents").desc(), F.col("txn_id").asc()).limit(n)
+    )
+    # Nulls sort last, so dropping them after the top-N keeps the same rows.
+    top = rows.orderBy(F.col("cents").desc_nulls_last(), F.col("txn_id").asc()).limit(n).where(F.col("cents").isNotNull())
     w = Window.orderBy(F.col("cents").desc(), F.col("txn_id").asc())
     return top.select(F.row_number().over(w).cast("bigint").alias("rank"), "txn_id", "client_id", "merchant_city", "mcc", "cents")
 

@@ -50,8 +50,7 @@ def _spend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spend_report(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    counted = _spend_lines(spark, data_dir).where(F.col("amount_value").isNotNull())
-    return sort_report(agg.amount_by(counted, key), "total_amount", key)
+    return sort_report(agg.amount_by(_spend_lines(spark, data_dir), key), "total_amount", key)
 
 
 def spend_by_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +232,7 @@ def spend_by_city_and_client_exact(spark: SparkSession, data_dir: str) -> DataFr
         F.coalesce("merchant_city", F.lit("")).alias("city"),
         F.coalesce("client_id", F.lit("")).alias("client"),
         cents_rule("amount").alias("cents"),
-    ).where(F.col("cents").isNotNull())
+    )
     keyed = txns.select(
         F.explode(F.array(
             F.struct(F.lit("city").alias("kind"), F.col("city").alias("key_value")),
@@ -242,8 +241,8 @@ def spend_by_city_and_client_exact(spark: SparkSession, data_dir: str) -> DataFr
         "cents",
     )
     return keyed.groupBy(F.col("_k.kind").alias("kind"), F.col("_k.key_value").alias("key_value")).agg(
-        F.count(F.lit(1)).alias("txn_count"), F.sum("cents").cast("bigint").alias("total_cents")
-    )
+        F.count("cents").alias("txn_count"), F.sum("cents").cast("bigint").alias("total_cents")
+    ).where(F.col("txn_count") > 0)
 
 
 # ------------------------------------------------------------------ jobs

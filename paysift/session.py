@@ -31,12 +31,19 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/paysift/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``dim`` for broadcast only when it provably holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows; a larger dimension is returned
-    unmarked and Catalyst plans a shuffle join for it instead.
+    The check reads at most ``max_rows + 1`` rows and is remembered per plan
+    and input files for the session; a larger dimension is returned unmarked
+    and Catalyst plans a shuffle join for it instead.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    key = (dim.semanticHash(), tuple(sorted(dim.inputFiles())), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = dim.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(dim) if small else dim
