@@ -205,11 +205,17 @@ def txn_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     columns together instead of one pass per column.
     """
     txns = T.card_txns(spark, data_dir)
-    text_cols = {f.name for f in txns.schema.fields if f.dataType.simpleString() == "string"}
+    kinds = {f.name: f.dataType.simpleString() for f in txns.schema.fields}
+    text_cols = {c for c, k in kinds.items() if k == "string"}
+
+    def as_text(c: str):
+        # Instants compare as UTC microseconds, so no session time zone can merge two of them.
+        return F.unix_micros(c).cast("string") if kinds[c] == "timestamp" else F.col(c).cast("string")
+
     pairs = F.explode(F.array(*[
         F.struct(
             F.lit(c).alias("column_name"),
-            F.col(c).cast("string").alias("value"),
+            as_text(c).alias("value"),
             (F.lit(c in text_cols) & F.coalesce(jtrim(F.col(c).cast("string")) == "", F.lit(False))).alias("blank"),
         )
         for c in txns.columns

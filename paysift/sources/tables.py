@@ -36,15 +36,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Inputs with fewer splits than this are small (each split is at most one
+# file block) and are spread over the task slots before heavy parsing.
+SPREAD_BELOW_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has task slots.
+    """Spread a small input that arrives in very few splits over the task slots.
 
     A table stored as one large row group scans as a single task, leaving the
-    parsing that follows serial. Large inputs already have many splits and
-    are returned unchanged, so no shuffle is added at scale.
+    parsing that follows serial. Only inputs with fewer than
+    ``SPREAD_BELOW_SPLITS`` splits (and fewer than the slots) are redistributed,
+    so large many-split inputs never pay an extra shuffle.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    splits = df.rdd.getNumPartitions()
+    if splits < min(slots, SPREAD_BELOW_SPLITS):
         return df.repartition(slots)
     return df
 
