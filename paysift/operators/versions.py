@@ -50,10 +50,11 @@ def _varies(c: str):
 def conflicting_versions(txns: DataFrame, compared: Sequence[str] = VERSIONED_COLUMNS) -> DataFrame:
     """Ids with two or more distinct full rows, and the columns whose values differ.
 
-    Exact repeats collapse first (a hash aggregate), so each id keeps one row
-    per distinct version before the per-id aggregation.
+    The rows are hash-partitioned by id once; collapsing exact repeats and the
+    per-id aggregation both reuse that partitioning, so the plan has a single
+    shuffle (an id has only a handful of rows, so there is no hot key).
     """
-    versions = txns.distinct()
+    versions = txns.repartition("txn_id").distinct()
     per_id = versions.groupBy("txn_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("ingest_ts").alias("first_ingest"),
