@@ -457,6 +457,52 @@ def new_clients_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def card_shared_by_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards recorded under two or more client ids, a data-quality and takeover signal.
+
+    Per card: the sorted distinct client ids, their number, rows and first and
+    last use. Pairs are pre-aggregated per (card, client) before grouping by
+    card, so a busy card contributes one row per client to the shuffle.
+    """
+    pairs = (
+        current_txns(spark, data_dir)
+        .where(F.col("card_id").isNotNull() & F.col("client_id").isNotNull())
+        .groupBy("card_id", "client_id")
+        .agg(_count().alias("_n"), F.min("txn_ts").alias("_first"), F.max("txn_ts").alias("_last"))
+    )
+    per_card = pairs.groupBy("card_id").agg(
+        F.array_sort(F.collect_list("client_id")).alias("client_ids"),
+        F.sum("_n").cast("bigint").alias("txn_count"),
+        F.min("_first").alias("first_use"),
+        F.max("_last").alias("last_use"),
+    )
+    return per_card.select(
+        "card_id", F.size("client_ids").cast("bigint").alias("client_count"), "client_ids", "txn_count", "first_use", "last_use"
+    ).where(F.col("client_count") >= 2)
+
+
+def merchant_city_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants seen under two or more normalised physical cities (ONLINE and blank excluded).
+
+    Per merchant: the sorted cities, their number, and the share of its rows in
+    its most common city (ties to the smallest city name).
+    """
+    rows = current_txns(spark, data_dir).where(F.col("merchant_id").isNotNull()).select(
+        "merchant_id", key_upper("merchant_city").alias("city")
+    ).where(~F.col("city").isin("", "ONLINE"))
+    per_city = rows.groupBy("merchant_id", "city").agg(_count().alias("_n"))
+    per_merchant = per_city.groupBy("merchant_id").agg(
+        F.array_sort(F.collect_list("city")).alias("cities"),
+        F.sum("_n").cast("bigint").alias("txn_count"),
+        F.min_by("city", F.struct(-F.col("_n"), F.col("city"))).alias("main_city"),
+        F.max("_n").alias("_top"),
+    )
+    return per_merchant.select(
+        "merchant_id", F.size("cities").cast("bigint").alias("city_count"), "cities", "txn_count", "main_city",
+        (F.col("_top") / F.col("txn_count")).cast("double").alias("main_city_share"),
+    ).where(F.col("city_count") >= 2)
+
+
 # ------------------------------------------------------------------ disputes
 
 def dispute_flags(disputes: DataFrame) -> DataFrame:
@@ -848,3 +894,19 @@ SELECT f.month, count(DISTINCT f.client_id) AS new_clients, CAST(coalesce(sum(r.
 FROM f JOIN r ON r.client_id = f.client_id AND r.month = f.month
 GROUP BY f.month
 """
+
+CARD_SHARED_BY_CLIENTS_SQL = f"""
+SELECT card_id, count(DISTINCT client_id) AS client_count, list_sort(list(DISTINCT client_id)) AS client_ids,
+  count(*) AS txn_count, min(txn_ts) AS first_use, max(txn_ts) AS last_use
+FROM {_LATEST} WHERE card_id IS NOT NULL AND client_id IS NOT NULL
+GROUP BY card_id HAVING count(DISTINCT client_id) >= 2
+"""
+
+MERCHANT_CITY_SPREAD_SQL = f"""
+WITH c AS (SELECT merchant_id, city, count(*) AS n FROM
+             (SELECT merchant_id, {_CITY} AS city FROM {_LATEST} WHERE merchant_id IS NOT NULL)
+           WHERE city NOT IN ('', 'ONLINE') GROUP BY ALL)
+SELECT merchant_id, count(*) AS city_count, list_sort(list(city)) AS cities, sum(n) AS txn_count,
+  first(city ORDER BY n DESC, city) AS main_city, max(n) / sum(n) AS main_city_share
+FROM c GROUP BY merchant_id HAVING count(*) >= 2
+"""

@@ -16,7 +16,7 @@ NAMES = [
     "card_velocity_alerts", "client_impossible_travel", "dispute_rate_by_mcc", "fraud_by_channel_and_scope",
     "dispute_lag_by_reason", "client_monthly_statement", "foreign_share_by_client",
     "amount_outliers_by_client", "merchant_mcc_backfill", "zip_spend_summary", "online_share_by_month",
-    "new_clients_by_month",
+    "new_clients_by_month", "card_shared_by_clients", "merchant_city_spread",
 ]
 
 
