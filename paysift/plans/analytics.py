@@ -204,7 +204,7 @@ def txn_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregation levels, so distinct counting needs one shuffle for all
     columns together instead of one pass per column.
     """
-    txns = T.card_txns(spark, data_dir)
+    txns = T.spread(T.card_txns(spark, data_dir))
     kinds = {f.name: f.dataType.simpleString() for f in txns.schema.fields}
     text_cols = {c for c, k in kinds.items() if k == "string"}
 

@@ -59,7 +59,8 @@ def spread(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return spread(df) if name in ("card_txns", "txn_lines") else df
+    # Raw lines go through regex parsing, the one step worth spreading a small input for.
+    return spread(df) if name == "txn_lines" else df
 
 
 def card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
