@@ -2,10 +2,13 @@
 
 Vertices are clients and merchants; every transaction with both is an edge.
 Each client starts with its own id as label; each round, merchants take the
-least label of their clients and clients the least label of their merchants.
-When no client label changes, every client carries the least client id of its
-component. Each round is two joins and two hash aggregates over the distinct
-edges; lineage is cut with a reliable checkpoint after every round so a lost
+least label of their clients and clients the least label of their merchants,
+then every client also takes the label of the client its label names
+(pointer jumping), which shortens long chains geometrically. Labels only
+ever decrease and always name a client of the same component, so when no
+label changes every client carries the least client id of its component.
+Each round is three joins and two hash aggregates over the distinct edges;
+lineage is cut with a reliable checkpoint after every round so a lost
 executor never replays earlier rounds.
 """
 
@@ -38,11 +41,17 @@ def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> tuple[Da
     for _ in range(max_rounds):
         merchants = _merchant_labels(edges, labels)
         proposed = edges.join(merchants, "merchant_id").groupBy("client_id").agg(F.min("label").alias("proposed"))
-        updated = labels.join(proposed, "client_id", "left").select(
+        stepped = labels.join(proposed, "client_id", "left").select(
             "client_id",
+            F.col("label").alias("_old"),
             F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
+        )
+        representative = stepped.select(F.col("client_id").alias("label"), F.col("label").alias("_jump"))
+        updated = stepped.join(representative, "label", "left").select(
+            "client_id",
+            F.least("label", F.coalesce("_jump", "label")).alias("label"),
+            "_old",
+        ).withColumn("_changed", F.col("label") < F.col("_old")).drop("_old").checkpoint(eager=True)
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

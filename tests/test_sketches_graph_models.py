@@ -152,3 +152,17 @@ def test_segments_cover_every_client(spark, sf_dir):
     clients = models.current_txns(spark, sf_dir).where(F.col("client_id").isNotNull()).select("client_id").distinct().count()
     assert seg.count() == clients
     assert seg.select("segment").distinct().count() > 1
+
+
+def test_components_on_a_long_chain(spark):
+    # Made-up path graph: client i and client i+1 share merchant i.
+    n = 64
+    rows = []
+    for i in range(n):
+        rows.append((f"c{i:03d}", i))
+        rows.append((f"c{i + 1:03d}", i))
+    txns = spark.createDataFrame(rows, "client_id string, merchant_id long")
+    got = graph.components(txns, max_rounds=12).collect()
+    assert {r["component_id"] for r in got} == {"c000"}
+    assert {r["component_clients"] for r in got} == {n + 1}
+    assert {r["component_merchants"] for r in got} == {n}

@@ -33,3 +33,25 @@ def test_quarantine_and_table_hold_every_line_once(spark, sf_dir, duck):
         f"SELECT count(*) FROM txn_lines WHERE regexp_replace(value, '\\r$', '') <> '{header}'"
     ).fetchall()[0][0]
     assert loaded + bad == lines
+
+
+def test_replaying_the_merge_changes_nothing(spark, sf_dir, tmp_out):
+    from paysift.sources import tables as T
+    from tests.compare import spark_rows
+
+    txns = T.card_txns(spark, sf_dir)
+    first = spark_rows(V.run_merge_txn_corrections(spark, txns, f"{tmp_out}/current"))
+    again = spark_rows(V.run_merge_txn_corrections(spark, txns, f"{tmp_out}/current"))
+    assert first == again == spark_rows(V.latest_txn_versions(spark, sf_dir))
+
+
+def test_upsert_keeps_newer_rows(spark):
+    from paysift.operators.versions import upsert
+
+    # Made-up versions of ids 1 and 2; id 3 only arrives in the batch.
+    schema = "txn_id long, amount string, ingest_ts long"
+    target = spark.createDataFrame([(1, "$1", 10), (2, "$2", 30)], schema)
+    batch = spark.createDataFrame([(1, "$1.5", 20), (2, "$0", 5), (3, "$3", 7), (3, "$3.5", 9)], schema)
+    got = sorted(tuple(r) for r in upsert(target, batch).collect())
+    assert got == [(1, "$1.5", 20), (2, "$2", 30), (3, "$3.5", 9)]
+    assert sorted(tuple(r) for r in upsert(upsert(target, batch), batch).collect()) == got
