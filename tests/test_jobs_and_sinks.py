@@ -84,3 +84,20 @@ def test_amount_fail_mode_raises(spark):
     with pytest.raises(Exception, match="unparsable amount"):
         with_amount_value(df, on_error="fail").agg(F.sum("amount_value")).collect()
     assert with_amount_value(df, on_error="drop").count() == 1
+
+
+def test_single_file_keeps_global_order_at_scale(spark, sf_dir, tmp_out):
+    from decimal import Decimal
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        R.run_spend_by_client_report(spark, sf_dir, f"{tmp_out}/clients", f"{tmp_out}/rejects")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = _part_files(f"{tmp_out}/clients")
+    assert len(parts) == 1
+    with open(parts[0]) as fh:
+        rows = [line.rsplit(",", 1) for line in fh.read().splitlines()]
+    keys = [(-Decimal(total), client) for client, total in rows]
+    assert keys == sorted(keys)
+    assert len(rows) == R.spend_by_client_report(spark, sf_dir).count()
