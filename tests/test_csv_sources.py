@@ -43,3 +43,21 @@ def test_inferred_reader_spend_matches_named_feed_report(spark, sf_dir, tmp_out)
     want = spark_rows(R.spend_by_city_csv_report(spark, sf_dir))
     assert got == want
     assert C.csv_spend_rejects(inferred).count() == R.spend_csv_rejects(spark, sf_dir).count()
+
+
+def test_positional_file_reader_matches_table_parse(spark, tmp_out):
+    import os
+
+    from paysift.sources.lines import read_positional
+    from tests.test_golden import GOLDEN_CSV, write_tables
+
+    header = GOLDEN_CSV.split("\n")[0]
+    text = GOLDEN_CSV + "\n" + header + "\n\n9,,1,,$1.00"
+    os.makedirs(f"{tmp_out}/raw")
+    with open(f"{tmp_out}/raw/a.csv", "w") as fh:
+        fh.write(text + "\n")
+    from_files = read_positional(spark, f"{tmp_out}/raw").drop("line_id")
+    folder = write_tables(spark, f"{tmp_out}/tables", text)
+    from_table = R.parse_txn_lines(spark, folder).drop("line_id")
+    assert spark_rows(from_files) == spark_rows(from_table)
+    assert from_files.count() == 14
