@@ -292,11 +292,12 @@ def merchant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "merchant_id", "client_id", key_upper("merchant_city").alias("city"),
         key_text("mcc").alias("mcc"), cents_rule("amount").alias("cents"),
     )
-    base = rows.groupBy("merchant_id").agg(
+    # mode(..., deterministic=True) breaks ties toward the smallest code, in the same pass.
+    return rows.groupBy("merchant_id").agg(
         _count().alias("txn_count"), _sum0("cents").alias("spend_cents"),
         F.count_distinct("client_id").alias("client_count"), F.count_distinct("city").alias("city_count"),
+        F.mode("mcc", deterministic=True).alias("main_mcc"),
     )
-    return base.join(_most_common(rows, "merchant_id", "mcc", "main_mcc"), "merchant_id")
 
 
 def largest_transactions(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
