@@ -12,6 +12,7 @@ Each ``start_*`` function returns the running ``StreamingQuery``; each
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -134,34 +135,39 @@ def read_watermarked_window_counts(spark: SparkSession, table_dir: str) -> DataF
 
 # -------------------------------------------------------- per-id state jobs
 
+def emit_first_arrivals(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """One micro-batch of first-arrival dedup.
+
+    Keeps the batch's earliest row per id, drops ids already emitted by
+    earlier batches (the output table is the set of seen ids), and writes the
+    rest as the batch's own partition. A replayed batch is compared only with
+    earlier batches and replaces its own partition, so no id is emitted twice.
+    """
+    first = earliest_versions(batch)
+    try:
+        seen = (
+            batch.sparkSession.read.schema(f"txn_id bigint, {sinks.BATCH_COL} bigint")
+            .parquet(table_dir)
+            .where(F.col(sinks.BATCH_COL) < batch_id)
+            .select("txn_id")
+        )
+        first = first.join(seen, "txn_id", "left_anti")
+    except AnalysisException:  # nothing written yet
+        pass
+    sinks.write_batch(first.select(*CARD_TXN_COLUMNS), table_dir, batch_id)
+
+
 def start_dedup_txns(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Pass each transaction id downstream once, at its first arrival.
-
-    Each micro-batch keeps its earliest row per id, drops ids already emitted
-    by earlier batches (the output table is the set of seen ids), and appends
-    the rest as its own batch partition. A replayed batch is compared only with
-    earlier batches and replaces its own partition, so no id is emitted twice.
-    """
+    """Pass each transaction id downstream once, at its first arrival (append-only)."""
     feed = read_feed(spark, source_dir, max_files_per_trigger)
-
-    def _emit(batch: DataFrame, batch_id: int) -> None:
-        first = earliest_versions(batch)
-        try:
-            seen = (
-                batch.sparkSession.read.schema(f"txn_id bigint, {sinks.BATCH_COL} bigint")
-                .parquet(table_dir)
-                .where(F.col(sinks.BATCH_COL) < batch_id)
-                .select("txn_id")
-            )
-            first = first.join(seen, "txn_id", "left_anti")
-        except Exception:  # no earlier batch written yet
-            pass
-        sinks.write_batch(first.select(*CARD_TXN_COLUMNS), table_dir, batch_id)
-
-    writer = feed.writeStream.option("checkpointLocation", checkpoint_dir).queryName("dedup_txns").foreachBatch(_emit)
+    writer = (
+        feed.writeStream.option("checkpointLocation", checkpoint_dir)
+        .queryName("dedup_txns")
+        .foreachBatch(lambda batch, batch_id: emit_first_arrivals(batch, batch_id, table_dir))
+    )
     return _trigger(writer, available_now).start()
 
 
@@ -169,22 +175,27 @@ def read_dedup_txns(spark: SparkSession, table_dir: str) -> DataFrame:
     return sinks.read_all(spark, table_dir, CARD_TXNS_SCHEMA)
 
 
-def start_upsert_current_txns(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
-) -> StreamingQuery:
-    """Merge each micro-batch into a current-transactions table keyed by ``txn_id``.
+def merge_micro_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Merge one micro-batch into the current-transactions table.
 
-    A batch's latest row per id is stored as that batch's partition; readers
+    The batch's latest row per id is stored as that batch's partition; readers
     keep the row with the greatest ``ingest_ts`` per id, so inserts, newer
     versions and replays all resolve to the same current table.
     """
-    feed = read_feed(spark, source_dir, max_files_per_trigger)
+    sinks.write_batch(latest_versions(batch), table_dir, batch_id)
 
-    def _merge(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(latest_versions(batch), table_dir, batch_id)
 
-    writer = feed.writeStream.option("checkpointLocation", checkpoint_dir).queryName("upsert_current_txns").foreachBatch(_merge)
+def start_upsert_current_txns(
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Keep a current-transactions table keyed by ``txn_id`` up to date from the feed."""
+    feed = read_feed(spark, source_dir, max_files_per_trigger)
+    writer = (
+        feed.writeStream.option("checkpointLocation", checkpoint_dir)
+        .queryName("upsert_current_txns")
+        .foreachBatch(lambda batch, batch_id: merge_micro_batch(batch, batch_id, table_dir))
+    )
     return _trigger(writer, available_now).start()
 
 
