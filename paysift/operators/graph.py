@@ -8,16 +8,20 @@ then every client also takes the label of the client its label names
 ever decrease and always name a client of the same component, so when no
 label changes every client carries the least client id of its component.
 Each round is three joins and two hash aggregates over the distinct edges;
-lineage is cut with a reliable checkpoint after every round so a lost
-executor never replays earlier rounds.
+each round's labels are persisted, and lineage is cut with a reliable
+checkpoint every few rounds, so a lost executor recomputes at most those
+rounds.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_ROUNDS = 100
+# Rounds between reliable checkpoints of the labels.
+CHECKPOINT_EVERY = 3
 
 
 def client_merchant_edges(txns: DataFrame) -> DataFrame:
@@ -38,7 +42,8 @@ def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> tuple[Da
     edges = edges.checkpoint(eager=True)
     labels = edges.select("client_id").distinct().select("client_id", F.col("client_id").alias("label"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    previous = None
+    for round_no in range(1, max_rounds + 1):
         merchants = _merchant_labels(edges, labels)
         proposed = edges.join(merchants, "merchant_id").groupBy("client_id").agg(F.min("label").alias("proposed"))
         stepped = labels.join(proposed, "client_id", "left").select(
@@ -51,8 +56,15 @@ def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> tuple[Da
             "client_id",
             F.least("label", F.coalesce("_jump", "label")).alias("label"),
             "_old",
-        ).withColumn("_changed", F.col("label") < F.col("_old")).drop("_old").checkpoint(eager=True)
+        ).withColumn("_changed", F.col("label") < F.col("_old")).drop("_old")
+        if round_no % CHECKPOINT_EVERY == 0:
+            updated = updated.checkpoint(eager=True)
+        else:
+            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
         changed = updated.where("_changed").limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.drop("_changed")
         if changed == 0:
             break
