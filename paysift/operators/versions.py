@@ -17,20 +17,26 @@ from paysift.sources.tables import CARD_TXN_COLUMNS
 VERSIONED_COLUMNS = [c for c in CARD_TXN_COLUMNS if c not in ("txn_id", "ingest_ts")]
 
 
+def _first_per_key(txns: DataFrame, key: str, ordering) -> DataFrame:
+    # Exact copies collapse first in a hash aggregate with a map-side partial
+    # phase, so even a huge group of copies reaches the per-key window as the
+    # handful of distinct versions it holds.
+    w = Window.partitionBy(key).orderBy(ordering)
+    versions = txns.distinct()
+    return versions.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def latest_versions(txns: DataFrame, key: str = "txn_id", order: str = "ingest_ts") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
 
-    Plans as one hash shuffle on the key and a sort within partitions; the
-    result is independent of input order and idempotent.
+    The result is independent of input order and idempotent.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    return txns.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return _first_per_key(txns, key, F.col(order).desc())
 
 
 def earliest_versions(txns: DataFrame, key: str = "txn_id", order: str = "ingest_ts") -> DataFrame:
     """One row per ``key``: the row with the least ``order`` value."""
-    w = Window.partitionBy(key).orderBy(F.col(order).asc())
-    return txns.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return _first_per_key(txns, key, F.col(order).asc())
 
 
 def dedup_exact(txns: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -50,11 +56,11 @@ def _varies(c: str):
 def conflicting_versions(txns: DataFrame, compared: Sequence[str] = VERSIONED_COLUMNS) -> DataFrame:
     """Ids with two or more distinct full rows, and the columns whose values differ.
 
-    The rows are hash-partitioned by id once; collapsing exact repeats and the
-    per-id aggregation both reuse that partitioning, so the plan has a single
-    shuffle (an id has only a handful of rows, so there is no hot key).
+    Exact repeats collapse first in a hash aggregate with a map-side partial
+    phase, so a large group of copies is reduced before it is shuffled; each
+    id then holds one row per distinct version.
     """
-    versions = txns.repartition("txn_id").distinct()
+    versions = txns.distinct()
     per_id = versions.groupBy("txn_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("ingest_ts").alias("first_ingest"),

@@ -55,3 +55,21 @@ def test_upsert_keeps_newer_rows(spark):
     got = sorted(tuple(r) for r in upsert(target, batch).collect())
     assert got == [(1, "$1.5", 20), (2, "$2", 30), (3, "$3.5", 9)]
     assert sorted(tuple(r) for r in upsert(upsert(target, batch), batch).collect()) == got
+
+
+def test_huge_group_of_copies_collapses_before_ordering(spark):
+    from paysift.operators.versions import conflicting_versions, latest_versions
+    from paysift.sources.tables import CARD_TXNS_SCHEMA
+    import datetime as dt
+
+    # Made-up feed: one transaction copied 3000 times, plus a later correction.
+    t0 = dt.datetime(2020, 1, 1)
+    row = (1, t0, "c", 1, "$1", "Y", 2, "Reno", "NV", None, "5812", None, t0)
+    fix = (1, t0, "c", 1, "$2", "Y", 2, "Reno", "NV", None, "5812", None, t0 + dt.timedelta(days=1))
+    df = spark.createDataFrame([row] * 3000 + [fix, (2,) + row[1:]], CARD_TXNS_SCHEMA).repartition(8)
+    latest = {r["txn_id"]: r["amount"] for r in latest_versions(df).collect()}
+    assert latest == {1: "$2", 2: "$1"}
+    plan = latest_versions(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate") >= 2
+    conflicts = conflicting_versions(df).collect()
+    assert [(r["txn_id"], r["versions"], r["changed"]) for r in conflicts] == [(1, 2, ["amount"])]
