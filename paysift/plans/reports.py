@@ -66,9 +66,8 @@ def spend_by_client_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines whose amount fails the spend rule (the spend reports skip them)."""
     lines = L.drop_header(T.txn_lines(spark, data_dir))
-    split = L.split_positional(lines).select("line_id", F.coalesce("amount", F.lit("")).alias("amount"))
-    bad = split.where(spend_rule("amount").isNull()).select("line_id")
-    return lines.join(bad, "line_id", "left_semi")
+    amount = F.coalesce(L.positional_field(F.col("value"), L.POSITIONAL_FIELDS["amount"]), F.lit(""))
+    return lines.where(spend_rule(amount).isNull())
 
 
 def channel_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
