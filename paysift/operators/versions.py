@@ -18,12 +18,11 @@ VERSIONED_COLUMNS = [c for c in CARD_TXN_COLUMNS if c not in ("txn_id", "ingest_
 
 
 def _first_per_key(txns: DataFrame, key: str, ordering) -> DataFrame:
-    # Exact copies collapse first in a hash aggregate with a map-side partial
-    # phase, so even a huge group of copies reaches the per-key window as the
-    # handful of distinct versions it holds.
+    # A row_number() = 1 filter plans a partial WindowGroupLimit before the
+    # shuffle: each map task keeps one row per key, so even a huge group of
+    # copies crosses the network as one row per task.
     w = Window.partitionBy(key).orderBy(ordering)
-    versions = txns.distinct()
-    return versions.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return txns.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def latest_versions(txns: DataFrame, key: str = "txn_id", order: str = "ingest_ts") -> DataFrame:

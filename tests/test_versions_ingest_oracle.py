@@ -70,6 +70,6 @@ def test_huge_group_of_copies_collapses_before_ordering(spark):
     latest = {r["txn_id"]: r["amount"] for r in latest_versions(df).collect()}
     assert latest == {1: "$2", 2: "$1"}
     plan = latest_versions(df)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("HashAggregate") >= 2
+    assert "WindowGroupLimit" in plan and "Partial" in plan
     conflicts = conflicting_versions(df).collect()
     assert [(r["txn_id"], r["versions"], r["changed"]) for r in conflicts] == [(1, 2, ["amount"])]
