@@ -24,20 +24,13 @@ from paysift.sources import tables as T
 
 
 # ---------------------------------------------------------------- raw lines
+# Each text report is a function of a lines DataFrame (``line_id,
+# source_file, line_no, value``) and the lookups; the (spark, data_dir)
+# query functions below read those from a data folder.
 
-def parse_txn_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positional split of the raw lines after dropping every header copy."""
-    return L.parse_positional(T.txn_lines(spark, data_dir))
-
-
-def parse_quoted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quote-aware parse of the raw lines into the twelve named text fields."""
-    return L.parse_quoted(T.txn_lines(spark, data_dir))
-
-
-def _line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data lines with missing positional fields read as ''."""
-    parsed = parse_txn_lines(spark, data_dir)
+def line_fields(lines: DataFrame) -> DataFrame:
+    """Data lines split positionally, missing fields read as ''."""
+    parsed = L.parse_positional(lines)
     return parsed.select(
         "line_id",
         "n_fields",
@@ -45,65 +38,109 @@ def _line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _spend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _line_fields(spark, data_dir).withColumn("amount_value", spend_rule("amount"))
+def spend_report(lines: DataFrame, key: str) -> DataFrame:
+    """Exact spend per raw ``key`` ('merchant_city' or 'client_id'), sorted by total."""
+    valued = line_fields(lines).withColumn("amount_value", spend_rule("amount"))
+    return sort_report(agg.amount_by(valued, key), "total_amount", key)
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Data lines whose amount field fails the spend rule (the spend reports skip them)."""
+    data = L.drop_header(lines)
+    amount = F.coalesce(L.positional_field(F.col("value"), L.POSITIONAL_FIELDS["amount"]), F.lit(""))
+    return data.where(spend_rule(amount).isNull())
 
 
-def _spend_report(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    return sort_report(agg.amount_by(_spend_lines(spark, data_dir), key), "total_amount", key)
+def channel_report(lines: DataFrame) -> DataFrame:
+    """Lines per payment channel label, sorted by count."""
+    labelled = line_fields(lines).select(channel_label("use_chip").alias("transaction_type"))
+    return sort_report(agg.channel_counts(labelled), "txn_count", "transaction_type")
+
+
+def _city_cents(lines: DataFrame) -> DataFrame:
+    return line_fields(lines).select(
+        key_upper("merchant_city").alias("city"), cents_rule("amount").alias("amount_cents")
+    )
+
+
+def city_statistics(lines: DataFrame) -> DataFrame:
+    """Count, total and truncated average per normalised city, sorted by count."""
+    return sort_report(agg.city_statistics(_city_cents(lines)), "txn_count", "city")
+
+
+def city_statistics_summary(lines: DataFrame) -> DataFrame:
+    """The one-row summary over the city statistics."""
+    return agg.global_statistics(agg.city_statistics(_city_cents(lines)))
+
+
+SCOPES = ("city", "state", "country")
+
+
+def top_categories(lines: DataFrame, scope: str, us_states: DataFrame, mcc_codes: DataFrame, k: int = 3) -> DataFrame:
+    """Ranking report for one scope ('city', 'state' or 'country'), sorted by location total."""
+    scoped = ranking.scoped_locations(line_fields(lines), us_states, [scope])
+    counts = ranking.category_counts(scoped, ["location"])
+    described = ranking.describe_top(ranking.top_k(counts, k, ["location"]), mcc_codes)
+    return sort_report(ranking.ranking_text(described, ["location"]), "total_count", "location")
+
+
+def scope_summary(lines: DataFrame, us_states: DataFrame) -> DataFrame:
+    """Locations and distinct categories each ranking scope saw, before the cut."""
+    counts = ranking.category_counts(ranking.scoped_locations(line_fields(lines), us_states, SCOPES))
+    summary = ranking.category_summary(counts)
+    all_scopes = lines.sparkSession.createDataFrame([(s,) for s in SCOPES], "scope string")
+    # The summary has at most one row per scope, three in all.
+    return all_scopes.join(F.broadcast(summary), "scope", "left").select(
+        "scope",
+        F.coalesce("location_count", F.lit(0)).cast("bigint").alias("location_count"),
+        F.coalesce("mcc_count", F.lit(0)).cast("bigint").alias("mcc_count"),
+    )
+
+
+def parse_txn_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positional split of the raw lines after dropping every header copy."""
+    return L.parse_positional(T.txn_lines(spark, data_dir))
+
+
+def parse_quoted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote-aware parse of the raw lines into the twelve named text fields."""
+    return L.parse_quoted(T.txn_lines(spark, data_dir))
 
 
 def spend_by_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total spend per merchant city exactly as spelled, from raw lines."""
-    return _spend_report(spark, data_dir, "merchant_city")
+    return spend_report(T.txn_lines(spark, data_dir), "merchant_city")
 
 
 def spend_by_client_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total spend per client id as written, from raw lines."""
-    return _spend_report(spark, data_dir, "client_id")
+    return spend_report(T.txn_lines(spark, data_dir), "client_id")
 
 
 def spend_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines whose amount fails the spend rule (the spend reports skip them)."""
-    lines = L.drop_header(T.txn_lines(spark, data_dir))
-    amount = F.coalesce(L.positional_field(F.col("value"), L.POSITIONAL_FIELDS["amount"]), F.lit(""))
-    return lines.where(spend_rule(amount).isNull())
+    """Raw lines whose amount fails the spend rule."""
+    return rejected_lines(T.txn_lines(spark, data_dir))
 
 
 def channel_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per payment channel label, every data line counted."""
-    labelled = _line_fields(spark, data_dir).select(channel_label("use_chip").alias("transaction_type"))
-    return sort_report(agg.channel_counts(labelled), "txn_count", "transaction_type")
-
-
-def _city_cents_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _line_fields(spark, data_dir).select(
-        key_upper("merchant_city").alias("city"), cents_rule("amount").alias("amount_cents")
-    )
+    return channel_report(T.txn_lines(spark, data_dir))
 
 
 def city_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total and truncated average ticket per normalised city, in exact cents."""
-    stats = agg.city_statistics(_city_cents_lines(spark, data_dir))
-    return sort_report(stats, "txn_count", "city")
+    return city_statistics(T.txn_lines(spark, data_dir))
 
 
 def city_statistics_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row over the city statistics; the average is rounded to cents."""
-    return agg.global_statistics(agg.city_statistics(_city_cents_lines(spark, data_dir)))
-
-
-def _line_scopes(spark: SparkSession, data_dir: str, scopes) -> DataFrame:
-    fields = _line_fields(spark, data_dir)
-    return ranking.scoped_locations(fields, T.us_states(spark, data_dir), scopes)
+    return city_statistics_summary(T.txn_lines(spark, data_dir))
 
 
 def _top_categories_report(spark: SparkSession, data_dir: str, scope: str, k: int = 3) -> DataFrame:
-    counts = ranking.category_counts(_line_scopes(spark, data_dir, [scope]), ["location"])
-    top = ranking.top_k(counts, k, ["location"])
-    described = ranking.describe_top(top, T.mcc_codes(spark, data_dir))
-    text = ranking.ranking_text(described, ["location"])
-    return sort_report(text, "total_count", "location")
+    return top_categories(
+        T.txn_lines(spark, data_dir), scope, T.us_states(spark, data_dir), T.mcc_codes(spark, data_dir), k
+    )
 
 
 def top_categories_by_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,19 +158,9 @@ def top_categories_by_country_report(spark: SparkSession, data_dir: str) -> Data
     return _top_categories_report(spark, data_dir, "country")
 
 
-SCOPES = ("city", "state", "country")
-
-
 def category_scope_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations and distinct categories each ranking report saw, before the cut."""
-    counts = ranking.category_counts(_line_scopes(spark, data_dir, SCOPES))
-    summary = ranking.category_summary(counts)
-    all_scopes = spark.createDataFrame([(s,) for s in SCOPES], "scope string")
-    return all_scopes.join(F.broadcast(summary), "scope", "left").select(
-        "scope",
-        F.coalesce("location_count", F.lit(0)).cast("bigint").alias("location_count"),
-        F.coalesce("mcc_count", F.lit(0)).cast("bigint").alias("mcc_count"),
-    )
+    return scope_summary(T.txn_lines(spark, data_dir), T.us_states(spark, data_dir))
 
 
 # ----------------------------------------------------------- card_txns feed
@@ -201,28 +228,31 @@ def top_k_categories(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
     return described.select("scope", "location", "rank", "mcc", "mcc_description", "txn_count", "total_count")
 
 
-def _named_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    txns = T.card_txns(spark, data_dir).select("merchant_city", "amount")
-    return txns.select(
+def feed_spend_by_city(txns: DataFrame) -> DataFrame:
+    """Spend per raw city of a named-column feed (empty amounts skipped, empty city a null group)."""
+    rows = txns.select(
         F.nullif(F.col("merchant_city"), F.lit("")).alias("merchant_city"),
-        "amount",
         F.nullif(F.col("amount"), F.lit("")).isNull().alias("_skip"),
         spend_rule("amount").alias("amount_value"),
-    )
+    ).where(F.col("_skip") | F.col("amount_value").isNotNull())
+    totals = rows.groupBy("merchant_city").agg(F.round(F.sum("amount_value"), 2).cast("double").alias("TotalAmount"))
+    return sort_report(totals, "TotalAmount", "merchant_city")
+
+
+def feed_spend_rejects(txns: DataFrame) -> DataFrame:
+    """Feed rows whose non-empty amount fails the spend rule."""
+    amount = F.nullif(F.col("amount"), F.lit(""))
+    return txns.where(amount.isNotNull() & spend_rule("amount").isNull())
 
 
 def spend_by_city_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per merchant city from the named-column feed; empty amounts are skipped."""
-    rows = _named_spend(spark, data_dir).where(F.col("_skip") | F.col("amount_value").isNotNull())
-    totals = rows.groupBy("merchant_city").agg(F.round(F.sum("amount_value"), 2).cast("double").alias("TotalAmount"))
-    return sort_report(totals, "TotalAmount", "merchant_city")
+    return feed_spend_by_city(T.card_txns(spark, data_dir))
 
 
 def spend_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows whose non-empty amount fails the spend rule."""
-    txns = T.card_txns(spark, data_dir)
-    amount = F.nullif(F.col("amount"), F.lit(""))
-    return txns.where(amount.isNotNull() & spend_rule("amount").isNull())
+    return feed_spend_rejects(T.card_txns(spark, data_dir))
 
 
 def spend_by_city_and_client_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,6 +275,9 @@ def spend_by_city_and_client_exact(spark: SparkSession, data_dir: str) -> DataFr
 
 
 # ------------------------------------------------------------------ jobs
+# Each job saves one report: a single sorted text file that refuses to
+# overwrite (or a CSV file with a header that replaces the old one), prints a
+# preview, and sends rows it cannot count to their own output.
 
 def _save_text(report: DataFrame, layout: str, out_path: str, key: str | None = None, show_rows: int | None = 20) -> None:
     if show_rows:
@@ -254,47 +287,72 @@ def _save_text(report: DataFrame, layout: str, out_path: str, key: str | None =
     write_text(report_lines(report, layout, key), out_path)
 
 
+def save_spend_report(lines: DataFrame, key: str, out_path: str, reject_path: str) -> None:
+    """Save a spend report (by 'merchant_city' or 'client_id') and its rejected lines."""
+    rejected_lines(lines).write.mode("errorifexists").parquet(reject_path)
+    _save_text(spend_report(lines, key), "spend", out_path, key)
+
+
+def save_channel_report(lines: DataFrame, out_path: str) -> None:
+    """Save the channel counts, printing every row."""
+    _save_text(channel_report(lines), "channel", out_path, show_rows=None)
+
+
+def save_city_statistics(lines: DataFrame, out_path: str) -> DataFrame:
+    """Save the city statistics; print a preview and return the summary row."""
+    _save_text(city_statistics(lines), "statistics", out_path)
+    summary = city_statistics_summary(lines)
+    summary.show(truncate=False)
+    return summary
+
+
+def save_top_categories(lines: DataFrame, scope: str, us_states: DataFrame, mcc_codes: DataFrame, out_path: str) -> DataFrame:
+    """Save one ranking report; print and return the scope's summary row."""
+    _save_text(top_categories(lines, scope, us_states, mcc_codes), "categories", out_path)
+    summary = scope_summary(lines, us_states).where(F.col("scope") == scope)
+    summary.show(truncate=False)
+    return summary
+
+
 def run_spend_by_city_report(spark: SparkSession, data_dir: str, out_path: str, reject_path: str) -> None:
     """Save the city spend report as one sorted text file and its rejected lines."""
-    spend_rejects(spark, data_dir).write.mode("errorifexists").parquet(reject_path)
-    _save_text(spend_by_city_report(spark, data_dir), "spend", out_path, "merchant_city")
+    save_spend_report(T.txn_lines(spark, data_dir), "merchant_city", out_path, reject_path)
 
 
 def run_spend_by_client_report(spark: SparkSession, data_dir: str, out_path: str, reject_path: str) -> None:
     """Save the client spend report as one sorted text file and its rejected lines."""
-    spend_rejects(spark, data_dir).write.mode("errorifexists").parquet(reject_path)
-    _save_text(spend_by_client_report(spark, data_dir), "spend", out_path, "client_id")
+    save_spend_report(T.txn_lines(spark, data_dir), "client_id", out_path, reject_path)
 
 
 def run_channel_usage_report(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Save the channel counts as one sorted text file, printing every row."""
-    _save_text(channel_usage_report(spark, data_dir), "channel", out_path, show_rows=None)
+    save_channel_report(T.txn_lines(spark, data_dir), out_path)
 
 
 def run_city_statistics_report(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     """Save the city statistics; print a preview and return the global summary row."""
-    _save_text(city_statistics_report(spark, data_dir), "statistics", out_path)
-    summary = city_statistics_global(spark, data_dir)
-    summary.show(truncate=False)
-    return summary
+    return save_city_statistics(T.txn_lines(spark, data_dir), out_path)
 
 
 def run_top_categories_report(spark: SparkSession, data_dir: str, scope: str, out_path: str) -> DataFrame:
     """Save one ranking report (scope 'city', 'state' or 'country'); return the scope summary."""
-    _save_text(_top_categories_report(spark, data_dir, scope), "categories", out_path)
-    summary = category_scope_summary(spark, data_dir).where(F.col("scope") == scope)
-    summary.show(truncate=False)
-    return summary
+    return save_top_categories(
+        T.txn_lines(spark, data_dir), scope, T.us_states(spark, data_dir), T.mcc_codes(spark, data_dir), out_path
+    )
 
 
-def run_spend_by_city_csv_report(spark: SparkSession, data_dir: str, out_path: str, reject_path: str) -> None:
-    """Save the named-column city spend report as one CSV file with a header (overwrites)."""
-    spend_csv_rejects(spark, data_dir).write.mode("errorifexists").parquet(reject_path)
-    report = spend_by_city_csv_report(spark, data_dir)
+def save_spend_csv_report(txns: DataFrame, out_path: str, reject_path: str) -> None:
+    """Save spend per city of a named-column feed as one CSV file with a header (overwrites)."""
+    feed_spend_rejects(txns).write.mode("errorifexists").parquet(reject_path)
+    report = feed_spend_by_city(txns)
     preview(report).show(20, truncate=False)
     write_csv(report, out_path)
 
 
+def run_spend_by_city_csv_report(spark: SparkSession, data_dir: str, out_path: str, reject_path: str) -> None:
+    """Save the named-column city spend report as one CSV file with a header (overwrites)."""
+    save_spend_csv_report(T.card_txns(spark, data_dir), out_path, reject_path)
+
 
 # --------------------------------------------------------- reference SQL
 # DuckDB SQL stating the same results over the tables registered as views;

@@ -61,3 +61,37 @@ def test_positional_file_reader_matches_table_parse(spark, tmp_out):
     from_table = R.parse_txn_lines(spark, folder).drop("line_id")
     assert spark_rows(from_files) == spark_rows(from_table)
     assert from_files.count() == 14
+
+
+def test_lines_from_files_number_lines_per_file(spark, tmp_out):
+    import os
+
+    from paysift.sources.lines import lines_from_files
+
+    os.makedirs(f"{tmp_out}/raw")
+    for name, n in (("a.csv", 5), ("b.csv", 3)):
+        with open(f"{tmp_out}/raw/{name}", "w") as fh:
+            fh.write("\n".join(f"{name}-{i}" for i in range(1, n + 1)) + "\n")
+    got = sorted((r["source_file"], r["line_no"], r["value"]) for r in lines_from_files(spark, f"{tmp_out}/raw").collect())
+    assert got == [("a.csv", i, f"a.csv-{i}") for i in range(1, 6)] + [("b.csv", i, f"b.csv-{i}") for i in range(1, 4)]
+
+
+def test_command_line_reports_from_raw_files(spark, tmp_out):
+    import glob
+    import os
+
+    from paysift.cli import run
+    from tests.test_golden import EXPECTED, GOLDEN_CSV
+
+    os.makedirs(f"{tmp_out}/raw")
+    with open(f"{tmp_out}/raw/golden.csv", "w") as fh:
+        fh.write(GOLDEN_CSV + "\n")
+    for report, expected in (
+        ("spend_by_city", "spend_by_city_report"),
+        ("city_statistics", "city_statistics_report"),
+        ("top_categories_by_state", "top_categories_by_state_report"),
+    ):
+        run(spark, report, f"{tmp_out}/raw", f"{tmp_out}/{report}")
+        part = [p for p in glob.glob(f"{tmp_out}/{report}/part-*") if not p.endswith(".crc")]
+        with open(part[0]) as fh:
+            assert fh.read().splitlines() == EXPECTED[expected]
