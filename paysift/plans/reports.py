@@ -1,8 +1,9 @@
 """The batch reports over the transaction feed and their building blocks.
 
-Text reports start from raw CSV lines (``txn_lines``), split positionally
-after dropping every header copy. The named-column reports start from
-``card_txns``. Each query function takes ``(spark, data_dir)``; the ``run_*``
+Text reports start from raw CSV lines (the ``txn_lines`` layout), split
+positionally after dropping every header copy; each is a function of a lines
+DataFrame, with a ``(spark, data_dir)`` query function reading the tables.
+The named-column reports start from ``card_txns``. The ``save_*`` / ``run_*``
 jobs also save the report, send rejected rows to their own output and print a
 preview.
 """

@@ -144,17 +144,23 @@ def emit_first_arrivals(batch: DataFrame, batch_id: int, table_dir: str) -> None
     earlier batches and replaces its own partition, so no id is emitted twice.
     """
     first = earliest_versions(batch)
+    bounds = batch.agg(F.min("txn_id").alias("lo"), F.max("txn_id").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return
     try:
+        # Only ids inside this batch's id range can match; the range reaches the
+        # Parquet reader, and earlier batches are written sorted by id, so row
+        # groups of old ids are skipped without being read.
         seen = (
             batch.sparkSession.read.schema(f"txn_id bigint, {sinks.BATCH_COL} bigint")
             .parquet(table_dir)
-            .where(F.col(sinks.BATCH_COL) < batch_id)
+            .where((F.col(sinks.BATCH_COL) < batch_id) & F.col("txn_id").between(bounds["lo"], bounds["hi"]))
             .select("txn_id")
         )
         first = first.join(seen, "txn_id", "left_anti")
     except AnalysisException:  # nothing written yet
         pass
-    sinks.write_batch(first.select(*CARD_TXN_COLUMNS), table_dir, batch_id)
+    sinks.write_batch(first.select(*CARD_TXN_COLUMNS).sortWithinPartitions("txn_id"), table_dir, batch_id)
 
 
 def start_dedup_txns(
