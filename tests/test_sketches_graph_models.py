@@ -166,3 +166,31 @@ def test_components_on_a_long_chain(spark):
     assert {r["component_id"] for r in got} == {"c000"}
     assert {r["component_clients"] for r in got} == {n + 1}
     assert {r["component_merchants"] for r in got} == {n}
+
+
+def test_segments_assign_each_client_to_its_nearest_centre(spark, sf_dir):
+    import numpy as np
+
+    segmented, model = models.fit_segments(models.current_txns(spark, sf_dir), k=6)
+    centres = np.array(model.clusterCenters())
+    rows = segmented.select("features", "segment").collect()
+    feats = np.array([r["features"].toArray() for r in rows])
+    nearest = ((feats[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == np.array([r["segment"] for r in rows])).all()
+
+
+def test_client_profiles_match_reference_sql(spark, sf_dir, duck):
+    from paysift.plans import duckdb_rules as D
+    from tests.compare import assert_same
+
+    shares = ", ".join(
+        [f"avg(CASE WHEN ch = '{label}' THEN 1.0 ELSE 0 END) AS {name}_share" for name, label in models.CHANNELS.items()]
+        + [f"avg(CASE WHEN g = '{d}' THEN 1.0 ELSE 0 END) AS mcc_{d}_share" for d in models.CATEGORY_GROUPS]
+    )
+    sql = f"""
+    SELECT client_id, count(*) AS txn_count, coalesce(avg(abs(c)), 0.0) AS avg_ticket_cents, {shares}
+    FROM (SELECT client_id, {D.cents('amount')} AS c, {D.channel('use_chip')} AS ch, left({D.key_text('mcc')}, 1) AS g
+          FROM {D.latest_txns()} WHERE client_id IS NOT NULL)
+    GROUP BY client_id
+    """
+    assert_same(models.client_profiles(models.current_txns(spark, sf_dir)), duck, sql)
