@@ -11,6 +11,7 @@ from paysift.functions import rules
 from paysift.functions.lookups import default_mcc_codes
 from paysift.operators.enrich import with_mcc_description
 
+# Made-up money texts, channel flags and category codes, junk included on purpose.
 CENTS = [
     ("$14.57", 1457), ("$-5.25", -525), ("-$5.25", -525), (" $ 1.005 ", 101), ("$-1.005", -101),
     ("$1.0049", 100), ('"$1,234.50"', 123450), ("1e2", 10000), ("", None), ("$", None), ("n/a", None),
