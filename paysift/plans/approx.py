@@ -73,3 +73,10 @@ def approx_daily_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("txn_count"),
         F.approx_count_distinct("card_id", DISTINCT_RSD).cast("bigint").alias("approx_cards"),
     )
+
+
+# Reference SQL for the one summary here whose result is exact (DuckDB, tables as views).
+APPROX_HEAVY_MERCHANTS_SQL = """
+SELECT merchant_id, count(*) AS est_count FROM card_txns WHERE merchant_id IS NOT NULL
+GROUP BY merchant_id HAVING count(*) >= 0.001 * (SELECT count(*) FROM card_txns)
+"""

@@ -194,3 +194,16 @@ def test_client_profiles_match_reference_sql(spark, sf_dir, duck):
     GROUP BY client_id
     """
     assert_same(models.client_profiles(models.current_txns(spark, sf_dir)), duck, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_heavy_merchants_match_reference_sql(spark, scale):
+    from tests.compare import assert_same
+    from tests.conftest import data_root, duck_for
+
+    folder = os.path.join(data_root(), scale)
+    con = duck_for(folder)
+    try:
+        assert_same(approx.approx_heavy_merchants(spark, folder), con, approx.APPROX_HEAVY_MERCHANTS_SQL)
+    finally:
+        con.close()
