@@ -15,10 +15,14 @@ rounds.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 MAX_ROUNDS = 100
 # Rounds between reliable checkpoints of the labels.
 CHECKPOINT_EVERY = 3
@@ -67,6 +71,7 @@ def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> tuple[Da
         previous = updated
         labels = updated.drop("_changed")
         if changed == 0:
+            log.info("client-merchant components converged after %d rounds", round_no)
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
