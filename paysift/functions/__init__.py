@@ -14,6 +14,7 @@ from paysift.functions.rules import (
     utc_day,
     utc_hour,
     utc_hour_start,
+    utc_instant,
     utc_month,
 )
 
@@ -31,5 +32,6 @@ __all__ = [
     "utc_day",
     "utc_hour",
     "utc_hour_start",
+    "utc_instant",
     "utc_month",
 ]

@@ -127,6 +127,11 @@ def _utc_micros(ts: Column | str) -> Column:
     return F.unix_micros(_col(ts))
 
 
+def utc_instant(text: str) -> Column:
+    """A literal 'yyyy-MM-dd HH:mm:ss' read as a UTC instant, whatever the session time zone."""
+    return F.to_timestamp(F.lit(text + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+
+
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(_utc_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

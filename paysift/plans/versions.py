@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.functions.rules import utc_day
+from paysift.functions.rules import utc_day, utc_instant
 from paysift.operators import versions as V
 from paysift.plans import duckdb_rules as D
 from paysift.sinks.tables import merge_batches, read_merged, write_base
@@ -44,7 +44,7 @@ def run_merge_txn_corrections(
     re-run batch changes nothing. Readers see base and batches merged with
     the latest-arrival-wins rule.
     """
-    cut = F.to_timestamp(F.lit(cutoff))
+    cut = utc_instant(cutoff)
     initial = txns.where(F.col("ingest_ts") < cut)
     arrivals = txns.where(F.col("ingest_ts") >= cut).withColumn("batch", utc_day("ingest_ts").cast("string"))
     write_base(V.latest_versions(initial), table_dir)

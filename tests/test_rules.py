@@ -84,3 +84,13 @@ def test_calendar_parts_are_utc_whatever_the_session_zone(spark, tz):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert (str(row["d"]), str(row["m"]), row["h"]) == ("2019-12-31", "2019-12-01", 23)
     assert row["hs"] == 1577833200 * 1_000_000
+
+
+def test_utc_instant_ignores_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        micros = spark.range(1).select(F.unix_micros(rules.utc_instant("2020-07-01 00:00:00")).alias("u")).first()["u"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert micros == 1593561600 * 1_000_000
