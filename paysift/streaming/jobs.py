@@ -152,8 +152,7 @@ def emit_first_arrivals(batch: DataFrame, batch_id: int, table_dir: str) -> None
         # Parquet reader, and earlier batches are written sorted by id, so row
         # groups of old ids are skipped without being read.
         seen = (
-            batch.sparkSession.read.schema(f"txn_id bigint, {sinks.BATCH_COL} bigint")
-            .parquet(table_dir)
+            sinks.stored_rows(batch.sparkSession, table_dir, "txn_id bigint")
             .where((F.col(sinks.BATCH_COL) < batch_id) & F.col("txn_id").between(bounds["lo"], bounds["hi"]))
             .select("txn_id")
         )
@@ -181,6 +180,16 @@ def read_dedup_txns(spark: SparkSession, table_dir: str) -> DataFrame:
     return sinks.read_all(spark, table_dir, CARD_TXNS_SCHEMA)
 
 
+def compact_dedup_txns(spark: SparkSession, table_dir: str, upto_batch: int) -> str:
+    """Fold the dedup output up to ``upto_batch`` into one id-sorted snapshot."""
+    return sinks.compact(spark, table_dir, CARD_TXNS_SCHEMA, upto_batch, sort_by="txn_id")
+
+
+def compact_upsert_current_txns(spark: SparkSession, table_dir: str, upto_batch: int) -> str:
+    """Fold the current-transactions table up to ``upto_batch`` into one snapshot."""
+    return sinks.compact(spark, table_dir, CARD_TXNS_SCHEMA, upto_batch, keys=["txn_id"], order="ingest_ts")
+
+
 def merge_micro_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     """Merge one micro-batch into the current-transactions table.
 

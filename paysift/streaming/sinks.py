@@ -4,6 +4,12 @@ Each micro-batch is written as its own partition ``_batch=<batch id>`` with
 dynamic partition overwrite. When a query restarts and replays a batch, the
 same partition is replaced, so nothing is lost or counted twice. Readers take
 the latest row per key across batches (merge on read).
+
+``compact`` folds every batch up to a given id into a committed snapshot under
+``<table>/_compacted``; readers then read that snapshot plus only the later
+batch partitions (pruned by the partition filter), so read cost stops growing
+with the number of micro-batches. Compaction never deletes the folded batch
+folders; removing them is left to the table's operators.
 """
 
 from __future__ import annotations
@@ -13,6 +19,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paysift.sinks.tables import commit_snapshot, current_snapshot
+
 BATCH_COL = "_batch"
 
 
@@ -36,16 +44,55 @@ def upsert_by_batch(table_dir: str) -> Callable[[DataFrame, int], None]:
     return _write
 
 
+def _compacted_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/_compacted"
+
+
+def stored_rows(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """Rows of the table with their batch id: the last compaction plus later batches."""
+    batches = spark.read.schema(f"{schema}, {BATCH_COL} bigint").parquet(table_dir)
+    snapshot = current_snapshot(spark, _compacted_dir(table_dir))
+    if snapshot is None:
+        return batches
+    compacted = spark.read.schema(f"{schema}, {BATCH_COL} bigint").parquet(snapshot)
+    upto = F.coalesce(compacted.agg(F.max(BATCH_COL)).scalar(), F.lit(-1))
+    return compacted.unionByName(batches.where(F.col(BATCH_COL) > upto))
+
+
+def _latest(stored: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc(), F.col(BATCH_COL).desc())
+    return stored.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
 def read_latest(
     spark: SparkSession, table_dir: str, keys: Sequence[str], schema: str, order: str = BATCH_COL
 ) -> DataFrame:
     """Current rows of a batch-partitioned table: per key, the row with the greatest ``order``."""
-    stored = spark.read.schema(f"{schema}, {BATCH_COL} bigint").parquet(table_dir)
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc(), F.col(BATCH_COL).desc())
-    latest = stored.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    return latest.drop("_rn", BATCH_COL)
+    return _latest(stored_rows(spark, table_dir, schema), keys, order).drop(BATCH_COL)
 
 
 def read_all(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """Every row of a batch-partitioned append-only table."""
-    return spark.read.schema(f"{schema}, {BATCH_COL} bigint").parquet(table_dir).drop(BATCH_COL)
+    return stored_rows(spark, table_dir, schema).drop(BATCH_COL)
+
+
+def compact(
+    spark: SparkSession, table_dir: str, schema: str, upto_batch: int,
+    keys: Sequence[str] | None = None, order: str = BATCH_COL, sort_by: str | None = None,
+) -> str:
+    """Fold batches up to ``upto_batch`` into a committed snapshot; return its folder.
+
+    With ``keys`` only the latest row per key is kept (upsert tables);
+    without, every row is kept (append-only tables). The snapshot is written
+    sorted by ``sort_by`` (default: the first key) so that range filters on it
+    skip row groups.
+    """
+    stored = stored_rows(spark, table_dir, schema).where(F.col(BATCH_COL) <= upto_batch)
+    folded = _latest(stored, keys, order) if keys else stored
+    # Every folded row is stamped with the last folded batch: readers take the
+    # snapshot's batch id as the point after which plain batches still count.
+    rows = folded.withColumn(BATCH_COL, F.lit(upto_batch).cast("bigint"))
+    sort_by = sort_by or (keys[0] if keys else None)
+    if sort_by:
+        rows = rows.sortWithinPartitions(sort_by)
+    return commit_snapshot(rows, _compacted_dir(table_dir))

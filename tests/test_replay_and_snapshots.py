@@ -57,3 +57,38 @@ def test_snapshots_switch_atomically(spark, tmp_out):
     assert first != second
     assert S.current_snapshot(spark, table) == second
     assert S.read_snapshot(spark, table).count() == 5
+
+
+def test_compaction_keeps_results_and_later_batches(spark, tmp_out):
+    dedup, current = f"{tmp_out}/dedup", f"{tmp_out}/current"
+    batches = [
+        _txns(spark, [(1, "$1", 1), (2, "$2", 2)]),
+        _txns(spark, [(2, "$2.5", 5), (3, "$3", 6)]),
+        _txns(spark, [(4, "$4", 7), (1, "$1.5", 8)]),
+        _txns(spark, [(5, "$5", 9), (3, "$3.5", 10)]),
+    ]
+    for i, b in enumerate(batches[:3]):
+        jobs.emit_first_arrivals(b, i, dedup)
+        jobs.merge_micro_batch(b, i, current)
+    before = (_ids_amounts(jobs.read_dedup_txns(spark, dedup)), _ids_amounts(jobs.read_upsert_current_txns(spark, current)))
+    jobs.compact_dedup_txns(spark, dedup, 2)
+    jobs.compact_upsert_current_txns(spark, current, 2)
+    assert (_ids_amounts(jobs.read_dedup_txns(spark, dedup)), _ids_amounts(jobs.read_upsert_current_txns(spark, current))) == before
+    jobs.emit_first_arrivals(batches[3], 3, dedup)
+    jobs.merge_micro_batch(batches[3], 3, current)
+    assert _ids_amounts(jobs.read_dedup_txns(spark, dedup)) == [(1, "$1"), (2, "$2"), (3, "$3"), (4, "$4"), (5, "$5")]
+    assert _ids_amounts(jobs.read_upsert_current_txns(spark, current)) == [
+        (1, "$1.5"), (2, "$2.5"), (3, "$3.5"), (4, "$4"), (5, "$5"),
+    ]
+
+
+def test_compacting_nothing_hides_no_batch(spark, tmp_out):
+    from paysift.streaming import sinks
+
+    # Made-up counts: only batch 5 exists, so compacting up to batch 2 folds nothing.
+    table = f"{tmp_out}/counts"
+    schema = "city string, txn_count long"
+    df = spark.createDataFrame([("a", 1)], schema)
+    sinks.write_batch(df, table, 5)
+    sinks.compact(spark, table, schema, 2, keys=["city"])
+    assert sinks.read_latest(spark, table, ["city"], schema).count() == 1
