@@ -12,6 +12,7 @@ Each ``start_*`` function returns the running ``StreamingQuery``; each
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,6 +144,14 @@ def emit_first_arrivals(batch: DataFrame, batch_id: int, table_dir: str) -> None
     rest as the batch's own partition. A replayed batch is compared only with
     earlier batches and replaces its own partition, so no id is emitted twice.
     """
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _emit_first_arrivals(batch, batch_id, table_dir)
+    finally:
+        batch.unpersist()
+
+
+def _emit_first_arrivals(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     first = earliest_versions(batch)
     bounds = batch.agg(F.min("txn_id").alias("lo"), F.max("txn_id").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
