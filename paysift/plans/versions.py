@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from paysift.functions.rules import utc_day, utc_instant
 from paysift.operators import versions as V
 from paysift.plans import duckdb_rules as D
-from paysift.sinks.tables import merge_batches, read_merged, write_base
+from paysift.sinks import batches
 from paysift.session import new_work_dir
 from paysift.sources import tables as T
-from paysift.sources.tables import CARD_TXN_COLUMNS
+from paysift.sources.tables import CARD_TXN_COLUMNS, CARD_TXNS_SCHEMA
 
 # Arrivals at or after this instant are merged as daily correction batches.
 MERGE_CUTOFF = "2020-07-01 00:00:00"
@@ -37,19 +37,21 @@ def run_merge_txn_corrections(
 ) -> DataFrame:
     """Build the current-transactions table at ``table_dir`` and merge later arrivals.
 
-    The initial load (arrivals before ``cutoff``) becomes the base snapshot.
-    Later arrivals are merged in daily batches keyed by UTC ingest date: each
-    batch keeps its latest row per id and is written as its own partition of
-    the table's merge log, replacing any earlier run of the same batch, so a
-    re-run batch changes nothing. Readers see base and batches merged with
-    the latest-arrival-wins rule.
+    The initial load (latest version of each id among arrivals before
+    ``cutoff``) is committed as the table's starting state. Later arrivals are
+    merged in daily batches keyed by UTC ingest day: each batch keeps its
+    latest row per id and replaces its own partition, so re-running a batch
+    changes nothing. Readers take the latest arrival per id over the starting
+    state and all batches; ``batches.compact`` folds batches when they pile up.
     """
     cut = utc_instant(cutoff)
     initial = txns.where(F.col("ingest_ts") < cut)
-    arrivals = txns.where(F.col("ingest_ts") >= cut).withColumn("batch", utc_day("ingest_ts").cast("string"))
-    write_base(V.latest_versions(initial), table_dir)
-    merge_batches(arrivals, table_dir, batch_col="batch", key="txn_id", order="ingest_ts")
-    return read_merged(spark, table_dir, key="txn_id", order="ingest_ts").select(*CARD_TXN_COLUMNS)
+    arrivals = txns.where(F.col("ingest_ts") >= cut).withColumn(
+        "batch", F.datediff(utc_day("ingest_ts"), F.lit("1970-01-01").cast("date"))
+    )
+    batches.write_initial(V.latest_versions(initial), table_dir)
+    batches.write_batches(arrivals, table_dir, "batch", ["txn_id"], "ingest_ts")
+    return batches.read_latest(spark, table_dir, ["txn_id"], CARD_TXNS_SCHEMA, order="ingest_ts").select(*CARD_TXN_COLUMNS)
 
 
 def merge_txn_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Replay-safe micro-batch sinks for ``foreachBatch``.
+"""Batch-partitioned tables: replay-safe writes, merge on read, compaction.
 
-Each micro-batch is written as its own partition ``_batch=<batch id>`` with
+Used by streaming ``foreachBatch`` sinks and by batch merges. Each batch
+(a micro-batch, or a day of corrections) is written as its own partition ``_batch=<batch id>`` with
 dynamic partition overwrite. When a query restarts and replays a batch, the
 same partition is replaced, so nothing is lost or counted twice. Readers take
 the latest row per key across batches (merge on read).
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,32 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     )
 
 
+def write_batches(rows: DataFrame, table_dir: str, batch_col: str, keys: Sequence[str], order: str) -> None:
+    """Write many batches at once, each reduced to its latest row per key.
+
+    ``batch_col`` holds the integer batch id. Exact copies collapse map-side
+    first; range partitioning on (batch, key) keeps a batch's rows contiguous
+    while a large batch still spreads over many tasks. Every batch replaces
+    its own partition, so writing a batch again changes nothing.
+    """
+    w = Window.partitionBy(batch_col, *keys).orderBy(F.col(order).desc())
+    ranged = rows.distinct().repartitionByRange(batch_col, *keys)
+    latest = ranged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    (
+        latest.withColumnRenamed(batch_col, BATCH_COL)
+        .withColumn(BATCH_COL, F.col(BATCH_COL).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COL)
+        .parquet(table_dir)
+    )
+
+
+def write_initial(rows: DataFrame, table_dir: str, upto_batch: int = -1) -> str:
+    """Commit ``rows`` as the table's state up to ``upto_batch`` (an initial load)."""
+    return commit_snapshot(rows.withColumn(BATCH_COL, F.lit(upto_batch).cast("bigint")), _compacted_dir(table_dir))
+
+
 def upsert_by_batch(table_dir: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function storing each batch's updated rows."""
 
@@ -50,8 +78,13 @@ def _compacted_dir(table_dir: str) -> str:
 
 def stored_rows(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """Rows of the table with their batch id: the last compaction plus later batches."""
-    batches = spark.read.schema(f"{schema}, {BATCH_COL} bigint").parquet(table_dir)
     snapshot = current_snapshot(spark, _compacted_dir(table_dir))
+    try:
+        batches = spark.read.schema(f"{schema}, {BATCH_COL} bigint").parquet(table_dir)
+    except AnalysisException:  # no batch written yet
+        if snapshot is None:
+            raise
+        return spark.read.schema(f"{schema}, {BATCH_COL} bigint").parquet(snapshot)
     if snapshot is None:
         return batches
     compacted = spark.read.schema(f"{schema}, {BATCH_COL} bigint").parquet(snapshot)

@@ -22,7 +22,7 @@ from paysift.functions.rules import cents_rule, channel_label, key_upper, utc_ho
 from paysift.operators.ingest import loaded, quarantined, validate_lines
 from paysift.operators.versions import earliest_versions, latest_versions
 from paysift.sources.tables import CARD_TXN_COLUMNS, CARD_TXNS_SCHEMA, TXN_LINES_SCHEMA
-from paysift.streaming import sinks
+from paysift.sinks import batches as sinks
 
 CITY_SPEND_SCHEMA = "city string, txn_count bigint, spend_cents bigint"
 CHANNEL_SCHEMA = "transaction_type string, txn_count bigint"

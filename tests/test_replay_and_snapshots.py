@@ -83,7 +83,7 @@ def test_compaction_keeps_results_and_later_batches(spark, tmp_out):
 
 
 def test_compacting_nothing_hides_no_batch(spark, tmp_out):
-    from paysift.streaming import sinks
+    from paysift.sinks import batches as sinks
 
     # Made-up counts: only batch 5 exists, so compacting up to batch 2 folds nothing.
     table = f"{tmp_out}/counts"
