@@ -31,11 +31,11 @@ LINE_REPORTS = [
 
 
 def run(spark: SparkSession, report: str, source: str, output: str, rejects: str | None = None,
-        mcc_codes: str | None = None, us_states: str | None = None) -> None:
+        mcc_codes: str | None = None, us_states: str | None = None, replace: bool = False) -> None:
     """Run ``report`` over the CSV files at ``source`` and save it to ``output``."""
     rejects = rejects or f"{output.rstrip('/')}_rejects"
     if report == "spend_by_city_csv":
-        R.save_spend_csv_report(C.read_quoted(spark, source), output, rejects)
+        R.save_spend_csv_report(C.read_quoted(spark, source), output, rejects, replace)
         return
     lines = lines_from_files(spark, source)
     if report in ("spend_by_city", "spend_by_client"):
@@ -61,9 +61,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rejects")
     parser.add_argument("--mcc-codes")
     parser.add_argument("--us-states")
+    parser.add_argument("--replace", action="store_true", help="replace an earlier CSV report at <output>")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"paysift-{args.report}").getOrCreate()
-    run(spark, args.report, args.input, args.output, args.rejects, args.mcc_codes, args.us_states)
+    run(spark, args.report, args.input, args.output, args.rejects, args.mcc_codes, args.us_states, args.replace)
 
 
 if __name__ == "__main__":

@@ -277,7 +277,8 @@ def spend_by_city_and_client_exact(spark: SparkSession, data_dir: str) -> DataFr
 
 # ------------------------------------------------------------------ jobs
 # Each job saves one report: a single sorted text file that refuses to
-# overwrite (or a CSV file with a header that replaces the old one), prints a
+# overwrite (or a CSV file with a header that replaces an earlier report when
+# the caller asks for it), prints a
 # preview, and sends rows it cannot count to their own output.
 
 def _save_text(report: DataFrame, layout: str, out_path: str, key: str | None = None, show_rows: int | None = 20) -> None:
@@ -342,17 +343,26 @@ def run_top_categories_report(spark: SparkSession, data_dir: str, scope: str, ou
     )
 
 
-def save_spend_csv_report(txns: DataFrame, out_path: str, reject_path: str) -> None:
-    """Save spend per city of a named-column feed as one CSV file with a header (overwrites)."""
+def save_spend_csv_report(txns: DataFrame, out_path: str, reject_path: str, replace: bool = False) -> None:
+    """Save spend per city of a named-column feed as one CSV file with a header.
+
+    ``replace=True`` replaces an earlier report at ``out_path`` (the caller's
+    choice); the reject output is always written to a new path.
+    """
     feed_spend_rejects(txns).write.mode("errorifexists").parquet(reject_path)
     report = feed_spend_by_city(txns)
     preview(report).show(20, truncate=False)
-    write_csv(report, out_path)
+    write_csv(report, out_path, replace=replace)
+
 
+def run_spend_by_city_csv_report(
+    spark: SparkSession, data_dir: str, out_path: str, reject_path: str, replace: bool = False
+) -> None:
+    """Save the named-column city spend report as one CSV file with a header.
 
-def run_spend_by_city_csv_report(spark: SparkSession, data_dir: str, out_path: str, reject_path: str) -> None:
-    """Save the named-column city spend report as one CSV file with a header (overwrites)."""
-    save_spend_csv_report(T.card_txns(spark, data_dir), out_path, reject_path)
+    Pass ``replace=True`` to overwrite an earlier report at ``out_path``.
+    """
+    save_spend_csv_report(T.card_txns(spark, data_dir), out_path, reject_path, replace)
 
 
 # --------------------------------------------------------- reference SQL

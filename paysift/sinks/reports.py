@@ -54,7 +54,11 @@ def write_text(lines: DataFrame, path: str, single_file: bool = True) -> None:
     out.write.mode("errorifexists").text(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write a CSV report with a header into ``path``, replacing what is there."""
+def write_csv(df: DataFrame, path: str, single_file: bool = True, replace: bool = False) -> None:
+    """Write a CSV report with a header into ``path``.
+
+    An existing report at ``path`` is replaced only when the caller passes
+    ``replace=True``; otherwise the write fails rather than remove anything.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite" if replace else "errorifexists").option("header", True).csv(path)

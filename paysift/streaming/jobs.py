@@ -3,8 +3,9 @@
 The feed arrives as Parquet files in ingest order (``card_txns`` schema).
 Every job keeps its progress in a checkpoint folder and can be stopped and
 restarted at any point: aggregations keep their state in Spark's state
-store, and results reach storage through replay-safe sinks (a batch
-partition replaced whole on replay, or Spark's exactly-once file sink).
+store, and results reach storage through replay-safe sinks (a committed
+attempt per batch that a replay supersedes, or Spark's exactly-once file
+sink).
 
 Each ``start_*`` function returns the running ``StreamingQuery``; each
 ``read_*`` function reads the job's current result table.
@@ -13,7 +14,6 @@ Each ``start_*`` function returns the running ``StreamingQuery``; each
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -156,18 +156,15 @@ def _emit_first_arrivals(batch: DataFrame, batch_id: int, table_dir: str) -> Non
     bounds = batch.agg(F.min("txn_id").alias("lo"), F.max("txn_id").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return
-    try:
-        # Only ids inside this batch's id range can match; the range reaches the
-        # Parquet reader, and earlier batches are written sorted by id, so row
-        # groups of old ids are skipped without being read.
-        seen = (
-            sinks.stored_rows(batch.sparkSession, table_dir, "txn_id bigint")
-            .where((F.col(sinks.BATCH_COL) < batch_id) & F.col("txn_id").between(bounds["lo"], bounds["hi"]))
-            .select("txn_id")
-        )
-        first = first.join(seen, "txn_id", "left_anti")
-    except AnalysisException:  # nothing written yet
-        pass
+    # Only ids inside this batch's id range can match; the range reaches the
+    # Parquet reader, and earlier batches are written sorted by id, so row
+    # groups of old ids are skipped without being read.
+    seen = (
+        sinks.stored_rows(batch.sparkSession, table_dir, "txn_id bigint")
+        .where((F.col(sinks.BATCH_COL) < batch_id) & F.col("txn_id").between(bounds["lo"], bounds["hi"]))
+        .select("txn_id")
+    )
+    first = first.join(seen, "txn_id", "left_anti")
     sinks.write_batch(first.select(*CARD_TXN_COLUMNS).sortWithinPartitions("txn_id"), table_dir, batch_id)
 
 

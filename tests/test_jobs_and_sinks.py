@@ -63,7 +63,9 @@ def test_bad_amount_lines_go_to_rejects(spark, tmp_out):
 def test_csv_report_has_header_and_overwrites(spark, sf_dir, tmp_out):
     target = f"{tmp_out}/csv"
     R.run_spend_by_city_csv_report(spark, sf_dir, target, f"{tmp_out}/rejects1")
-    R.run_spend_by_city_csv_report(spark, sf_dir, target, f"{tmp_out}/rejects2")
+    with pytest.raises(AnalysisException):
+        R.run_spend_by_city_csv_report(spark, sf_dir, target, f"{tmp_out}/rejects_refused")
+    R.run_spend_by_city_csv_report(spark, sf_dir, target, f"{tmp_out}/rejects2", replace=True)
     parts = _part_files(target)
     assert len(parts) == 1
     with open(parts[0]) as fh:
