@@ -132,12 +132,12 @@ def _latest(stored: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 def read_latest(
     spark: SparkSession, table_dir: str, keys: Sequence[str], schema: str, order: str = BATCH_COL
 ) -> DataFrame:
-    """Current rows of a batch-partitioned table: per key, the row with the greatest ``order``."""
+    """Current rows of a batch table: per key, the row with the greatest ``order``."""
     return _latest(stored_rows(spark, table_dir, schema), keys, order).drop(BATCH_COL)
 
 
 def read_all(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """Every row of a batch-partitioned append-only table."""
+    """Every row of an append-only batch table."""
     return stored_rows(spark, table_dir, schema).drop(BATCH_COL)
 
 

@@ -141,8 +141,9 @@ def emit_first_arrivals(batch: DataFrame, batch_id: int, table_dir: str) -> None
 
     Keeps the batch's earliest row per id, drops ids already emitted by
     earlier batches (the output table is the set of seen ids), and writes the
-    rest as the batch's own partition. A replayed batch is compared only with
-    earlier batches and replaces its own partition, so no id is emitted twice.
+    rest as the batch's own committed attempt. A replayed batch is compared
+    only with earlier batches and its new attempt supersedes the old one, so
+    no id is emitted twice.
     """
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -199,7 +200,7 @@ def compact_upsert_current_txns(spark: SparkSession, table_dir: str, upto_batch:
 def merge_micro_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     """Merge one micro-batch into the current-transactions table.
 
-    The batch's latest row per id is stored as that batch's partition; readers
+    The batch's latest row per id is stored as that batch's attempt; readers
     keep the row with the greatest ``ingest_ts`` per id, so inserts, newer
     versions and replays all resolve to the same current table.
     """
