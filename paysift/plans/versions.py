@@ -41,9 +41,9 @@ def run_merge_txn_corrections(
     ``cutoff``) is committed as the table's starting state. Later arrivals are
     merged in daily batches keyed by UTC ingest day: each batch keeps its
     latest row per id in a new committed attempt that supersedes any earlier
-    one, so re-running a batch
-    changes nothing. Readers take the latest arrival per id over the starting
-    state and all batches; ``batches.compact`` folds batches when they pile up.
+    one, so re-running a batch changes nothing. Readers take the latest
+    arrival per id over the starting state and all batches;
+    ``batches.compact`` folds batches when they pile up.
     """
     cut = utc_instant(cutoff)
     initial = txns.where(F.col("ingest_ts") < cut)
