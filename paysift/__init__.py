@@ -8,10 +8,11 @@ ingest, streaming, sketch and model jobs over the same feed.
 Layout:
     functions/  column-level rules (trimming, money, channel labels, keys)
     sources/    readers for tables, raw text lines and CSV
-    sinks/      report and table writers
+    sinks/      report writers, committed snapshots, batch tables
     operators/  DataFrame -> DataFrame building blocks
     plans/      complete jobs taking (spark, data_dir)
     streaming/  Structured Streaming jobs
+    cli.py      one saved report from raw CSV files: python -m paysift.cli --help
 """
 
 __all__ = ["functions", "sources", "sinks", "operators", "plans", "streaming"]
