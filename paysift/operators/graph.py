@@ -1,31 +1,63 @@
-"""Connected components of the client-merchant graph by label propagation.
-
-Vertices are clients and merchants; every transaction with both is an edge.
-Each client starts with its own id as label; each round, merchants take the
-least label of their clients and clients the least label of their merchants,
-then every client also takes the label of the client its label names
-(pointer jumping), which shortens long chains geometrically. Labels only
-ever decrease and always name a client of the same component, so when no
-label changes every client carries the least client id of its component.
-Each round is three joins and two hash aggregates over the distinct edges;
-each round's labels are persisted, and lineage is cut with a reliable
-checkpoint every few rounds, so a lost executor recomputes at most those
-rounds.
+"""Connected components, and the client-merchant graph built on them.
+
+Components are found by alternating two kinds of star steps. In a large-star
+step every vertex links its larger neighbours to the least vertex it knows; in
+a small-star step it does so with its smaller neighbours and itself. Both keep
+the components as they are, and the edges settle into one star for each
+component, around its least vertex, after a number of rounds that grows with
+the logarithm of a chain's length. Each step is one aggregate and one join over
+the edges, so a vertex with very many neighbours is never gathered in one task.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysift.session import checkpoint_root
+
 log = logging.getLogger(__name__)
 
-MAX_ROUNDS = 100
-# Rounds between reliable checkpoints of the labels.
-CHECKPOINT_EVERY = 3
+
+def _to_least(edges: DataFrame) -> DataFrame:
+    """Edges with ``least``, the smallest of ``u`` and all its neighbours."""
+    least = edges.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("least"))
+    return edges.join(least, "u")
+
+
+def _star_round(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over edges whose ``u`` is larger than ``v``."""
+    both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    large = _to_least(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
+    small = _to_least(large)
+    # ``u`` itself goes to the least vertex, as its smaller neighbours do.
+    moved = small.select("u", F.col("least").alias("v")).union(small.select(F.col("v").alias("u"), F.col("least").alias("v")))
+    return moved.where("u > v").distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``vertex, component`` for both ends of all edges; a component is named by its least vertex.
+
+    ``edges`` has two columns of one orderable type. Edges with a null end are
+    left out; a vertex with an edge to itself alone is a component of its own.
+    """
+    checkpoint_root(edges.sparkSession)
+    pairs = edges.toDF("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull()).checkpoint()
+    current = pairs.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
+    state, rounds = None, 0
+    while True:
+        # Steps only ever lower the ends of edges, so equal sums mean that nothing changed.
+        now = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if now == state:
+            break
+        state, rounds = now, rounds + 1
+        current = _star_round(current).checkpoint()
+    log.info("components settled after %d rounds", rounds)
+    inner = current.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
+    vertices = pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
+    return vertices.join(inner, "vertex", "left").select("vertex", F.coalesce("component", "vertex").alias("component"))
 
 
 def client_merchant_edges(txns: DataFrame) -> DataFrame:
@@ -37,51 +69,22 @@ def client_merchant_edges(txns: DataFrame) -> DataFrame:
     )
 
 
-def _merchant_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    return edges.join(labels, "client_id").groupBy("merchant_id").agg(F.min("label").alias("label"))
+def component_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Client labels and merchant labels; a label is the least client id of the component.
 
-
-def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
-    """Return (client labels, merchant labels); a label is the component's least client id."""
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("client_id").distinct().select("client_id", F.col("client_id").alias("label"))
-    labels = labels.checkpoint(eager=True)
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        merchants = _merchant_labels(edges, labels)
-        proposed = edges.join(merchants, "merchant_id").groupBy("client_id").agg(F.min("label").alias("proposed"))
-        stepped = labels.join(proposed, "client_id", "left").select(
-            "client_id",
-            F.col("label").alias("_old"),
-            F.least("label", F.coalesce("proposed", "label")).alias("label"),
-        )
-        representative = stepped.select(F.col("client_id").alias("label"), F.col("label").alias("_jump"))
-        updated = stepped.join(representative, "label", "left").select(
-            "client_id",
-            F.least("label", F.coalesce("_jump", "label")).alias("label"),
-            "_old",
-        ).withColumn("_changed", F.col("label") < F.col("_old")).drop("_old")
-        if round_no % CHECKPOINT_EVERY == 0:
-            updated = updated.checkpoint(eager=True)
-        else:
-            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = updated.where("_changed").limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.drop("_changed")
-        if changed == 0:
-            log.info("client-merchant components converged after %d rounds", round_no)
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels, _merchant_labels(edges, labels)
+    Each merchant links its clients to the least of them, so only clients are vertices.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.checkpoint()
+    first = edges.groupBy("merchant_id").agg(F.min("client_id").alias("first"))
+    clients = connected_components(edges.join(first, "merchant_id").select("client_id", "first")).toDF("client_id", "label").checkpoint()
+    merchants = first.join(clients, F.col("first") == F.col("client_id")).select("merchant_id", "label")
+    return clients, merchants
 
 
-def components(txns: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(txns: DataFrame) -> DataFrame:
     """Per client: component id, clients and merchants in the component."""
-    edges = client_merchant_edges(txns)
-    clients, merchants = component_labels(edges, max_rounds)
+    clients, merchants = component_labels(client_merchant_edges(txns))
     client_sizes = clients.groupBy("label").agg(F.count(F.lit(1)).alias("component_clients"))
     merchant_sizes = merchants.groupBy("label").agg(F.count(F.lit(1)).alias("component_merchants"))
     return (

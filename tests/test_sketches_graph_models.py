@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,18 +155,45 @@ def test_segments_cover_every_client(spark, sf_dir):
     assert seg.select("segment").distinct().count() > 1
 
 
-def test_components_on_a_long_chain(spark):
-    # Made-up path graph: client i and client i+1 share merchant i.
-    n = 64
-    rows = []
-    for i in range(n):
-        rows.append((f"c{i:03d}", i))
-        rows.append((f"c{i + 1:03d}", i))
+def _chain_order(kind: str, n: int) -> list[int]:
+    order = list(range(n))
+    if kind == "falling away":  # the least id at one end, the others falling towards it from the far end
+        order = [0, *range(n - 1, 0, -1)]
+    if kind == "shuffled":
+        random.Random(7).shuffle(order)
+    return order
+
+
+@pytest.mark.parametrize("kind", ["rising", "falling away", "shuffled"])
+def test_components_on_a_long_chain(spark, kind):
+    # Made-up path graph: each client shares one merchant with the next client of the order.
+    n = 150
+    order = _chain_order(kind, n)
+    rows = [(f"c{order[i + k]:03d}", i) for i in range(n - 1) for k in (0, 1)]
     txns = spark.createDataFrame(rows, "client_id string, merchant_id long")
-    got = graph.components(txns, max_rounds=12).collect()
+    got = graph.components(txns).collect()
     assert {r["component_id"] for r in got} == {"c000"}
-    assert {r["component_clients"] for r in got} == {n + 1}
-    assert {r["component_merchants"] for r in got} == {n}
+    assert {r["component_clients"] for r in got} == {n}
+    assert {r["component_merchants"] for r in got} == {n - 1}
+
+
+def test_connected_components_on_random_graphs(spark):
+    rng = random.Random(11)
+    edges = [(rng.randrange(400), rng.randrange(400)) for _ in range(260)] + [(500, 500), (None, 3), (7, None)]
+    least = {}
+
+    def find(x):
+        while least.setdefault(x, x) != x:
+            x = least[x]
+        return x
+
+    for a, b in edges:
+        if a is not None and b is not None:
+            a, b = sorted((find(a), find(b)))
+            least[b] = a
+    got = graph.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert {r["vertex"]: r["component"] for r in got} == {x: find(x) for x in least}
+    assert len(got) == len(least)
 
 
 def test_segments_assign_each_client_to_its_nearest_centre(spark, sf_dir):
