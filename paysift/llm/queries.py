@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import byte_bpe, host_rules, licenses, packing, secrets, shards, toxicity, url_filter, vector_topk
+from paysift.llm import byte_bpe, host_rules, jaccard_join, licenses, packing, secrets, shards, toxicity, url_filter, vector_topk
 from paysift.llm.numbering import number_within
 from paysift.llm.tables import read
 from paysift.session import checkpoint_root
@@ -111,3 +111,10 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     pages = read(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, "url", PAGE_RULES).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that links of 90 % equal three-word shingles connect."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = jaccard_join.similar_groups(docs, jaccard_join.Likeness(3, 9, 10))
+    return found.select("row.doc_id", "n_shingles", F.col("component").alias("component_id"))
