@@ -78,7 +78,7 @@ def host_rates(counted: DataFrame, host: Column) -> DataFrame:
     overall = hosts.agg(mean.alias("mean"), F.count(F.lit(1)).alias("hosts"), F.sum("texts").alias("all_texts"), F.sum(F.pow("texts", F.lit(2))).alias("squares"), F.sum(F.col("texts") * rate * rate).alias("rate_squares"))
     m = F.col("mean")
     noise = m * (1 - m)
-    between = (F.col("rate_squares") - F.col("all_texts") * m * m - (F.col("hosts") - 1) * noise) / (F.col("all_texts") - F.col("squares") / F.col("all_texts"))
+    between = (F.col("rate_squares") - F.col("all_texts") * m * m - (F.col("hosts") - 1) * noise) / F.nullif(F.col("all_texts") - F.col("squares") / F.col("all_texts"), F.lit(0.0))
     strength = F.when((between > 0) & (noise > between), noise / between - 1).when(between > 0, F.lit(0.0)).otherwise(F.lit(1e6))
     prior = overall.select(m, F.coalesce(strength, F.lit(1e6)).alias("strength")).first()
     if prior is None or prior["mean"] is None:

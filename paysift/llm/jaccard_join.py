@@ -35,8 +35,9 @@ from paysift.llm.shingles import mix, shingle_sets
 from paysift.operators.graph import connected_components
 from paysift.session import checkpoint_root, new_work_dir
 
-#: Classes that share a shingle and are still compared pair by pair.
-SMALL_GROUP = 4
+#: Classes that share a shingle and are still compared pair by pair, and the same for classes that share a
+#: difference from a centre. Of the latter few pairs pass the filters, so their groups may be larger.
+SMALL_GROUP, SMALL_DIFFERENCE_GROUP = 32, 500
 #: Buckets of the rarity counts, a power of two, and how many of them go together in one row.
 RARITY_BUCKETS, BUCKETS_IN_ROW = 1 << 18, 1 << 13
 #: Ranges of hashes that the suffix filter counts.
@@ -163,7 +164,7 @@ def _entry_batch(token: list, rank: list, size: list, **more: list) -> pa.Record
     )
 
 
-def candidates(entries: DataFrame, like: Likeness) -> DataFrame:
+def candidates(entries: DataFrame, like: Likeness, small_group: int) -> DataFrame:
     """Distinct pairs ``a, b`` to compare; ``centred`` if b is the centre of a large group."""
     groups = (
         entries.groupBy("token")
@@ -174,7 +175,7 @@ def candidates(entries: DataFrame, like: Likeness) -> DataFrame:
     most = F.floor(F.col("size") * like.spread + 1e-9)
     live = entries.join(groups.drop("last", "any_loose"), "token").where((F.col("least") <= F.col("total") - 2 * F.col("place") + most) | (F.col("rank") == F.col("centre")))
     live = live.withColumn("most", most).checkpoint()
-    small, large = live.where(F.col("n") <= SMALL_GROUP), live.where(F.col("n") > SMALL_GROUP)
+    small, large = live.where(F.col("n") <= small_group), live.where(F.col("n") > small_group)
     a, b = small.alias("a"), small.alias("b")
     differ = lambda x, y: F.col(f"{y}.total") <= F.col(f"{x}.total") - 2 * F.col(f"{x}.place") + F.least("a.most", "b.most") + 1
     direct = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.rank") > F.col("b.rank")) & (F.col("a.loose") | F.col("b.loose")) & differ("a", "b") & differ("b", "a"))
@@ -248,7 +249,7 @@ def similar_groups(docs: DataFrame, like: Likeness, key: str = "doc_id", text: s
     entries = prefixes(texts, like).checkpoint()
     links = stored = None
     while True:
-        pairs = candidates(entries, like).checkpoint()
+        pairs = candidates(entries, like, SMALL_GROUP if links is None else SMALL_DIFFERENCE_GROUP).checkpoint()
         if pairs.isEmpty():
             break
         if stored is None:
