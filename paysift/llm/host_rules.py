@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.session import new_work_dir
+from paysift.llm.tables import stored
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -94,15 +94,14 @@ def judge(docs: DataFrame, host: str, text: str = "text", carried: list[str] | N
     """
     counted = count_text(docs, text)
     columns = docs.columns if carried is None else carried
-    folder = new_work_dir(docs.sparkSession, "counts")
-    counted.select(
+    narrow = counted.select(
         F.struct(*(F.col("row")[c].alias(c) for c in columns)).alias("row"),
         F.col("row")[host].cast("string").alias("host"),
         *COUNTS,
         "base_failed",
-    ).write.parquet(folder)
-    stored = docs.sparkSession.read.parquet(folder)
-    rejected = host_rates(stored, F.col("host")).where(F.col("rate") > HOST_LIMIT).select(F.col("host").alias("bad_host"), F.lit(True).alias("rejected"))
-    judged = stored.join(rejected, F.col("host").eqNullSafe(F.col("bad_host")), "left")
+    )
+    table = stored(narrow, "counts")
+    rejected = host_rates(table, F.col("host")).where(F.col("rate") > HOST_LIMIT).select(F.col("host").alias("bad_host"), F.lit(True).alias("rejected"))
+    judged = table.join(rejected, F.col("host").eqNullSafe(F.col("bad_host")), "left")
     kept = ~F.col("base_failed") & F.col("rejected").isNull()
     return judged.select("row", *COUNTS, "base_failed", kept.alias("kept"))

@@ -32,14 +32,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.llm.shingles import mix, shingle_sets
+from paysift.llm.tables import stored
 from paysift.operators.graph import connected_components
-from paysift.session import checkpoint_root, new_work_dir
+from paysift.session import checkpoint_root
 
 #: Classes that share a shingle and are still compared pair by pair, and the same for classes that share a
 #: difference from a centre. Of the latter few pairs pass the filters, so their groups may be larger.
 SMALL_GROUP, SMALL_DIFFERENCE_GROUP = 32, 500
 #: Buckets of the rarity counts, a power of two, and how many of them go together in one row.
-RARITY_BUCKETS, BUCKETS_IN_ROW = 1 << 18, 1 << 13
+RARITY_BUCKETS, BUCKETS_IN_ROW = 1 << 21, 1 << 15
 #: Ranges of hashes that the suffix filter counts.
 SUFFIX_RANGES = 16
 ENTRIES = "token long, class binary, rank long, size int, total int, place int, loose boolean"
@@ -166,15 +167,13 @@ def _entry_batch(token: list, rank: list, size: list, **more: list) -> pa.Record
 
 def candidates(entries: DataFrame, like: Likeness, small_group: int) -> DataFrame:
     """Distinct pairs ``a, b`` to compare; ``centred`` if b is the centre of a large group."""
-    groups = (
-        entries.groupBy("token")
-        .agg(F.min("rank").alias("centre"), F.max("rank").alias("last"), F.min("total").alias("least"), F.count(F.lit(1)).alias("n"), F.max("loose").alias("any_loose"))
-        .where((F.col("centre") < F.col("last")) & F.col("any_loose"))
-    )
+    shared = entries.groupBy("token").agg(F.min("rank").alias("centre"), F.max("rank").alias("last")).where("centre < last").drop("last")
+    shared = stored(entries.join(shared, "token"), "shared")
+    groups = shared.groupBy("token").agg(F.min("total").alias("least"), F.count(F.lit(1)).alias("n"), F.max("loose").alias("any_loose")).where("any_loose").drop("any_loose")
     # Two sets that first meet at these places differ in what stands before, and in what one has more.
     most = F.floor(F.col("size") * like.spread + 1e-9)
-    live = entries.join(groups.drop("last", "any_loose"), "token").where((F.col("least") <= F.col("total") - 2 * F.col("place") + most) | (F.col("rank") == F.col("centre")))
-    live = live.withColumn("most", most).checkpoint()
+    live = shared.join(groups, "token").where((F.col("least") <= F.col("total") - 2 * F.col("place") + most) | (F.col("rank") == F.col("centre")))
+    live = stored(live.withColumn("most", most), "live")
     small, large = live.where(F.col("n") <= small_group), live.where(F.col("n") > small_group)
     a, b = small.alias("a"), small.alias("b")
     differ = lambda x, y: F.col(f"{y}.total") <= F.col(f"{x}.total") - 2 * F.col(f"{x}.place") + F.least("a.most", "b.most") + 1
@@ -246,15 +245,15 @@ def similar_groups(docs: DataFrame, like: Likeness, key: str = "doc_id", text: s
     texts = docs.where(F.col(key).isNotNull()).select(text)
     classed = set_classes(docs, text, like).checkpoint()
     keys = classed.where((F.col("n_shingles") > 0) & F.col("row")[key].isNotNull()).groupBy("class").agg(F.min(F.col("row")[key]).alias("key"))
-    entries = prefixes(texts, like).checkpoint()
-    links = stored = None
+    entries = stored(prefixes(texts, like), "prefixes")
+    links = wanted = None
     while True:
         pairs = candidates(entries, like, SMALL_GROUP if links is None else SMALL_DIFFERENCE_GROUP).checkpoint()
         if pairs.isEmpty():
             break
-        if stored is None:
-            stored = _texts_of(pairs, docs.select(F.col(key).alias("key"), F.col(text).alias("text")), keys, like)
-        compared = compare(pairs, stored, like).checkpoint()
+        if wanted is None:
+            wanted = _texts_of(pairs, docs.select(F.col(key).alias("key"), F.col(text).alias("text")), keys, like)
+        compared = stored(compare(pairs, wanted, like), "compared")
         found = compared.where("linked").select("a", "b")
         links = found if links is None else links.union(found)
         entries = compared.where("next is not null").select(
@@ -273,9 +272,7 @@ def _texts_of(pairs: DataFrame, docs: DataFrame, keys: DataFrame, like: Likeness
     """``class, text`` for the classes that may be compared, stored in the shared folder."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(keys, "class").select("key").distinct()
     found = docs.join(wanted, "key", "left_semi").select("text", F.col("text").alias("kept"))
-    folder = new_work_dir(docs.sparkSession, "texts")
-    set_classes(found, "text", like).select("class", F.col("row.kept").alias("text")).write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    return stored(set_classes(found, "text", like).select("class", F.col("row.kept").alias("text")), "texts")
 
 
 def without_near_duplicates(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str = "text") -> DataFrame:

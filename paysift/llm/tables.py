@@ -1,9 +1,10 @@
-"""Readers for the corpus tables, and how operators treat rows they carry along."""
+"""Corpus tables: those of a data folder, and those that a job stores on its way."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from paysift.session import new_work_dir
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -11,6 +12,8 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def with_column_kept(df: DataFrame, value: Column, name: str = "found") -> DataFrame:
-    """``row`` (all input columns in one struct) beside ``value``, so that no names can clash."""
-    return df.select(F.struct("*").alias("row"), value.alias(name))
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a Parquet table in the cluster's shared folder: compact, read by column, and safe from lost executors."""
+    folder = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
