@@ -13,7 +13,6 @@ from paysift.functions.rules import (
     key_upper,
     spend_rule,
 )
-from paysift.session import bounded_broadcast
 
 # Location or category values that carry no information.
 MISSING_MARKERS = ["", "NULL", "N/A"]
@@ -75,7 +74,7 @@ def with_scope(df: DataFrame, us_states: DataFrame, state_key: str = "state") ->
     The 51-row code list is broadcast after a size check, so the large side is
     never shuffled for this lookup.
     """
-    codes = bounded_broadcast(us_states.select(F.col("state_code").alias("_us_code")).distinct())
+    codes = us_states.select(F.col("state_code").alias("_us_code")).distinct()
     return (
         df.join(codes, F.col(state_key) == F.col("_us_code"), "left")
         .withColumn("scope", F.when(F.col("_us_code").isNotNull(), "domestic").otherwise("international"))

@@ -154,13 +154,15 @@ def monthly_spend_by_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_rollup_state_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend per (state, city), per state and overall, as one rollup."""
+    """Spend per (state, city), per state and overall, as one rollup; the overall row is there without any spend too."""
     rows = _domestic(spark, data_dir).where(F.col("scope") == "domestic").select(
         "state", key_upper("merchant_city").alias("city"), cents_rule("amount").alias("cents")
     )
-    rolled = rows.rollup("state", "city").agg(
-        _count().alias("txn_count"), _sum0("cents").alias("spend_cents"), F.grouping_id().alias("_gid")
-    )
+    # A rollup of no rows has no total, so one row that counts as none goes with them.
+    counted = rows.withColumn("n", F.lit(1)).union(spark.sql("SELECT cast(null AS string), cast(null AS string), cast(null AS bigint), 0"))
+    rolled = counted.rollup("state", "city").agg(
+        F.sum("n").alias("txn_count"), _sum0("cents").alias("spend_cents"), F.grouping_id().alias("_gid")
+    ).where("txn_count > 0 OR _gid = 3")
     level = F.when(F.col("_gid") == 0, "city").when(F.col("_gid") == 1, "state").otherwise("all")
     return rolled.select(level.alias("level"), "state", "city", "txn_count", "spend_cents")
 
@@ -204,7 +206,7 @@ def txn_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregation levels, so distinct counting needs one shuffle for all
     columns together instead of one pass per column.
     """
-    txns = T.spread(T.card_txns(spark, data_dir))
+    txns = T.card_txns(spark, data_dir)
     kinds = {f.name: f.dataType.simpleString() for f in txns.schema.fields}
     text_cols = {c for c, k in kinds.items() if k == "string"}
 

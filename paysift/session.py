@@ -1,15 +1,11 @@
-"""Session-level helpers: shared work folders and size-checked broadcasts."""
+"""Session-level helpers: the shared work folders of a cluster."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension (in rows) that a job broadcasts to every executor.
-BROADCAST_ROW_LIMIT = 100_000
+from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,21 +32,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/paysift/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows and is remembered per plan
-    and input files for the session; a larger dimension is returned unmarked
-    and Catalyst plans a shuffle join for it instead.
-    """
-    key = (dim.semanticHash(), tuple(sorted(dim.inputFiles())), max_rows)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = dim.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(dim) if small else dim

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from paysift.plans import reports as R
 from paysift.sources import csv as C
 from paysift.sources import tables as T
-from paysift.sources.lines import FIELD_NAMES
+from paysift.sources.lines import FIELD_NAMES, quoted_fields
 from tests.compare import spark_rows
 
 def feed_as_text():
@@ -95,3 +95,12 @@ def test_command_line_reports_from_raw_files(spark, tmp_out):
         part = [p for p in glob.glob(f"{tmp_out}/{report}/part-*") if not p.endswith(".crc")]
         with open(part[0]) as fh:
             assert fh.read().splitlines() == EXPECTED[expected]
+
+
+def test_quoted_fields_of_any_length(spark):
+    # Made-up lines: a very long quoted field, a long unclosed quote, and thousands of doubled quotes.
+    long, doubled = "x" * 1_000_000, '""' * 5_000
+    lines = [f'1,"{long}",b', f'2,"{long},b', f'3,"{doubled}",b']
+    df = spark.createDataFrame(list(enumerate(lines)), "n long, value string")
+    got = [tuple(r) for r in quoted_fields(df).orderBy("n").select(*FIELD_NAMES[:3], "n_fields").collect()]
+    assert got == [("1", long, "b", 3), ("2", long + ",b", None, 2), ("3", '"' * 5_000, "b", 3)]

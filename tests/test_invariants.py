@@ -73,3 +73,10 @@ def many_files_dir(spark, sf_dir):
 ], ids=lambda q: q.__name__)
 def test_results_do_not_depend_on_input_split(spark, sf_dir, many_files_dir, query):
     assert spark_rows(query(spark, sf_dir)) == spark_rows(query(spark, many_files_dir))
+
+
+def test_spend_rollup_has_a_total_without_any_spend(spark, small_dir, tmp_out):
+    for name in ("card_txns", "us_states", "mcc_codes"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0 if name == "card_txns" else 100).write.parquet(f"{tmp_out}/{name}.parquet")
+    rows = [tuple(r) for r in A.spend_rollup_state_city(spark, tmp_out).collect()]
+    assert rows == [("all", None, None, 0, 0)]
