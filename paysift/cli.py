@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 from paysift.functions.lookups import default_mcc_codes, default_us_states
 from paysift.plans import reports as R
 from paysift.sources import csv as C
-from paysift.sources.lines import lines_from_files
+from paysift.sources.lines import read_text_lines
 from paysift.sources.tables import MCC_CODES_SCHEMA, US_STATES_SCHEMA
 
 LINE_REPORTS = [
@@ -37,7 +37,7 @@ def run(spark: SparkSession, report: str, source: str, output: str, rejects: str
     if report == "spend_by_city_csv":
         R.save_spend_csv_report(C.read_quoted(spark, source), output, rejects, replace)
         return
-    lines = lines_from_files(spark, source)
+    lines = read_text_lines(spark, source)
     if report in ("spend_by_city", "spend_by_client"):
         key = "merchant_city" if report == "spend_by_city" else "client_id"
         R.save_spend_report(lines, key, output, rejects)

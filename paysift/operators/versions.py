@@ -55,13 +55,12 @@ def _varies(c: str):
 def conflicting_versions(txns: DataFrame, compared: Sequence[str] = VERSIONED_COLUMNS) -> DataFrame:
     """Ids with two or more distinct full rows, and the columns whose values differ.
 
-    Exact repeats collapse first in a hash aggregate with a map-side partial
-    phase, so a large group of copies is reduced before it is shuffled; each
-    id then holds one row per distinct version.
+    Rows equal in id and ``ingest_ts`` are copies, so the arrival times of an id
+    are its versions and one aggregate by id is enough. Its map-side phase
+    reduces a large group of copies before the shuffle.
     """
-    versions = txns.distinct()
-    per_id = versions.groupBy("txn_id").agg(
-        F.count(F.lit(1)).alias("versions"),
+    per_id = txns.groupBy("txn_id").agg(
+        (F.size(F.collect_set("ingest_ts")) + F.max(F.col("ingest_ts").isNull().cast("int"))).cast("bigint").alias("versions"),
         F.min("ingest_ts").alias("first_ingest"),
         F.max("ingest_ts").alias("last_ingest"),
         *[_varies(c).alias(f"_v_{c}") for c in compared],

@@ -282,11 +282,14 @@ def spend_by_city_and_client_exact(spark: SparkSession, data_dir: str) -> DataFr
 # preview, and sends rows it cannot count to their own output.
 
 def _save_text(report: DataFrame, layout: str, out_path: str, key: str | None = None, show_rows: int | None = 20) -> None:
+    # The preview and the file share one scan of the input.
+    report = report.persist()
     if show_rows:
         preview(report, show_rows).show(show_rows, truncate=False)
     else:
         report.show(report.count(), truncate=False)
     write_text(report_lines(report, layout, key), out_path)
+    report.unpersist()
 
 
 def save_spend_report(lines: DataFrame, key: str, out_path: str, reject_path: str) -> None:
@@ -350,9 +353,10 @@ def save_spend_csv_report(txns: DataFrame, out_path: str, reject_path: str, repl
     choice); the reject output is always written to a new path.
     """
     feed_spend_rejects(txns).write.mode("errorifexists").parquet(reject_path)
-    report = feed_spend_by_city(txns)
+    report = feed_spend_by_city(txns).persist()
     preview(report).show(20, truncate=False)
     write_csv(report, out_path, replace=replace)
+    report.unpersist()
 
 
 def run_spend_by_city_csv_report(

@@ -66,7 +66,8 @@ def write_batches(rows: DataFrame, table_dir: str, batch_col: str, keys: Sequenc
     path = _attempt_dir(table_dir, "batches")
     # The folder key duplicates the batch id so the files keep _batch themselves.
     staged.withColumn("_part", F.col(BATCH_COL)).write.mode("errorifexists").partitionBy("_part").parquet(path)
-    ids = [r[0] for r in staged.select(BATCH_COL).distinct().collect()]
+    # The ids come from the batch column of the input alone, not from the ordered rows.
+    ids = [r[0] for r in rows.select(F.col(batch_col).cast("bigint")).distinct().collect()]
     _commit(rows.sparkSession, table_dir, [(b, f"{path}/_part={b}") for b in sorted(ids)])
 
 

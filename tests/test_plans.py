@@ -49,3 +49,28 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas == ["txn_ts:timestamp,ingest_ts:timestamp"]
     assert "IsNotNull(txn_ts)" in plan
+
+
+def test_reports_over_raw_files_neither_number_nor_join_lines(spark, tmp_out):
+    from paysift.plans import reports
+    from paysift.sources.lines import HEADER, read_text_lines
+
+    # Made-up lines; the header stands in both files.
+    for name, city in (("a", "Rome"), ("b", "Oslo")):
+        line = f"1,2020-01-01 00:00:00,c1,1,$2.50,Chip Transaction,7,{city},CA,1,5411,x"
+        spark.createDataFrame([(HEADER,), (line,)], "value string").coalesce(1).write.text(f"{tmp_out}/raw/{name}")
+    report = reports.spend_report(read_text_lines(spark, f"{tmp_out}/raw/*"), "merchant_city")
+    assert [tuple(r) for r in report.collect()] == [("Oslo", 2.5), ("Rome", 2.5)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Join" not in plan
+
+
+def test_files_of_a_month_do_not_follow_the_number_of_tasks(spark, sf_dir, tmp_out):
+    import glob
+
+    from paysift.plans import ingest
+    from paysift.sources import tables
+
+    ingest.run_load_txn_lines(spark, tables.txn_lines(spark, sf_dir).repartition(40), f"{tmp_out}/txns", f"{tmp_out}/bad")
+    months = glob.glob(f"{tmp_out}/txns/snapshots/*/txn_month=*")
+    assert months and all(len(glob.glob(f"{m}/*.parquet")) == 1 for m in months)
