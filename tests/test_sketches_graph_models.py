@@ -199,7 +199,7 @@ def test_connected_components_on_random_graphs(spark):
 def test_segments_assign_each_client_to_its_nearest_centre(spark, sf_dir):
     import numpy as np
 
-    segmented, model = models.fit_segments(models.current_txns(spark, sf_dir), k=6)
+    segmented, model = models.fit_segments(models.current_txns(spark, sf_dir), ["5411", "5812"], k=6)
     centres = np.array(model.clusterCenters())
     rows = segmented.select("features", "segment").collect()
     feats = np.array([r["features"].toArray() for r in rows])
@@ -211,17 +211,18 @@ def test_client_profiles_match_reference_sql(spark, sf_dir, duck):
     from paysift.plans import duckdb_rules as D
     from tests.compare import assert_same
 
+    categories = models.known_categories(models.T.mcc_codes(spark, sf_dir))
     shares = ", ".join(
         [f"avg(CASE WHEN ch = '{label}' THEN 1.0 ELSE 0 END) AS {name}_share" for name, label in models.CHANNELS.items()]
-        + [f"avg(CASE WHEN g = '{d}' THEN 1.0 ELSE 0 END) AS mcc_{d}_share" for d in models.CATEGORY_GROUPS]
+        + [f"avg(CASE WHEN g = '{code}' THEN 1.0 ELSE 0 END) AS mcc_{code}_share" for code in categories]
     )
     sql = f"""
     SELECT client_id, count(*) AS txn_count, coalesce(avg(abs(c)), 0.0) AS avg_ticket_cents, {shares}
-    FROM (SELECT client_id, {D.cents('amount')} AS c, {D.channel('use_chip')} AS ch, left({D.key_text('mcc')}, 1) AS g
+    FROM (SELECT client_id, {D.cents('amount')} AS c, {D.channel('use_chip')} AS ch, {D.key_text('mcc')} AS g
           FROM {D.latest_txns()} WHERE client_id IS NOT NULL)
     GROUP BY client_id
     """
-    assert_same(models.client_profiles(models.current_txns(spark, sf_dir)), duck, sql)
+    assert_same(models.client_profiles(models.current_txns(spark, sf_dir), categories), duck, sql)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
