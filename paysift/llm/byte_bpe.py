@@ -25,7 +25,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PART_CHARS = 100_000
 _SAFE_END = re.compile(r"[A-Za-z0-9.,](?=[ \n])")
 #: The characters of Unicode's White_Space property.
-_WHITE = " \t-\r\x85\xa0  -     　"
+_WHITE = " \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LONG_GAP = re.compile(rf"[{_WHITE}]{{{PART_CHARS},}}")
 
 

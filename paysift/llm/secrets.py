@@ -21,6 +21,7 @@ import binascii
 import json
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -97,11 +98,11 @@ def openssh_length(data: bytes) -> int | None:
     return at if at <= len(data) else None
 
 
-def _base64_body(text: str, start: int) -> tuple[bytes, list[int]]:
-    """Decoded bytes from ``start`` on, through line breaks, and the place of each character."""
+def _base64_body(text: str, start: int, most: int | None = None) -> tuple[bytes, list[int]]:
+    """Decoded bytes of ``most`` characters (all by default) from ``start`` on, through line breaks, and their places."""
     stop = re.compile(r"[^A-Za-z0-9+/\r\n]").search(text, start)
     end = stop.start() if stop else len(text)
-    places = [i for i in range(start, end) if text[i] not in "\r\n"]
+    places = list(islice((i for i in range(start, end) if text[i] not in "\r\n"), most))
     whole = len(places)
     letters = "".join(text[i] for i in places)
     if whole % 4 == 1:
@@ -124,13 +125,18 @@ def _encoded(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _BASE64.finditer(text):
         if m.start() < done:
             continue
-        data, places = _base64_body(text, m.start())
-        if data.startswith(_OPENSSH):
+        head = base64.b64decode(m[0][:24])
+        if head.startswith(_OPENSSH):
+            data, places = _base64_body(text, m.start())
             kind, size = "openssh", openssh_length(data)
         else:
-            header = der_header(data[:6])
-            kind, size = "der", sum(header) if header else None
-            if size is None or size > len(data) or not is_private_key(data[:size]):
+            header = der_header(head)
+            # Keys begin with a one-byte version; other long blobs are not decoded any further.
+            if header is None or not head.startswith(b"\x02\x01", header[0]):
+                continue
+            kind, size = "der", sum(header)
+            data, places = _base64_body(text, m.start(), -(-size * 4 // 3))
+            if size > len(data) or not is_private_key(data[:size]):
                 continue
         if size:
             end = places[-(-size * 4 // 3) - 1] + 1
