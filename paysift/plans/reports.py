@@ -19,6 +19,7 @@ from paysift.operators import ranking
 from paysift.operators.cleaning import location_scope_split as _scope_split
 from paysift.operators.enrich import with_mcc_description
 from paysift.plans import duckdb_rules as D
+from paysift.session import new_work_dir
 from paysift.sinks.reports import preview, report_lines, sort_report, write_csv, write_text
 from paysift.sources import lines as L
 from paysift.sources import tables as T
@@ -30,7 +31,9 @@ from paysift.sources import tables as T
 # query functions below read those from a data folder.
 
 def line_fields(lines: DataFrame) -> DataFrame:
-    """Data lines split positionally, missing fields read as ''."""
+    """Data lines split positionally, missing fields read as ''; lines that are split already stay as they are."""
+    if "n_fields" in lines.columns:
+        return lines
     parsed = L.parse_positional(lines)
     return parsed.select(
         "line_id",
@@ -281,15 +284,15 @@ def spend_by_city_and_client_exact(spark: SparkSession, data_dir: str) -> DataFr
 # the caller asks for it), prints a
 # preview, and sends rows it cannot count to their own output.
 
-def _save_text(report: DataFrame, layout: str, out_path: str, key: str | None = None, show_rows: int | None = 20) -> None:
-    # The preview and the file share one scan of the input.
+def _save_text(report: DataFrame, layout: str, out_path: str, key: str | None = None, show_rows: int | None = 20, counted: str | None = None) -> tuple[int, int]:
+    """Save and preview a report; return its number of rows and the sum of its column ``counted``."""
+    # The preview, the file and the numbers share one scan of the input.
     report = report.persist()
-    if show_rows:
-        preview(report, show_rows).show(show_rows, truncate=False)
-    else:
-        report.show(report.count(), truncate=False)
+    rows, lines = report.agg(F.count(F.lit(1)), F.coalesce(F.sum(counted or F.lit(0)), F.lit(0))).first()
+    preview(report, show_rows or rows).show(show_rows or rows, truncate=False)
     write_text(report_lines(report, layout, key), out_path)
     report.unpersist()
+    return rows, lines
 
 
 def save_spend_report(lines: DataFrame, key: str, out_path: str, reject_path: str) -> None:
@@ -319,6 +322,45 @@ def save_top_categories(lines: DataFrame, scope: str, us_states: DataFrame, mcc_
     return summary
 
 
+def save_all_reports(lines: DataFrame, us_states: DataFrame, mcc_codes: DataFrame, folder: str) -> DataFrame:
+    """Save all seven text reports below ``folder`` and return a manifest that reconciles their line counts.
+
+    The lines are split once and stored by column for all reports. Lines whose
+    amount the spend reports reject go to ``spend_rejects``. The run fails if one
+    of its outputs exists. Manifest: ``report, data_lines, counted_lines,
+    report_rows``, one row for each report.
+    """
+    spark = lines.sparkSession
+    rejects = f"{folder}/spend_rejects"
+    rejected_lines(lines).write.mode("errorifexists").parquet(rejects)
+    staged = new_work_dir(spark, "line-fields")
+    line_fields(lines).write.parquet(staged)
+    fields = spark.read.parquet(staged)
+    data_lines = fields.count()
+    with_amount = data_lines - spark.read.schema(T.TXN_LINES_SCHEMA).parquet(rejects).count()
+    manifest = []
+
+    def save(name: str, report: DataFrame, layout: str, **options) -> None:
+        rows, counted = _save_text(report, layout, f"{folder}/{name}", **options)
+        manifest.append((name, data_lines, with_amount if layout == "spend" else counted, rows))
+
+    save("spend_by_city_report", spend_report(fields, "merchant_city"), "spend", key="merchant_city")
+    save("spend_by_client_report", spend_report(fields, "client_id"), "spend", key="client_id")
+    save("channel_usage_report", channel_report(fields), "channel", show_rows=None, counted="txn_count")
+    save("city_statistics_report", city_statistics(fields), "statistics", counted="txn_count")
+    for scope in SCOPES:
+        save(f"top_categories_by_{scope}_report", top_categories(fields, scope, us_states, mcc_codes), "categories", counted="total_count")
+    city_statistics_summary(fields).show(truncate=False)
+    scope_summary(fields, us_states).show(truncate=False)
+    return spark.createDataFrame(manifest, "report string, data_lines bigint, counted_lines bigint, report_rows bigint")
+
+
+def run_all_reports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every text report over one delivery of raw lines, by default in a new folder of the cluster's shared one."""
+    lines, states, codes = T.txn_lines(spark, data_dir), T.us_states(spark, data_dir), T.mcc_codes(spark, data_dir)
+    return save_all_reports(lines, states, codes, folder or new_work_dir(spark, "reports"))
+
+
 def run_spend_by_city_report(spark: SparkSession, data_dir: str, out_path: str, reject_path: str) -> None:
     """Save the city spend report as one sorted text file and its rejected lines."""
     save_spend_report(T.txn_lines(spark, data_dir), "merchant_city", out_path, reject_path)

@@ -49,6 +49,34 @@ def test_statistics_and_ranking_jobs(spark, golden):
         assert fh.read().splitlines() == EXPECTED["top_categories_by_state_report"]
 
 
+def test_all_reports_in_one_run(spark, golden):
+    data, out = golden
+    rows = {r["report"]: r for r in R.run_all_reports(spark, data, f"{out}/all").collect()}
+    assert len(rows) == 7
+    for name, r in rows.items():
+        with open(_part_files(f"{out}/all/{name}")[0]) as fh:
+            saved = fh.read().splitlines()
+        assert saved == EXPECTED[name] if name in EXPECTED else len(saved) == r["report_rows"]
+    with pytest.raises(AnalysisException):
+        R.run_all_reports(spark, data, f"{out}/all")
+
+
+def test_manifest_reconciles_line_counts(spark, tmp_out):
+    # Made-up lines: a domestic one, a foreign one, one without amount, an empty one and a short one.
+    text = GOLDEN_CSV.split("\n")[0] + "\n1,,10,,$2.00,Y,,Austin,TX,,5812\n2,,10,,$1.00,Y,,Rome,Italy,,5812\n3,,11,,,Y,,Austin,TX,,5812\n\n3,,10"
+    data = write_tables(spark, f"{tmp_out}/data", text)
+    rows = {r["report"]: tuple(r)[1:] for r in R.run_all_reports(spark, data).collect()}
+    assert rows == {
+        "spend_by_city_report": (5, 2, 2),
+        "spend_by_client_report": (5, 2, 1),
+        "channel_usage_report": (5, 5, 2),
+        "city_statistics_report": (5, 2, 2),
+        "top_categories_by_city_report": (5, 5, 3),
+        "top_categories_by_state_report": (5, 2, 1),
+        "top_categories_by_country_report": (5, 1, 1),
+    }
+
+
 def test_bad_amount_lines_go_to_rejects(spark, tmp_out):
     # Made-up lines: one amount that is not a number, one missing.
     text = GOLDEN_CSV.split("\n")[0] + "\n1,,10,,abc,Y,,Austin,TX,,5812\n2,,10,,$1.00,Y,,Austin,TX,,5812\n3,,10"
