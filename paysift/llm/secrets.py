@@ -11,6 +11,9 @@ parsed:
   whose fields are those of a key;
 * ``openssh``: a private key in that tool's own format, walked field by field.
 
+A key in base64 may be wrapped: indented, with line breaks and slashes escaped
+as in JSON, folded into one line, or as string literals that follow each other.
+
 Spans count code points and exclude their end. A null or empty text has none.
 """
 
@@ -36,9 +39,17 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_JWT = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# The letter of a written-out line break or tab does not belong to what follows it.
+_ESCAPED = r"(?<=\\[nrt])"
+_JWT = re.compile(rf"(?:(?<![A-Za-z0-9_-])|{_ESCAPED})(ey[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 # Base64 of bytes that begin like a DER sequence, or like the OpenSSH marker.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC1r)[A-Za-z0-9+/]{22,}")
+_BASE64 = re.compile(rf"(?:(?<![A-Za-z0-9+/])|{_ESCAPED})(?:M[A-P]|b3BlbnNzaC1r)(?:[A-Za-z0-9+/]|\\+/){{22,}}")
+_LINE = re.compile(r"(?:[A-Za-z0-9+/]|\\+/)+")
+# What may stand between two lines; the group is the first line break, or the quotes between two string literals.
+_HARD = r"""[\r\n]|\\+[nr\r\n]|["'][ \t\r\n]*(?:\+[ \t\r\n]*)?["']"""
+_BREAK = re.compile(rf"(?:[ \t]|\\+t)*({_HARD})?(?:[ \t]|\\+t|{_HARD})*")
+#: Usual lengths of full lines; after one, a blank can stand for the line break.
+_FULL_LINES = (64, 70, 76)
 _HEX_DER = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 _OPENSSH = b"openssh-key-v1\0"
 
@@ -99,10 +110,17 @@ def openssh_length(data: bytes) -> int | None:
 
 
 def _base64_body(text: str, start: int, most: int | None = None) -> tuple[bytes, list[int]]:
-    """Decoded bytes of ``most`` characters (all by default) from ``start`` on, through line breaks, and their places."""
-    stop = re.compile(r"[^A-Za-z0-9+/\r\n]").search(text, start)
-    end = stop.start() if stop else len(text)
-    places = list(islice((i for i in range(start, end) if text[i] not in "\r\n"), most))
+    """Decoded bytes of ``most`` characters (all by default) from ``start`` on, through wrapped lines, and their places."""
+    places: list[int] = []
+    line = _LINE.match(text, start)
+    while line:
+        letters = (i for i in range(*line.span()) if text[i] != "\\")
+        before = len(places)
+        places += islice(letters, None if most is None else most - before)
+        gap = _BREAK.match(text, line.end())
+        if len(places) == most or not (gap[1] or len(places) - before in _FULL_LINES):
+            break
+        line = _LINE.match(text, gap.end())
     whole = len(places)
     letters = "".join(text[i] for i in places)
     if whole % 4 == 1:
@@ -125,7 +143,7 @@ def _encoded(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _BASE64.finditer(text):
         if m.start() < done:
             continue
-        head = base64.b64decode(m[0][:24])
+        head = base64.b64decode(m[0].replace("\\", "")[:24])
         if head.startswith(_OPENSSH):
             data, places = _base64_body(text, m.start())
             kind, size = "openssh", openssh_length(data)
