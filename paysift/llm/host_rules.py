@@ -5,7 +5,9 @@ under ten words, or if over a fifth of them stand in five-word windows that the
 text holds more than once. Failures are then counted by host. A host's failure
 rate is drawn towards that of all hosts by a beta prior, whose strength comes
 from how much the rates of hosts differ; the texts of hosts whose drawn-in rate
-is above ``HOST_LIMIT`` are rejected as well.
+is above ``HOST_LIMIT`` are rejected as well. Where most texts of all hosts fail,
+that alone says nothing about a host: its odds of failure must also be
+``HOST_ODDS`` times the overall odds.
 
 Words are runs of characters other than ASCII white space. A null text has
 none and fails. Rows without a host count as one host of their own.
@@ -23,6 +25,8 @@ MAX_REPEAT_PERCENT = 20
 WINDOW = 5
 #: Share of failing texts, after shrinkage, above which a whole host is rejected.
 HOST_LIMIT = 0.6
+#: Odds of failure of a rejected host, at least, as a multiple of those of all texts.
+HOST_ODDS = 1.5
 _SPACE = " \t\n\x0b\x0c\r"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -67,7 +71,7 @@ def count_text(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def host_rates(counted: DataFrame, host: Column) -> DataFrame:
-    """Per host: texts, failures, and the failure rate after shrinkage.
+    """Per host: texts, failures, the failure rate after shrinkage, and the limit above which it is rejected.
 
     The prior is fitted by moments: ``strength`` is how many texts the overall
     rate is worth, small if hosts differ much and large if they are alike.
@@ -82,9 +86,10 @@ def host_rates(counted: DataFrame, host: Column) -> DataFrame:
     strength = F.when((between > 0) & (noise > between), noise / between - 1).when(between > 0, F.lit(0.0)).otherwise(F.lit(1e6))
     prior = overall.select(m, F.coalesce(strength, F.lit(1e6)).alias("strength")).first()
     if prior is None or prior["mean"] is None:
-        return hosts.withColumn("rate", F.lit(0.0))
+        return hosts.withColumns({"rate": F.lit(0.0), "limit": F.lit(HOST_LIMIT)})
     a, k = prior["mean"] * prior["strength"], prior["strength"]
-    return hosts.withColumn("rate", (F.col("failures") + F.lit(a)) / (F.col("texts") + F.lit(k)))
+    apart = HOST_ODDS * prior["mean"] / (1 + (HOST_ODDS - 1) * prior["mean"])
+    return hosts.withColumns({"rate": (F.col("failures") + F.lit(a)) / (F.col("texts") + F.lit(k)), "limit": F.lit(max(HOST_LIMIT, apart))})
 
 
 def judge(docs: DataFrame, host: str, text: str = "text", carried: list[str] | None = None) -> DataFrame:
@@ -101,7 +106,7 @@ def judge(docs: DataFrame, host: str, text: str = "text", carried: list[str] | N
         "base_failed",
     )
     table = stored(narrow, "counts")
-    rejected = host_rates(table, F.col("host")).where(F.col("rate") > HOST_LIMIT).select(F.col("host").alias("bad_host"), F.lit(True).alias("rejected"))
+    rejected = host_rates(table, F.col("host")).where(F.col("rate") > F.col("limit")).select(F.col("host").alias("bad_host"), F.lit(True).alias("rejected"))
     judged = table.join(rejected, F.col("host").eqNullSafe(F.col("bad_host")), "left")
     kept = ~F.col("base_failed") & F.col("rejected").isNull()
     return judged.select("row", *COUNTS, "base_failed", kept.alias("kept"))

@@ -58,5 +58,15 @@ def test_one_bad_text_does_not_condemn_a_small_host(spark):
     assert [r.kept for r in judged.collect()] == [True]
 
 
+def test_hosts_are_not_rejected_for_what_all_hosts_have_in_common(spark):
+    good = " ".join(f"w{i}" for i in range(30))
+    alike = [(f"h{k}", "short" if i < 35 else good) for k in range(20) for i in range(50)]
+    clean = [("clean", good)] * 3
+    worse = [("worse", "short" if i < 190 else good) for i in range(200)]
+    for rows, rejected in ((alike + clean, set()), (alike[:50], set()), (alike + clean + worse, {"worse"})):
+        judged = host_rules.judge(spark.createDataFrame(rows, "host string, text string"), "host")
+        assert {r.host for r in judged.where("not base_failed and not kept").select("row.host").distinct().collect()} == rejected
+
+
 def test_empty_table(spark, empty_dir):
     assert queries.quality_verdicts(spark, empty_dir).count() == 0
