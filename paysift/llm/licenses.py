@@ -4,7 +4,8 @@ A notice may differ from its standard wording by up to ``MAX_EDITS`` characters
 put in, left out or changed. Split into one part more than that, at least one
 part must then stand in the text unchanged. These parts are searched exactly;
 around each place where one is found, the regex library looks for the whole
-notice within the allowed edits and reports where it begins and ends.
+notice within the allowed edits and reports where it begins and ends. Each place
+is searched by itself, so that a notice does not hide another one close to it.
 
 Texts are compared with A-Z in lower case. Words are runs of digits, letters and
 characters beyond ASCII. A null text counts as empty.
@@ -67,21 +68,25 @@ def _seeds() -> tuple[ahocorasick.Automaton, dict[str, regex.Pattern]]:
 def find_notices(text: str) -> list[tuple[int, int, str, int]]:
     """(start, end, label, edits) of every notice in a text with A-Z in lower case, in code points."""
     automaton, patterns = _seeds()
-    windows: dict[str, list[list[int]]] = {}
+    windows: dict[str, set[int]] = {}
     for last, (size, uses) in automaton.iter(text):
         for notice, at in uses:
-            start = max(0, last + 1 - size - at - MAX_EDITS)
-            end = last + 1 - size - at + len(notice) + MAX_EDITS
-            near = windows.setdefault(notice, [])
-            if near and start <= near[-1][1]:
-                near[-1][1] = max(near[-1][1], end)
-            else:
-                near.append([start, end])
+            windows.setdefault(notice, set()).add(last + 1 - size - at)
     found = []
-    for notice, near in windows.items():
-        for start, end in near:
-            for m in patterns[notice].finditer(text, start, min(end, len(text))):
-                found.append((m.start(), m.end(), NOTICES[notice], sum(m.fuzzy_counts)))
+    for notice, begins in windows.items():
+        spans = []
+        for begin in begins:
+            m = patterns[notice].search(text, max(0, begin - MAX_EDITS), min(begin + len(notice) + MAX_EDITS, len(text)))
+            if m:
+                spans.append((m.start(), m.end(), NOTICES[notice], sum(m.fuzzy_counts)))
+        kept: list[tuple[int, int, str, int]] = []
+        for span in sorted(spans):
+            # Neighbours share no more than a few characters taken as edits; what shares more is the same notice.
+            if not kept or span[0] >= kept[-1][1] - MAX_EDITS:
+                kept.append(span)
+            elif span[3] < kept[-1][3]:
+                kept[-1] = span
+        found += kept
     return sorted(found)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from paysift.llm import licenses, queries
@@ -49,6 +50,20 @@ def test_every_single_edit_is_found():
                 assert label in [n[2] for n in licenses.find_notices(f"start {edited} end")]
 
 
+def test_notices_close_to_each_other_are_all_found():
+    exact, edited = "released under the mit license", "released under the mit licence"
+    assert len(licenses.find_notices(f"{edited}.\n" * 50 + exact)) == 51
+    rng = random.Random(5)
+    for _ in range(300):
+        text, want = "", []
+        for _ in range(rng.randint(1, 8)):
+            notice = rng.choice([exact, edited, "released undr the mit licence", "reIeased under teh mit license", "licensed under the apache license, version 2.O"])
+            want.append((len(text), len(text) + len(notice)))
+            text += notice + rng.choice([" ", ". ", ";\n", " and ", " -- or -- "])
+        got = licenses.find_notices(text)
+        assert [(start, end) for start, end, *_ in got] == want, text
+
+
 def test_query_takes_odd_rows(spark, corpus_dir, odd_docs):
     texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
     rows = queries.license_scan(spark, corpus_dir).collect()
