@@ -278,11 +278,15 @@ def _texts_of(pairs: DataFrame, docs: DataFrame, keys: DataFrame, like: Likeness
 def without_near_duplicates(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` with one document of each group: the one with the least key.
 
-    Of rows that repeat a key, one stays. Rows without a key stay, once for each text.
+    Rows that repeat a key count as one document only if their texts are equal too, and then one of them stays.
+    Rows without a key stay, once for each text.
     """
-    grouped = similar_groups(docs.select(key, text), like, key, text)
-    dropped = grouped.where(F.col("component") != F.col(f"row.{key}")).select(F.col(f"row.{key}").alias(key)).distinct()
-    others = F.when(F.col(key).isNull(), F.xxhash64(text))
-    first = Window.partitionBy(key, others).orderBy(F.xxhash64(text))
-    kept = docs.join(dropped, key, "left_anti").select(F.struct(*docs.columns).alias("row"), F.row_number().over(first).alias("copy"))
+    digest = F.xxhash64(text)
+    # Keys of merged tables can collide, so the text is part of what names a document.
+    name = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), digest.alias("digest")))
+    grouped = similar_groups(docs.select(name.alias("name"), F.col(text).alias("text")), like, "name", "text")
+    dropped = grouped.where(F.col("component") != F.col("row.name")).select("row.name.key", "row.name.digest").distinct()
+    named = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).alias("key"), digest.alias("digest"))
+    first = Window.partitionBy("key", "digest").orderBy("digest")
+    kept = named.join(dropped, ["key", "digest"], "left_anti").select("row", F.row_number().over(first).alias("copy"))
     return kept.where("copy = 1").select("row.*")

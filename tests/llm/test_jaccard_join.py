@@ -90,5 +90,14 @@ def test_odd_rows(spark, corpus_dir, odd_docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows if r.doc_id is not None} == brute_force(texts, Likeness(3, 9, 10))
 
 
+def test_different_texts_under_one_key_all_stay(spark):
+    prose = lambda k: " ".join(f"w{k}x{i}" for i in range(60))
+    rows = [(1, prose(1)), (1, prose(2)), (2, prose(1) + " more"), (2, prose(3)), (3, prose(4)), (3, prose(4)), (None, prose(5)), (None, prose(5))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = jaccard_join.without_near_duplicates(docs, Likeness(5, 4, 5))
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[0], rows[1], rows[3], rows[4], rows[6]], key=str)
+
+
 def test_empty_table(spark, empty_dir):
     assert queries.near_duplicate_groups(spark, empty_dir).count() == 0
