@@ -155,6 +155,11 @@ def test_segments_cover_every_client(spark, sf_dir):
     assert seg.select("segment").distinct().count() > 1
 
 
+def test_segments_have_a_share_for_every_code_in_use(spark, sf_dir):
+    used = models.current_txns(spark, sf_dir).where("client_id is not null and trim(mcc) rlike '^[0-9]{4}$'").selectExpr("trim(mcc)").distinct().collect()
+    assert {f"mcc_{r[0]}_share" for r in used} <= set(models.client_spend_segments(spark, sf_dir).columns)
+
+
 def _chain_order(kind: str, n: int) -> list[int]:
     order = list(range(n))
     if kind == "falling away":  # the least id at one end, the others falling towards it from the far end
