@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import byte_bpe, host_rules, jaccard_join, licenses, packing, secrets, shards, toxicity, url_filter, vector_topk
+from paysift.llm import byte_bpe, hard_negatives, host_rules, jaccard_join, licenses, packing, secrets, shards, toxicity, url_filter, vector_topk, whitening
 from paysift.llm.numbering import number_within
 from paysift.llm.tables import read
 from paysift.session import checkpoint_root
@@ -94,6 +94,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_topk.top_products(vectors, F.col("vec_id") % 50 == 0, 5)
 
 
+def hard_negatives_of_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for the positives of every hundredth vector; every seventh vector has its label moved on by one, as label noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", label.alias("label"), vector_topk.whole_numbers(F.col("embedding"), 256).alias("codes"))
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors on their eight leading components, scaled to unit variance."""
+    steps = vector_topk.whole_numbers(F.col("embedding"), 1024)
+    found = whitening.whiten(read(spark, data_dir, "embeddings").select("vec_id", steps.alias("steps")), F.transform("steps", lambda x: x + 100_000), 8)
+    return found.select("row.vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token pieces of all documents and their places in sequences of 2048 tokens."""
     return pack_texts(read(spark, data_dir, "documents").select("doc_id", "text"))
