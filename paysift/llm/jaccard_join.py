@@ -1,126 +1,36 @@
-"""Groups of documents whose shingle sets are alike, without comparing all pairs of a group.
+"""Groups of documents whose shingle sets are alike, by an n-gram Jaccard join.
 
-Documents with equal sets form one class. Two classes link when their Jaccard
-similarity reaches a threshold; the result has the groups that links connect.
+Candidates come from a rare-first prefix filter: every class of equal sets lists
+its rarest shingles first, and two classes that link must share one of the first
+few. Length and positional filters then drop the entries whose set sizes or
+places rule out a link, and a suffix filter compares how two sets spread over
+the hash range before they are compared in full. ``set_links`` follows the links
+and splits the groups of common shingles.
 
-Candidates come from a rare-first prefix filter: every class lists its rarest
-shingles first, and two classes that link must share one of the first few.
-Length and positional filters then drop the entries whose set sizes or places
-rule out a link, and a suffix filter compares how two sets spread over the hash
-range before they are compared in full.
-
-A shingle shared by up to ``SMALL_GROUP`` classes gives its pairs directly. For
-a shingle shared by more, each class is compared only with one central class of
-the group. Those that link to it are connected already. If two classes link and
-one of them does not link to the centre, both must differ from the centre in a
-common element. So the differences become the next list of entries, and the
-search goes on among them; it ends because centres come in a fixed order.
-
-Rarity is a count over all documents, in ``RARITY_BUCKETS`` buckets of hashes. It
-sets the order only, so buckets that several shingles share cost no result.
+Rarity is a count over all documents in buckets of hashes. It sets the order
+only, so buckets that several shingles share cost no result.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.llm.shingles import mix, shingle_sets
-from paysift.llm.tables import stored
-from paysift.operators.graph import connected_components
-from paysift.session import checkpoint_root
-
-#: Classes that share a shingle and are still compared pair by pair, and the same for classes that share a
-#: difference from a centre. Of the latter few pairs pass the filters, so their groups may be larger.
-SMALL_GROUP, SMALL_DIFFERENCE_GROUP = 32, 500
-#: Buckets of the rarity counts, a power of two, and how many of them go together in one row.
-RARITY_BUCKETS, BUCKETS_IN_ROW = 1 << 21, 1 << 15
-#: Ranges of hashes that the suffix filter counts.
-SUFFIX_RANGES = 16
-ENTRIES = "token long, class binary, rank long, size int, total int, place int, loose boolean"
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """Shingles of ``width`` words, and the least similarity as a fraction."""
-
-    width: int
-    numerator: int
-    denominator: int
-
-    @property
-    def spread(self) -> float:
-        """Elements that a linked set may differ in, for each element of the smaller one."""
-        return (self.denominator - self.numerator) / self.numerator
-
-    def links(self, shared: int, a: int, b: int) -> bool:
-        return self.denominator * shared >= self.numerator * (a + b - shared)
-
-    def least_shared(self, size: int) -> int:
-        """Elements that a set of ``size`` shares with any set it links to."""
-        return -(-size * self.numerator // self.denominator)
-
-
-def _digest(s: np.ndarray) -> bytes:
-    return hashlib.blake2b(s.tobytes(), digest_size=16).digest()
-
-
-def _bucket(s: np.ndarray) -> np.ndarray:
-    return (s % np.uint64(RARITY_BUCKETS)).astype(np.int64)
-
-
-def set_classes(docs: DataFrame, text: str, like: Likeness) -> DataFrame:
-    """``row`` (the other columns of ``docs``), ``n_shingles`` and ``class``, a digest of the set."""
-    others = [c for c in docs.columns if c != text]
-
-    def classes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            sets = [(len(s), _digest(s)) for s in shingle_sets(texts, like.width)]
-            yield pa.StructArray.from_arrays([pa.array([n for n, _ in sets], pa.int64()), pa.array([d for _, d in sets], pa.binary())], ["n", "class"])
-
-    classes.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    found = docs.select(F.struct(*others).alias("row"), F.arrow_udf(classes, "n long, class binary")(text).alias("s"))
-    return found.select("row", F.col("s.n").alias("n_shingles"), F.col("s.class").alias("class"))
-
-
-def rarity(texts: DataFrame, like: Likeness) -> np.ndarray:
-    """How many of all texts hold a shingle of each bucket."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(RARITY_BUCKETS, np.int64)
-        for batch in batches:
-            waiting, size = [np.zeros(0, np.int64)], 0
-            for s in shingle_sets(batch.column(0), like.width):
-                waiting.append(_bucket(s))
-                size += len(s)
-                if size > RARITY_BUCKETS:
-                    counts += np.bincount(np.concatenate(waiting), minlength=RARITY_BUCKETS)
-                    waiting, size = waiting[:1], 0
-            counts += np.bincount(np.concatenate(waiting), minlength=RARITY_BUCKETS)
-        rows = counts.astype(np.int32).reshape(-1, BUCKETS_IN_ROW)
-        yield pa.RecordBatch.from_pydict({"part": pa.array(range(len(rows)), pa.int32()), "counts": pa.array([r.tobytes() for r in rows], pa.binary())})
-
-    def total(table: pa.Table) -> pa.Table:
-        counts = sum(np.frombuffer(x.as_py(), np.int32).astype(np.int64) for x in table["counts"])
-        return pa.table({"part": table["part"][:1], "counts": pa.array([np.minimum(counts, 2**31 - 1).astype(np.int32).tobytes()], pa.binary())})
+from paysift.llm.set_links import ENTRIES, Likeness, bucket, digest, element_counts, entry_batch, linked_groups
+from paysift.llm.shingles import shingle_sets
 
-    parts = texts.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(total, "part int, counts binary").collect()
-    out = np.zeros((RARITY_BUCKETS // BUCKETS_IN_ROW, BUCKETS_IN_ROW), np.int32)
-    for r in parts:
-        out[r["part"]] = np.frombuffer(r["counts"], np.int32)
-    return out.ravel()
+#: Classes that share a shingle and are still compared pair by pair.
+SMALL_GROUP = 32
 
 
-def prefixes(texts: DataFrame, like: Likeness) -> DataFrame:
-    """The rarest shingles of each class as entries; each task writes a class once."""
-    spark = texts.sparkSession
-    counts = spark.sparkContext.broadcast(rarity(texts, like))  # of fixed size
+def prefixes(texts: DataFrame, like: Likeness) -> tuple[DataFrame, np.ndarray]:
+    """The rarest shingles of each class as entries, and the counts of all; each task writes a class once."""
+    found = element_counts(texts, like)
+    counts = texts.sparkSession.sparkContext.broadcast(found)  # of fixed size
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
@@ -129,19 +39,19 @@ def prefixes(texts: DataFrame, like: Likeness) -> DataFrame:
             for s in shingle_sets(batch.column(0), like.width):
                 keep = len(s) - like.least_shared(len(s)) + 1
                 # Smaller sets link to equal ones only.
-                if not like.links(len(s), len(s), len(s) + 1) or (own := _digest(s)) in seen:
+                if not like.links(len(s), len(s), len(s) + 1) or (own := digest(s)) in seen:
                     continue
                 seen.add(own)
-                common = counts.value[_bucket(s)]
+                common = counts.value[bucket(s)]
                 first = np.lexsort((s, common))[:keep]
                 columns["token"].append(s[first].view(np.int64))
                 columns["class"].append(own)
                 columns["rank"].append(_rank(int(common[first].mean()), own))
                 columns["size"].append(len(s))
             if columns["class"]:
-                yield _entry_batch(**columns)
+                yield entry_batch(**columns)
 
-    return texts.mapInArrow(entries, ENTRIES)
+    return texts.mapInArrow(entries, ENTRIES), found
 
 
 def _rank(commonness: int, own: bytes) -> int:
@@ -149,130 +59,9 @@ def _rank(commonness: int, own: bytes) -> int:
     return ((1 << 22) - 1 - min(commonness, (1 << 22) - 1)) << 41 | int.from_bytes(own[:6]) >> 7
 
 
-def _entry_batch(token: list, rank: list, size: list, **more: list) -> pa.RecordBatch:
-    n = [len(t) for t in token]
-    which = np.repeat(np.arange(len(n)), n)
-    return pa.RecordBatch.from_pydict(
-        {
-            "token": np.concatenate(token),
-            "class": pa.array(more["class"], pa.binary()).take(pa.array(which)),
-            "rank": np.array(rank, np.int64)[which],
-            "size": np.array(size, np.int32)[which],
-            "total": np.array(more.get("total", size), np.int32)[which],
-            "place": np.concatenate([np.arange(k, dtype=np.int32) for k in n]),
-            "loose": np.array(more.get("loose", [True] * len(n)))[which],
-        }
-    )
-
-
-def candidates(entries: DataFrame, like: Likeness, small_group: int) -> DataFrame:
-    """Distinct pairs ``a, b`` to compare; ``centred`` if b is the centre of a large group."""
-    shared = entries.groupBy("token").agg(F.min("rank").alias("centre"), F.max("rank").alias("last")).where("centre < last").drop("last")
-    shared = stored(entries.join(shared, "token"), "shared")
-    groups = shared.groupBy("token").agg(F.min("total").alias("least"), F.count(F.lit(1)).alias("n"), F.max("loose").alias("any_loose")).where("any_loose").drop("any_loose")
-    # Two sets that first meet at these places differ in what stands before, and in what one has more.
-    most = F.floor(F.col("size") * like.spread + 1e-9)
-    live = shared.join(groups, "token").where((F.col("least") <= F.col("total") - 2 * F.col("place") + most) | (F.col("rank") == F.col("centre")))
-    live = stored(live.withColumn("most", most), "live")
-    small, large = live.where(F.col("n") <= small_group), live.where(F.col("n") > small_group)
-    a, b = small.alias("a"), small.alias("b")
-    differ = lambda x, y: F.col(f"{y}.total") <= F.col(f"{x}.total") - 2 * F.col(f"{x}.place") + F.least("a.most", "b.most") + 1
-    direct = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.rank") > F.col("b.rank")) & (F.col("a.loose") | F.col("b.loose")) & differ("a", "b") & differ("b", "a"))
-    centres = large.where(F.col("rank") == F.col("centre")).select("token", F.col("class").alias("b")).distinct()
-    centred = large.where(F.col("rank") > F.col("centre")).select("token", F.col("class").alias("a"), F.col("rank")).join(centres, "token")
-    pairs = direct.select("a.class", "a.rank", F.col("b.class").alias("b"), F.lit(False).alias("centred")).toDF("a", "rank", "b", "centred")
-    return pairs.union(centred.select("a", "rank", "b", F.lit(True))).groupBy("a", "b").agg(F.max("rank").alias("rank"), F.max("centred").alias("centred"))
-
-
-def _cannot_link(a: np.ndarray, b: np.ndarray, like: Likeness) -> bool:
-    """Suffix filter: what two sets must differ in, from their counts in ranges of hashes."""
-    edges = np.arange(1, SUFFIX_RANGES, dtype=np.uint64) * np.uint64(2**64 // SUFFIX_RANGES)
-    counts = [np.diff(np.searchsorted(s, edges), prepend=0, append=len(s)) for s in (a, b)]
-    differ = int(np.abs(counts[0] - counts[1]).sum())
-    return not like.links((len(a) + len(b) - differ) // 2, len(a), len(b))
-
-
-def _differences(a: np.ndarray, centre: np.ndarray, linked: bool, like: Likeness) -> tuple[np.ndarray, int]:
-    """The first differences of a set from its centre, new elements before missing ones, and how many there are."""
-    new, missing = np.setdiff1d(a, centre, assume_unique=True), np.setdiff1d(centre, a, assume_unique=True)
-    total = len(new) + len(missing)
-    if linked:
-        # The partner does not link to the centre, so nearly half of the differences are common.
-        narrow = (like.denominator - like.numerator) / (like.denominator + like.numerator)
-        keep = total - max(1, int(total * (1 - narrow) / 2)) + 1
-    else:
-        keep = min(total, int(len(a) * like.spread + 1e-9) + 1)
-    return np.concatenate([new, missing])[:keep], total
-
-
-def compare(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
-    """Each pair once, with ``linked`` and, if it is centred, the entries for the next search."""
-
-    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked, found = [], []
-            sets = zip(shingle_sets(batch["text_a"], like.width), shingle_sets(batch["text_b"], like.width), batch["centred"], batch["b"], strict=True)
-            for a, b, centred, own in sets:
-                centred = centred.as_py()
-                if not centred and _cannot_link(a, b, like):
-                    linked.append(False)
-                else:
-                    linked.append(like.links(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)))
-                if centred:
-                    tokens, total = _differences(a, b, linked[-1], like)
-                    salt = np.uint64(int.from_bytes(own.as_py()[:8]))
-                    found.append({"size": len(a), "total": total, "tokens": mix(tokens ^ salt).view(np.int64)})
-                else:
-                    found.append(None)
-            kind = pa.struct([("size", pa.int32()), ("total", pa.int32()), ("tokens", pa.list_(pa.int64()))])
-            yield pa.RecordBatch.from_pydict({"a": batch["a"], "b": batch["b"], "rank": batch["rank"], "linked": pa.array(linked), "next": pa.array(found, kind)})
-
-    first = texts.select(F.col("class").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("class").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "rank", "centred", "text_a", "text_b").mapInArrow(judged, "a binary, b binary, rank long, linked boolean, next struct<size: int, total: int, tokens: array<long>>")
-
-
 def similar_groups(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``row`` (the columns of ``docs`` but the text), ``n_shingles`` and ``component``.
-
-    ``component`` is the least key that links lead to, the document's own
-    included. Documents without words link to nothing. Rows that repeat a key
-    count as one document. Rows without a key link to nothing either, but share
-    the component of a document with an equal set.
-    """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    texts = docs.where(F.col(key).isNotNull()).select(text)
-    classed = set_classes(docs, text, like).checkpoint()
-    keys = classed.where((F.col("n_shingles") > 0) & F.col("row")[key].isNotNull()).groupBy("class").agg(F.min(F.col("row")[key]).alias("key"))
-    entries = stored(prefixes(texts, like), "prefixes")
-    links = wanted = None
-    while True:
-        pairs = candidates(entries, like, SMALL_GROUP if links is None else SMALL_DIFFERENCE_GROUP).checkpoint()
-        if pairs.isEmpty():
-            break
-        if wanted is None:
-            wanted = _texts_of(pairs, docs.select(F.col(key).alias("key"), F.col(text).alias("text")), keys, like)
-        compared = stored(compare(pairs, wanted, like), "compared")
-        found = compared.where("linked").select("a", "b")
-        links = found if links is None else links.union(found)
-        entries = compared.where("next is not null").select(
-            F.posexplode("next.tokens").alias("place", "token"), F.col("a").alias("class"), "rank", "next.size", "next.total", (~F.col("linked")).alias("loose")
-        ).select("token", "class", "rank", "size", "total", "place", "loose")
-    if links is None:
-        groups = keys.select("class", F.col("key").alias("component"))
-    else:
-        named = links.join(keys.toDF("a", "key_a"), "a").join(keys.toDF("b", "key_b"), "b").select("key_a", "key_b")
-        reached = connected_components(named).toDF("key", "component")
-        groups = keys.join(reached, "key", "left").select("class", F.coalesce("component", "key").alias("component"))
-    return classed.join(groups, "class", "left").select("row", "n_shingles", F.coalesce("component", F.col("row")[key]).alias("component"))
-
-
-def _texts_of(pairs: DataFrame, docs: DataFrame, keys: DataFrame, like: Likeness) -> DataFrame:
-    """``class, text`` for the classes that may be compared, stored in the shared folder."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(keys, "class").select("key").distinct()
-    found = docs.join(wanted, "key", "left_semi").select("text", F.col("text").alias("kept"))
-    return stored(set_classes(found, "text", like).select("class", F.col("row.kept").alias("text")), "texts")
+    """``row``, ``n_shingles`` and ``component`` of every row, as ``set_links.linked_groups`` describes them."""
+    return linked_groups(docs, like, lambda texts: prefixes(texts, like), SMALL_GROUP, key, text)
 
 
 def without_near_duplicates(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str = "text") -> DataFrame:

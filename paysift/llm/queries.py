@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import byte_bpe, hard_negatives, host_rules, jaccard_join, licenses, packing, secrets, shards, toxicity, url_filter, vector_topk, whitening
+from paysift.llm import byte_bpe, hard_negatives, host_rules, jaccard_join, licenses, minhash, packing, secrets, shards, toxicity, url_filter, vector_topk, whitening
 from paysift.llm.numbering import number_within
+from paysift.llm.set_links import Likeness
 from paysift.llm.tables import read
 from paysift.session import checkpoint_root
 
@@ -130,5 +131,12 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that links of 90 % equal three-word shingles connect."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    found = jaccard_join.similar_groups(docs, jaccard_join.Likeness(3, 9, 10))
+    found = jaccard_join.similar_groups(docs, Likeness(3, 9, 10))
     return found.select("row.doc_id", "n_shingles", F.col("component").alias("component_id"))
+
+
+def near_duplicates_by_minhash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups by links of 85 % equal three-word shingles; the document with the least id of each group stays."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = minhash.near_duplicates(docs, Likeness(3, 17, 20)).select("row.doc_id", "n_shingles", F.col("component").alias("component_id"))
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

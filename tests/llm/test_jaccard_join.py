@@ -2,42 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import random
-import re
 
 import pytest
 
 from paysift.llm import jaccard_join, queries
-from paysift.llm.jaccard_join import Likeness
-
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-
-
-def plain_set(text, width):
-    words = [w.encode().lower() for w in WORD.findall(text or "")]
-    if 0 < len(words) < width:
-        return {tuple(words)}
-    return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
-
-
-def brute_force(texts, like):
-    """Size and component of every key, by comparing all pairs."""
-    sets = {k: plain_set(t, like.width) for k, t in texts.items()}
-    top = {k: k for k in sets}
-
-    def find(x):
-        while top[x] != x:
-            x = top[x]
-        return x
-
-    keys = sorted(sets)
-    for i, a in enumerate(keys):
-        for b in keys[i + 1 :]:
-            if sets[a] and sets[b] and like.links(len(sets[a] & sets[b]), len(sets[a]), len(sets[b])):
-                x, y = sorted((find(a), find(b)))
-                top[y] = x
-    return {k: (len(sets[k]), find(k)) for k in keys}
+from paysift.llm.set_links import Likeness
+from tests.llm.similar import brute_force, edited
 
 
 def got(spark, texts, like):
@@ -45,20 +18,6 @@ def got(spark, texts, like):
     return {r[0]: (r[1], r[2]) for r in jaccard_join.similar_groups(docs, like).select("row.doc_id", "n_shingles", "component").collect()}
 
 
-def edited(rng, words, edits):
-    words = list(words)
-    for _ in range(edits):
-        at = rng.randrange(len(words))
-        kind = rng.random()
-        if kind < 0.6:
-            words[at] = rng.choice(["x", "y", f"n{rng.randrange(40)}"])
-        elif kind < 0.8:
-            del words[at]
-        else:
-            words.insert(at, f"n{rng.randrange(40)}")
-    return words
-
-
 @pytest.mark.parametrize(("like", "seed"), [(Likeness(3, 9, 10), 1), (Likeness(5, 4, 5), 2), (Likeness(1, 3, 5), 3)])
 def test_dense_groups_match_brute_force(spark, like, seed):
     # Made-up texts: families of one original, variants of it, and copies of both with few edits.
@@ -77,6 +36,22 @@ def test_dense_groups_match_brute_force(spark, like, seed):
     assert got(spark, texts, like) == brute_force(texts, like)
 
 
+def test_many_variants_of_one_page_fall_apart_quickly(spark, caplog):
+    # Made-up page of 120 words in which every copy has two words replaced, so few copies link directly.
+    rng = random.Random(4)
+    texts = {}
+    for key in range(3000):
+        words = [f"w{i}" for i in range(120)]
+        for at in rng.sample(range(120), 2):
+            words[at] = f"n{rng.randrange(5)}"
+        texts[key] = " ".join(words)
+    with caplog.at_level(logging.INFO, "paysift.llm.set_links"):
+        found = got(spark, texts, Likeness(3, 9, 10))
+    levels = [r.args[0] for r in caplog.records if r.msg.startswith("links found")]
+    assert len(levels) == 1 and levels[0] < 10
+    assert found == brute_force(texts, Likeness(3, 9, 10))
+
+
 def test_query_matches_brute_force_on_documents(spark, sf_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(os.path.dirname(sf_dir), "sf0.001", "documents.parquet")).collect()}
     rows = queries.near_duplicate_groups(spark, os.path.join(os.path.dirname(sf_dir), "sf0.001")).collect()
