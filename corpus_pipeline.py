@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.llm import host_rules, jaccard_join, queries, secrets, toxicity
+from paysift.llm.set_links import Likeness
 from paysift.llm.tables import read
 from paysift.session import new_work_dir
 
 #: Near copies share at least four fifths of their five-word shingles.
-NEAR_COPIES = jaccard_join.Likeness(width=5, numerator=4, denominator=5)
+NEAR_COPIES = Likeness(width=5, numerator=4, denominator=5)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
