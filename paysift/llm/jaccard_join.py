@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.llm.set_links import ENTRIES, Likeness, bucket, digest, element_counts, entry_batch, linked_groups
+from paysift.llm.set_links import ENTRIES, Likeness, bucket, centre_rank, digest, element_counts, entry_batch, linked_groups
 from paysift.llm.shingles import shingle_sets
 
 #: Classes that share a shingle and are still compared pair by pair.
@@ -46,7 +46,7 @@ def prefixes(texts: DataFrame, like: Likeness) -> tuple[DataFrame, np.ndarray]:
                 first = np.lexsort((s, common))[:keep]
                 columns["token"].append(s[first].view(np.int64))
                 columns["class"].append(own)
-                columns["rank"].append(_rank(int(common[first].mean()), own))
+                columns["rank"].append(centre_rank(common[first].mean(), own))
                 columns["size"].append(len(s))
             if columns["class"]:
                 yield entry_batch(**columns)
@@ -54,11 +54,6 @@ def prefixes(texts: DataFrame, like: Likeness) -> tuple[DataFrame, np.ndarray]:
     return texts.mapInArrow(entries, ENTRIES), found
 
 
-def _rank(commonness: int, own: bytes) -> int:
-    """Order in which classes become centres: those with the most common prefix first."""
-    return ((1 << 22) - 1 - min(commonness, (1 << 22) - 1)) << 41 | int.from_bytes(own[:6]) >> 7
-
-
 def similar_groups(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``row``, ``n_shingles`` and ``component`` of every row, as ``set_links.linked_groups`` describes them."""
     return linked_groups(docs, like, lambda texts: prefixes(texts, like), SMALL_GROUP, key, text)

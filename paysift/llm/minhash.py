@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from paysift.llm.set_links import ENTRIES, Likeness, digest, entry_batch, linked_groups
+from paysift.llm.set_links import ENTRIES, Likeness, bucket, centre_rank, digest, element_counts, entry_batch, linked_groups
 from paysift.llm.shingles import mix, shingle_sets
 
 #: Minhashes in a short key; a table key has twice as many.
@@ -48,9 +48,11 @@ def table_keys(s: np.ndarray, keys: int) -> np.ndarray:
     return mix((first[:, None] ^ mix(second + np.uint64(1))[None, :]) + table).ravel()
 
 
-def meetings(texts: DataFrame, like: Likeness) -> DataFrame:
-    """The table keys of each class of equal sets as entries; each task writes a class once."""
+def meetings(texts: DataFrame, like: Likeness) -> tuple[DataFrame, np.ndarray]:
+    """The table keys of each class of equal sets as entries, and the counts of all shingles; each task writes a class once."""
     keys = short_keys(like)
+    found = element_counts(texts, like)
+    counts = texts.sparkSession.sparkContext.broadcast(found)  # of fixed size
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
@@ -63,14 +65,14 @@ def meetings(texts: DataFrame, like: Likeness) -> DataFrame:
                 seen.add(own)
                 columns["token"].append(table_keys(s, keys).view(np.int64))
                 columns["class"].append(own)
-                columns["rank"].append(int.from_bytes(own[:8]) >> 1)
+                columns["rank"].append(centre_rank(counts.value[bucket(s)].mean(), own))
                 columns["size"].append(len(s))
             if columns["class"]:
                 # The keys of a set come in no order that could rule out a partner.
-                found = entry_batch(**columns)
-                yield found.set_column(found.schema.get_field_index("place"), "place", pa.array(np.zeros(found.num_rows, np.int32)))
+                rows = entry_batch(**columns)
+                yield rows.set_column(rows.schema.get_field_index("place"), "place", pa.array(np.zeros(rows.num_rows, np.int32)))
 
-    return texts.mapInArrow(entries, ENTRIES)
+    return texts.mapInArrow(entries, ENTRIES), found
 
 
 def near_duplicates(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -78,4 +80,4 @@ def near_duplicates(docs: DataFrame, like: Likeness, key: str = "doc_id", text:
 
     Nulls, empty texts and repeated rows are treated as ``set_links.linked_groups`` describes.
     """
-    return linked_groups(docs, like, lambda texts: (meetings(texts, like), None), SMALL_GROUP, key, text)
+    return linked_groups(docs, like, lambda texts: meetings(texts, like), SMALL_GROUP, key, text)

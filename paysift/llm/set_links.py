@@ -11,7 +11,8 @@ group. Those that link to it are connected already. If two classes link and one
 of them does not link to the centre, both must differ from the centre in common
 elements. So the differences become the next list of entries, and the search
 goes on among them. The differences that fewest classes have come first, so a
-large group falls apart into small ones within a few levels. The search ends
+large group falls apart into small ones within a few levels. Classes that links
+have connected by then need no comparison with each other. The search ends
 because centres come in a fixed order.
 """
 
@@ -41,7 +42,7 @@ SMALL_DIFFERENCE_GROUP = 64
 COUNT_BUCKETS, BUCKETS_IN_ROW = 1 << 21, 1 << 15
 #: Ranges of hashes that the suffix filter counts.
 SUFFIX_RANGES = 16
-ENTRIES = "token long, class binary, rank long, size int, total int, place int, loose boolean"
+ENTRIES = "token long, class binary, rank long, size int, total int, place int, part long"
 
 
 @dataclass(frozen=True)
@@ -115,7 +116,13 @@ def element_counts(texts: DataFrame, like: Likeness) -> np.ndarray:
     return out.ravel()
 
 
+def centre_rank(commonness: float, own: bytes) -> int:
+    """Order in which classes become centres: those with the most common elements first, as they differ least from the others."""
+    return ((1 << 22) - 1 - min(int(commonness), (1 << 22) - 1)) << 41 | int.from_bytes(own[:6]) >> 7
+
+
 def entry_batch(token: list, rank: list, size: list, **more: list) -> pa.RecordBatch:
+    """First entries, one for each token of a class; ``part`` is null as long as no class is connected to another."""
     n = [len(t) for t in token]
     which = np.repeat(np.arange(len(n)), n)
     return pa.RecordBatch.from_pydict(
@@ -124,9 +131,9 @@ def entry_batch(token: list, rank: list, size: list, **more: list) -> pa.RecordB
             "class": pa.array(more["class"], pa.binary()).take(pa.array(which)),
             "rank": np.array(rank, np.int64)[which],
             "size": np.array(size, np.int32)[which],
-            "total": np.array(more.get("total", size), np.int32)[which],
+            "total": np.array(size, np.int32)[which],
             "place": np.concatenate([np.arange(k, dtype=np.int32) for k in n]),
-            "loose": np.array(more.get("loose", [True] * len(n)))[which],
+            "part": pa.nulls(len(which), pa.int64()),
         }
     )
 
@@ -142,12 +149,12 @@ def candidates(entries: DataFrame, like: Likeness, small_group: int) -> DataFram
     bands = bands.groupBy("token").agg(F.collect_list(F.struct("total", "reach")).alias("bands"))
     met = F.exists("bands", lambda b: (b["total"] <= F.col("reach")) & (b["reach"] >= F.col("total")))
     live = stored(shared.join(bands, "token").where(met).drop("bands", "reach"), "live")
-    groups = live.groupBy("token").agg(F.min("rank").alias("centre"), F.max("rank").alias("last"), F.count(F.lit(1)).alias("n"), F.max("loose").alias("any_loose"))
-    live = live.join(groups.where("any_loose and centre < last").drop("any_loose", "last"), "token")
+    groups = live.groupBy("token").agg(F.min("rank").alias("centre"), F.max("rank").alias("last"), F.count(F.lit(1)).alias("n"), F.min("part").alias("part"), F.max("part").alias("other"))
+    live = live.join(groups.where("centre < last and (part is null or part < other)").drop("part", "other", "last"), "token")
     small, large = live.where(F.col("n") <= small_group), live.where(F.col("n") > small_group)
     a, b = small.alias("a"), small.alias("b")
     differ = lambda x, y: F.col(f"{y}.total") <= F.col(f"{x}.total") - 2 * F.col(f"{x}.place") + F.least("a.most", "b.most") + 1
-    direct = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.rank") > F.col("b.rank")) & (F.col("a.loose") | F.col("b.loose")) & differ("a", "b") & differ("b", "a"))
+    direct = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.rank") > F.col("b.rank")) & (F.col("a.part").isNull() | (F.col("a.part") != F.col("b.part"))) & differ("a", "b") & differ("b", "a"))
     centres = large.where(F.col("rank") == F.col("centre")).groupBy("token", F.col("class").alias("b")).agg(F.max("n").alias("n"))
     centres = centres.select("token", "b", F.max("n").over(Window.partitionBy("b")).alias("group"))
     centred = large.where(F.col("rank") > F.col("centre")).select("token", F.col("class").alias("a"), "rank").join(centres, "token")
@@ -183,13 +190,21 @@ def _differences(a: np.ndarray, centre: np.ndarray, linked: bool, like: Likeness
     return tokens[np.lexsort((tokens, common))[:keep]], total
 
 
+def _repeated_sets(classes: pa.Array, texts: pa.Array, like: Likeness) -> Iterator[np.ndarray]:
+    """The set of each row; a class that stands in many rows is shingled once."""
+    which = classes.dictionary_encode().indices.to_numpy()
+    _, first = np.unique(which, return_index=True)
+    sets = list(shingle_sets(texts.take(pa.array(first)), like.width))
+    return (sets[i] for i in which)
+
+
 def compare(pairs: DataFrame, texts: DataFrame, like: Likeness, counts: Broadcast) -> DataFrame:
     """Each pair once, with ``linked`` and, if b is a centre, the entries for the next search."""
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked, found = [], []
-            sets = zip(shingle_sets(batch["text_a"], like.width), shingle_sets(batch["text_b"], like.width), batch["group"].to_pylist(), batch["b"], strict=True)
+            sets = zip(_repeated_sets(batch["a"], batch["text_a"], like), _repeated_sets(batch["b"], batch["text_b"], like), batch["group"].to_pylist(), batch["b"], strict=True)
             for a, b, group, own in sets:
                 if not group and _cannot_link(a, b, like):
                     linked.append(False)
@@ -217,11 +232,11 @@ def _texts_of(pairs: DataFrame, docs: DataFrame, keys: DataFrame, like: Likeness
     return stored(set_classes(found, "text", like).select("class", F.col("row.kept").alias("text")), "texts")
 
 
-def linked_groups(docs: DataFrame, like: Likeness, search: Callable[[DataFrame], tuple[DataFrame, np.ndarray | None]], small_group: int, key: str, text: str) -> DataFrame:
+def linked_groups(docs: DataFrame, like: Likeness, search: Callable[[DataFrame], tuple[DataFrame, np.ndarray]], small_group: int, key: str, text: str) -> DataFrame:
     """``row`` (the columns of ``docs`` but the text), ``n_shingles`` and ``component``.
 
-    ``search`` gives the first entries for a table of texts and, if it has them,
-    the counts of their elements. ``component`` is the least key that links lead
+    ``search`` gives the first entries for a table of texts and the counts of
+    their elements. ``component`` is the least key that links lead
     to, the document's own included. Documents without words link to nothing.
     Rows that repeat a key count as one document. Rows without a key link to
     nothing either, but share the component of a document with an equal set.
@@ -232,29 +247,33 @@ def linked_groups(docs: DataFrame, like: Likeness, search: Callable[[DataFrame],
     keys = classed.where((F.col("n_shingles") > 0) & F.col("row")[key].isNotNull()).groupBy("class").agg(F.min(F.col("row")[key]).alias("key"))
     found, counts = search(docs.where(F.col(key).isNotNull()).select(text))
     entries = stored(found, "entries")
-    links = wanted = shared_counts = None
+    parts = wanted = done = shared_counts = None
     level = 0
     while True:
-        pairs = candidates(entries, like, small_group if links is None else SMALL_DIFFERENCE_GROUP).checkpoint()
+        pairs = candidates(entries, like, small_group if done is None else SMALL_DIFFERENCE_GROUP)
+        if done is not None:
+            # Pairs are compared once, but centres give new entries for each of their groups.
+            pairs = pairs.join(done.withColumn("done", F.lit(True)), ["a", "b"], "left").where("group > 0 or done is null").drop("done")
+        pairs = pairs.checkpoint()
         if pairs.isEmpty():
             break
         level += 1
         if wanted is None:
             wanted = _texts_of(pairs, docs.select(F.col(key).alias("key"), F.col(text).alias("text")), keys, like)
-            counts = element_counts(wanted.select("text"), like) if counts is None else counts
             shared_counts = spark.sparkContext.broadcast(counts)  # of fixed size
         compared = stored(compare(pairs, wanted, like, shared_counts), "compared")
-        found = compared.where("linked").select("a", "b")
-        links = found if links is None else links.union(found)
-        entries = compared.where("next is not null").select(
-            F.posexplode("next.tokens").alias("place", "token"), F.col("a").alias("class"), "rank", "next.size", "next.total", (~F.col("linked")).alias("loose")
-        ).select("token", "class", "rank", "size", "total", "place", "loose")
+        done = compared.select("a", "b") if done is None else done.union(compared.select("a", "b"))
+        links = compared.where("linked").select("a", "b")
+        parts = connected_components(links if parts is None else links.union(parts)).toDF("class", "component").checkpoint()
+        differing = compared.where("next is not null").select(F.col("a").alias("class"), "rank", "next")
+        differing = differing.join(parts, "class", "left").withColumn("part", F.xxhash64(F.coalesce("component", "class")))
+        entries = differing.select(F.posexplode("next.tokens").alias("place", "token"), "class", "rank", "next.size", "next.total", "part")
     log.info("links found on %d levels", level)
-    if links is None:
+    if parts is None:
         groups = keys.select("class", F.col("key").alias("component"))
     else:
-        named = links.join(keys.toDF("a", "key_a"), "a").join(keys.toDF("b", "key_b"), "b").select("key_a", "key_b")
-        reached = connected_components(named).toDF("key", "component")
-        groups = keys.join(reached, "key", "left").select("class", F.coalesce("component", "key").alias("component"))
+        least = parts.join(keys, "class").groupBy("component").agg(F.min("key").alias("least"))
+        reached = join_spread(parts, least, "component", "class", parts).select("class", "least")
+        groups = keys.join(reached, "class", "left").select("class", F.coalesce("least", "key").alias("component"))
     placed = join_spread(classed, groups, "class", "row", classed, "left")
     return placed.select("row", "n_shingles", F.coalesce("component", F.col("row")[key]).alias("component"))
