@@ -13,20 +13,25 @@ Each ``start_*`` function returns the running ``StreamingQuery``; each
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paysift.functions.rules import cents_rule, channel_label, key_upper, utc_hour_start
 from paysift.operators.ingest import loaded, quarantined, validate_lines
-from paysift.operators.versions import earliest_versions, latest_versions
-from paysift.sources.tables import CARD_TXN_COLUMNS, CARD_TXNS_SCHEMA, TXN_LINES_SCHEMA
+from paysift.operators.versions import latest_versions
+from paysift.operators.sequences import DAY_MICROS
+from paysift.sources.tables import CARD_TXN_COLUMNS, CARD_TXNS_SCHEMA, TXN_DISPUTES_SCHEMA, TXN_LINES_SCHEMA
 from paysift.sinks import batches as sinks
 
 CITY_SPEND_SCHEMA = "city string, txn_count bigint, spend_cents bigint"
 CHANNEL_SCHEMA = "transaction_type string, txn_count bigint"
 HOURLY_SCHEMA = "window_start timestamp, city string, txn_count bigint, spend_cents bigint"
+MATCH_SCHEMA = "dispute_id bigint, opened_at timestamp, reason string, txn_id bigint, ingest_ts timestamp, txn_ts timestamp, card_id bigint, merchant_id bigint, amount string"
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, city string, txn_count bigint, spend_cents bigint"
 
 
@@ -136,37 +141,45 @@ def read_watermarked_window_counts(spark: SparkSession, table_dir: str) -> DataF
 
 # -------------------------------------------------------- per-id state jobs
 
-def emit_first_arrivals(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """One micro-batch of first-arrival dedup.
+def _as_text(types: dict[str, str]) -> list:
+    """Columns as text that gives back every value exactly."""
+    return [(F.unix_micros(c) if t == "timestamp" else F.col(c)).cast("string").alias(c) for c, t in types.items()]
+
+
+def _from_text(types: dict[str, str]) -> list:
+    return [(F.timestamp_micros(F.col(c).cast("bigint")) if t == "timestamp" else F.col(c).cast(t)).alias(c) for c, t in types.items()]
 
-    Keeps the batch's earliest row per id, drops ids already emitted by
-    earlier batches (the output table is the set of seen ids), and writes the
-    rest as the batch's own committed attempt. A replayed batch is compared
-    only with earlier batches and its new attempt supersedes the old one, so
-    no id is emitted twice.
+
+def first_arrivals(feed: DataFrame) -> DataFrame:
+    """The first arriving row of every ``txn_id`` in a stream; which ids have passed is kept as the stream's state.
+
+    Of several rows in one micro-batch the one with the least ``ingest_ts``
+    passes. State is a flag for each id, and is never dropped.
     """
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _emit_first_arrivals(batch, batch_id, table_dir)
-    finally:
-        batch.unpersist()
-
-
-def _emit_first_arrivals(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    first = earliest_versions(batch)
-    bounds = batch.agg(F.min("txn_id").alias("lo"), F.max("txn_id").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return
-    # Only ids inside this batch's id range can match; the range reaches the
-    # Parquet reader, and earlier batches are written sorted by id, so row
-    # groups of old ids are skipped without being read.
-    seen = (
-        sinks.stored_rows(batch.sparkSession, table_dir, "txn_id bigint")
-        .where((F.col(sinks.BATCH_COL) < batch_id) & F.col("txn_id").between(bounds["lo"], bounds["hi"]))
-        .select("txn_id")
-    )
-    first = first.join(seen, "txn_id", "left_anti")
-    sinks.write_batch(first.select(*CARD_TXN_COLUMNS).sortWithinPartitions("txn_id"), table_dir, batch_id)
+    types = {f.name: f.dataType.simpleString() for f in feed.schema}
+    text = ", ".join(f"{c} string" for c in types)
+
+    def pass_once(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            return
+        state.update((True,))
+        first = None
+        for part in rows:
+            arrived = part["_arrived"].to_numpy()
+            at = int(arrived.argmin())
+            if first is None or arrived[at] < first["_arrived"].iloc[0]:
+                first = part.iloc[[at]]
+        yield first[list(types)]
+
+    keyed = feed.select(F.col("txn_id").alias("_id"), F.unix_micros("ingest_ts").alias("_arrived"), *_as_text(types))
+    passed = keyed.groupBy("_id").applyInPandasWithState(pass_once, text, "passed boolean", "append", GroupStateTimeout.NoTimeout)
+    return passed.select(*_from_text(types))
+
+
+def _start_append(rows: DataFrame, table_dir: str, checkpoint_dir: str, name: str, available_now: bool) -> StreamingQuery:
+    """Append to a folder of Parquet files, each batch exactly once."""
+    writer = rows.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint_dir).option("path", table_dir).queryName(name)
+    return _trigger(writer, available_now).start()
 
 
 def start_dedup_txns(
@@ -175,21 +188,47 @@ def start_dedup_txns(
 ) -> StreamingQuery:
     """Pass each transaction id downstream once, at its first arrival (append-only)."""
     feed = read_feed(spark, source_dir, max_files_per_trigger)
-    writer = (
-        feed.writeStream.option("checkpointLocation", checkpoint_dir)
-        .queryName("dedup_txns")
-        .foreachBatch(lambda batch, batch_id: emit_first_arrivals(batch, batch_id, table_dir))
-    )
-    return _trigger(writer, available_now).start()
+    return _start_append(first_arrivals(feed), table_dir, checkpoint_dir, "dedup_txns", available_now)
 
 
 def read_dedup_txns(spark: SparkSession, table_dir: str) -> DataFrame:
-    return sinks.read_all(spark, table_dir, CARD_TXNS_SCHEMA)
+    return spark.read.schema(CARD_TXNS_SCHEMA).parquet(table_dir)
+
+
+def matched_disputes(txns: DataFrame, disputes: DataFrame, days: int = 120, delay: str = "1 hour") -> DataFrame:
+    """Disputes with the versions of their transaction that arrived at most ``days`` before or after, as both stream in.
+
+    Copies of a version count once. Rows wait as state until the slower stream
+    has passed them by ``days``; each stream may be out of order by ``delay``.
+    """
+    versions = (
+        txns.select("txn_id", "ingest_ts", "txn_ts", "card_id", "merchant_id", "amount")
+        .withWatermark("ingest_ts", delay)
+        .dropDuplicates(["txn_id", "ingest_ts"])
+    )
+    opened = disputes.select("dispute_id", F.col("txn_id").alias("disputed_id"), "opened_at", "reason").withWatermark("opened_at", delay)
+    # Calendar days can be an hour longer or shorter, so the join, which decides how long rows wait, takes a day more.
+    wait = F.expr(f"INTERVAL {days + 1} DAYS")
+    near = (F.col("ingest_ts") >= F.col("opened_at") - wait) & (F.col("ingest_ts") <= F.col("opened_at") + wait)
+    apart = F.abs(F.unix_micros("ingest_ts") - F.unix_micros("opened_at"))
+    matched = versions.join(opened, (F.col("txn_id") == F.col("disputed_id")) & near).where(apart <= days * DAY_MICROS)
+    return matched.select(*(c.split()[0] for c in MATCH_SCHEMA.split(", ")))
+
+
+def start_match_disputes(
+    spark: SparkSession, txns_dir: str, disputes_dir: str, table_dir: str, checkpoint_dir: str,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Bring disputes and the transactions they concern together, whichever arrives first (append-only)."""
+    reader = spark.readStream.schema(TXN_DISPUTES_SCHEMA).option("latestFirst", False)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = matched_disputes(read_feed(spark, txns_dir, max_files_per_trigger), reader.parquet(disputes_dir))
+    return _start_append(rows, table_dir, checkpoint_dir, "match_disputes", available_now)
 
 
-def compact_dedup_txns(spark: SparkSession, table_dir: str, upto_batch: int) -> str:
-    """Fold the dedup output up to ``upto_batch`` into one id-sorted snapshot."""
-    return sinks.compact(spark, table_dir, CARD_TXNS_SCHEMA, upto_batch, sort_by="txn_id")
+def read_matched_disputes(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.schema(MATCH_SCHEMA).parquet(table_dir)
 
 
 def compact_upsert_current_txns(spark: SparkSession, table_dir: str, upto_batch: int) -> str:

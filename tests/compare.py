@@ -52,3 +52,11 @@ def assert_same(df, con, sql: str) -> None:
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
     )
+
+
+def at(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.UTC)
+
+
+def rows(df) -> list[tuple]:
+    return sorted(tuple(r) for r in df.collect())

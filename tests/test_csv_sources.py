@@ -104,3 +104,13 @@ def test_quoted_fields_of_any_length(spark):
     df = spark.createDataFrame(list(enumerate(lines)), "n long, value string")
     got = [tuple(r) for r in quoted_fields(df).orderBy("n").select(*FIELD_NAMES[:3], "n_fields").collect()]
     assert got == [("1", long, "b", 3), ("2", long + ",b", None, 2), ("3", '"' * 5_000, "b", 3)]
+
+
+def test_each_line_is_parsed_once(spark, sf_dir):
+    from paysift.operators.ingest import loaded, quarantined, validate_lines
+    from paysift.sources import tables
+
+    lines = tables.txn_lines(spark, sf_dir)
+    for output in (loaded(validate_lines(lines)), quarantined(validate_lines(lines))):
+        plan = output._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract_all") == 1

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import os
-from datetime import UTC, date, datetime
+from datetime import date
 
 import pytest
 
 from paysift.plans import lifecycle
-from paysift.sources.tables import CARD_TXN_COLUMNS, CARD_TXNS_SCHEMA
-from tests.compare import assert_same
+from tests.compare import assert_same, at, rows
 from tests.conftest import data_root, duck_for
 
 NAMES = [
@@ -28,29 +27,6 @@ def test_matches_reference_sql(spark, name, tables):
         assert_same(getattr(lifecycle, name)(spark, folder), con, getattr(lifecycle, name.upper() + "_SQL"))
 
 
-def at(text: str) -> datetime:
-    return datetime.fromisoformat(text).replace(tzinfo=UTC)
-
-
-@pytest.fixture()
-def feed(spark, tmp_out):
-    """Writes a made-up feed; what a row leaves out has a plain value."""
-
-    def write(*rows: dict) -> str:
-        plain = {"client_id": "c1", "card_id": 1, "amount": "$1.00", "use_chip": "Chip Transaction", "merchant_id": 7, "merchant_city": "Rome", "merchant_state": "Italy", "mcc": "5411"}
-        full = [plain | {"txn_id": i, "ingest_ts": r.get("txn_ts") or at("2020-01-01")} | r for i, r in enumerate(rows)]
-        spark.createDataFrame([tuple(r.get(c) for c in CARD_TXN_COLUMNS) for r in full], CARD_TXNS_SCHEMA).write.parquet(f"{tmp_out}/card_txns.parquet")
-        spark.createDataFrame([("CA", "California")], "state_code string, state_name string").write.parquet(f"{tmp_out}/us_states.parquet")
-        spark.createDataFrame([(1, 3, at("2020-03-01"), "fraud", True)], "dispute_id long, txn_id long, opened_at timestamp, reason string, is_fraud boolean").write.parquet(f"{tmp_out}/txn_disputes.parquet")
-        return tmp_out
-
-    return write
-
-
-def rows(df) -> list[tuple]:
-    return sorted(tuple(r) for r in df.collect())
-
-
 def test_category_drift_compares_neighbouring_months_only(spark, feed):
     folder = feed(
         {"txn_ts": at("2020-01-31T23:59:59")}, {"txn_ts": at("2020-02-01"), "mcc": "5812"}, {"txn_ts": at("2020-02-02")},
