@@ -36,7 +36,8 @@ from paysift.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
-#: Classes that share a difference from a centre and are still compared pair by pair.
+#: Classes that share a difference from a centre and are still compared pair by pair, at first; the number doubles on every
+#: level, so that the levels grow with the logarithm of a group at most, even if its members all differ in the same places.
 SMALL_DIFFERENCE_GROUP = 64
 #: Buckets of the counts of elements, a power of two, and how many of them go together in one row.
 COUNT_BUCKETS, BUCKETS_IN_ROW = 1 << 21, 1 << 15
@@ -250,7 +251,7 @@ def linked_groups(docs: DataFrame, like: Likeness, search: Callable[[DataFrame],
     parts = wanted = done = shared_counts = None
     level = 0
     while True:
-        pairs = candidates(entries, like, small_group if done is None else SMALL_DIFFERENCE_GROUP)
+        pairs = candidates(entries, like, SMALL_DIFFERENCE_GROUP << (level - 1) if level else small_group)
         if done is not None:
             # Pairs are compared once, but centres give new entries for each of their groups.
             pairs = pairs.join(done.withColumn("done", F.lit(True)), ["a", "b"], "left").where("group > 0 or done is null").drop("done")
