@@ -41,6 +41,8 @@ log = logging.getLogger(__name__)
 SMALL_DIFFERENCE_GROUP = 64
 #: Buckets of the counts of elements, a power of two, and how many of them go together in one row.
 COUNT_BUCKETS, BUCKETS_IN_ROW = 1 << 21, 1 << 15
+#: Pairs whose sets are in memory at a time.
+COMPARED_ROWS = 500
 #: Ranges of hashes that the suffix filter counts.
 SUFFIX_RANGES = 16
 ENTRIES = "token long, class binary, rank long, size int, total int, place int, part long"
@@ -144,7 +146,7 @@ def candidates(entries: DataFrame, like: Likeness, small_group: int) -> DataFram
     shared = entries.groupBy("token").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last").select("token")
     # Two sets that first meet at these places differ in what stands before, and in what one has more.
     most = F.floor(F.col("size") * like.spread + 1e-9)
-    shared = stored(entries.join(shared, "token").withColumn("most", most).withColumn("reach", F.col("total") - 2 * F.col("place") + most), "shared")
+    shared = stored(entries.join(shared, "token"), "shared").withColumn("most", most).withColumn("reach", F.col("total") - 2 * F.col("place") + most)
     # An entry stays if another one of its token is in its reach and reaches it; sizes are compared in narrow bands.
     bands = shared.groupBy("token", F.floor(F.log2("total") * 16).alias("band")).agg(F.min("total").alias("total"), F.max("reach").alias("reach"))
     bands = bands.groupBy("token").agg(F.collect_list(F.struct("total", "reach")).alias("bands"))
@@ -203,7 +205,7 @@ def compare(pairs: DataFrame, texts: DataFrame, like: Likeness, counts: Broadcas
     """Each pair once, with ``linked`` and, if b is a centre, the entries for the next search."""
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, COMPARED_ROWS) for b in batches for at in range(0, b.num_rows, COMPARED_ROWS)):
             linked, found = [], []
             sets = zip(_repeated_sets(batch["a"], batch["text_a"], like), _repeated_sets(batch["b"], batch["text_b"], like), batch["group"].to_pylist(), batch["b"], strict=True)
             for a, b, group, own in sets:
