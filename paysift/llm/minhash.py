@@ -38,38 +38,48 @@ def short_keys(like: Likeness) -> int:
     return math.ceil(math.log(MISSED / 2) / math.log(1 - equal))
 
 
-def table_keys(s: np.ndarray, keys: int) -> np.ndarray:
-    """The keys of a set in all ``keys`` squared tables."""
-    factors = mix(np.arange(1, 2 * keys * SHORT_KEY + 1, dtype=np.uint64)) | np.uint64(1)
-    least = np.min([(s[at : at + HASHED, None] * factors).min(0) for at in range(0, len(s), HASHED)], axis=0)
-    short = mix(least.reshape(2, keys, SHORT_KEY))
-    first, second = mix(short[..., 0] + np.uint64(3) * short[..., 1])
+def minhashes(s: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The least hash of a set under each factor."""
+    return np.min([(factors[:, None] * s[at : at + HASHED]).min(1) for at in range(0, len(s), HASHED)], axis=0)
+
+
+def hash_factors(keys: int) -> np.ndarray:
+    """Odd numbers, one for each minhash of two collections of ``keys`` short keys."""
+    return mix(np.arange(1, 2 * keys * SHORT_KEY + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def table_keys(least: np.ndarray, keys: int) -> np.ndarray:
+    """From a row of minhashes for each set, a row with its keys in all ``keys`` squared tables."""
+    short = mix(least.reshape(-1, 2, keys, SHORT_KEY))
+    both = mix(short[..., 0] + np.uint64(3) * short[..., 1])
     table = np.arange(keys * keys, dtype=np.uint64).reshape(keys, keys)
-    return mix((first[:, None] ^ mix(second + np.uint64(1))[None, :]) + table).ravel()
+    return mix((both[:, 0, :, None] ^ mix(both[:, 1, None, :] + np.uint64(1))) + table).reshape(len(least), -1)
 
 
 def meetings(texts: DataFrame, like: Likeness) -> tuple[DataFrame, np.ndarray]:
     """The table keys of each class of equal sets as entries, and the counts of all shingles; each task writes a class once."""
     keys = short_keys(like)
+    factors = hash_factors(keys)
     found = element_counts(texts, like)
     counts = texts.sparkSession.sparkContext.broadcast(found)  # of fixed size
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         for batch in batches:
-            columns: dict[str, list] = {"token": [], "class": [], "rank": [], "size": []}
+            columns: dict[str, list] = {"class": [], "rank": [], "size": []}
+            least: list[np.ndarray] = []
             for s in shingle_sets(batch.column(0), like.width):
                 # Smaller sets link to equal ones only.
                 if not like.links(len(s), len(s), len(s) + 1) or (own := digest(s)) in seen:
                     continue
                 seen.add(own)
-                columns["token"].append(table_keys(s, keys).view(np.int64))
+                least.append(minhashes(s, factors))
                 columns["class"].append(own)
                 columns["rank"].append(centre_rank(counts.value[bucket(s)].mean(), own))
                 columns["size"].append(len(s))
             if columns["class"]:
                 # The keys of a set come in no order that could rule out a partner.
-                rows = entry_batch(**columns)
+                rows = entry_batch(token=list(table_keys(np.array(least), keys).view(np.int64)), **columns)
                 yield rows.set_column(rows.schema.get_field_index("place"), "place", pa.array(np.zeros(rows.num_rows, np.int32)))
 
     return texts.mapInArrow(entries, ENTRIES), found

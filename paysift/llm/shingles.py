@@ -57,6 +57,12 @@ def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return mix(np.add.reduceat(values, starts - starts[0])), np.searchsorted(starts, ends)
 
 
+def _distinct(x: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for arrays of this size, quicker than the hash table behind ``np.unique``."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])]
+
+
 def _slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Bytes and text boundaries (from 0) of consecutive slices."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -83,7 +89,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         runs = mix(runs)
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             if b - a >= width:
-                yield np.unique(runs[a : b - width + 1])
+                yield _distinct(runs[a : b - width + 1])
             elif b > a:
                 yield mix((words[a:b] * factors[: b - a]).sum(keepdims=True, dtype=np.uint64) + np.uint64(b - a))
             else:

@@ -53,6 +53,7 @@ def test_empty_table(spark, empty_dir):
 def test_similar_sets_meet_as_often_as_designed():
     rng = np.random.default_rng(5)
     keys = minhash.short_keys(LIKE)
+    factors = minhash.hash_factors(keys)
     met = {0.85: 0, 0.2: 0}
     for similarity in met:
         for _ in range(2000):
@@ -60,6 +61,7 @@ def test_similar_sets_meet_as_often_as_designed():
             x = rng.integers(0, 2**64, 400 - shared, np.uint64, endpoint=False)
             own = (200 - shared) // 2
             a, b = x[: shared + own], np.concatenate([x[:shared], x[shared + own : shared + 2 * own]])
-            met[similarity] += bool((minhash.table_keys(a, keys) == minhash.table_keys(b, keys)).any())
+            first, second = minhash.table_keys(np.array([minhash.minhashes(s, factors) for s in (a, b)]), keys)
+            met[similarity] += bool((first == second).any())
     assert met[0.85] >= 1998
     assert met[0.2] < 400
