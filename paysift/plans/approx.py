@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from paysift.functions.rules import cents_rule, key_upper, utc_day
 from paysift.operators.cleaning import location_scope_split
+from paysift.session import new_work_dir
 from paysift.sources import tables as T
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Buckets of a stored summary of clients, as a power of two: 8 KB at most, about 1% error.
+SUMMARY_LG_BUCKETS = 13
 
 
 def approx_distinct_clients_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +78,43 @@ def approx_daily_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_daily_clients(txns: DataFrame, folder: str) -> None:
+    """Store ``day, clients``: one summary of each UTC day's clients that can be merged with others."""
+    rows = txns.where(F.col("txn_ts").isNotNull() & F.col("client_id").isNotNull()).select(utc_day("txn_ts").alias("day"), "client_id")
+    rows.groupBy("day").agg(F.hll_sketch_agg("client_id", SUMMARY_LG_BUCKETS).alias("clients")).write.parquet(folder)
+
+
+def _with_earlier(summaries: DataFrame, days: int) -> DataFrame:
+    """Each day's summary merged with the one of ``days`` days before."""
+    both = summaries.select(F.explode(F.array("day", F.date_add("day", days))).alias("day"), "clients")
+    return both.groupBy("day").agg(F.hll_union_agg("clients").alias("clients"))
+
+
+def clients_in_range(daily: DataFrame, days: int) -> DataFrame:
+    """``day, clients``: summaries of the ``days`` days up to each day.
+
+    A client counts once however often it is merged, so ranges may overlap:
+    doubling them takes as many steps as the logarithm of ``days``.
+    """
+    covered = 1
+    while covered < days:
+        more = min(covered, days - covered)
+        daily, covered = _with_earlier(daily, more), covered + more
+    return daily
+
+
+def approx_rolling_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched number of clients active in the week, month and year up to each day, from stored daily summaries alone."""
+    folder = new_work_dir(spark, "daily_clients")
+    write_daily_clients(T.card_txns(spark, data_dir), folder)
+    daily = spark.read.schema("day date, clients binary").parquet(folder)
+    out = daily.select("day")
+    for days in (7, 30, 365):
+        count = F.greatest(F.hll_sketch_estimate("clients"), F.lit(1)).cast("bigint")
+        out = out.join(clients_in_range(daily, days).select("day", count.alias(f"clients_{days}d")), "day")
+    return out
+
+
 # Reference SQL for the one summary here whose result is exact (DuckDB, tables as views).
 APPROX_HEAVY_MERCHANTS_SQL = """
 SELECT merchant_id, count(*) AS est_count FROM card_txns WHERE merchant_id IS NOT NULL
