@@ -27,8 +27,6 @@ from paysift.session import checkpoint_root
 
 #: Labelled texts that the lexicon and the weights are fitted on, at most.
 FIT_TEXTS = 12_000
-#: Terms in the lexicon, at most; those held by most toxic texts are taken first.
-MAX_TERMS = 1_000
 #: A term stands in this share of the toxic texts at least, and this many times likelier there than in clean ones.
 MIN_SHARE, MIN_RATIO = 0.01, 20.0
 #: Lengths of the beginnings that word forms may share, and how many forms make a beginning a term.
@@ -166,7 +164,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def learn_terms(texts: DataFrame) -> list[str]:
-    """Terms that set toxic texts apart."""
+    """All terms that set toxic texts apart; each stands in a share of them, so longer corpora don't give more."""
     totals = {r["toxic"]: r["n"] for r in texts.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not totals.get(1) or not totals.get(0):
         return []
@@ -182,7 +180,7 @@ def learn_terms(texts: DataFrame) -> list[str]:
         .where((F.col("forms") >= MIN_FORMS) & telling)
         .select(F.concat("word", F.lit("*")).alias("word"), "toxic")
     )
-    found = counts.where(telling).select("word", "toxic").union(stems).orderBy(F.desc("toxic"), "word").limit(MAX_TERMS)
+    found = counts.where(telling).select("word", "toxic").union(stems).orderBy(F.desc("toxic"), "word")
     return [r["word"] for r in found.collect()]
 
 
@@ -209,7 +207,7 @@ def fit(docs: DataFrame, labels: DataFrame, limit: int = FIT_TEXTS) -> ToxicityM
         near = {w for batch in batches for x in batch["text"] for w in set(_WORDS.findall((x.as_py() or "").lower())) if model.near(w)}
         yield pa.RecordBatch.from_pydict({"word": pa.array(sorted(near), pa.string())})
 
-    # Only words within one edit of at most MAX_TERMS terms come back.
+    # Only words of the labelled texts, whose number is bounded, come back.
     clean = texts.where("toxic = 0").select("text").mapInArrow(near_words, "word string").distinct().collect()
     model = ToxicityModel(model.terms, frozenset(r["word"] for r in clean))
 
