@@ -56,10 +56,13 @@ def conflicting_versions(txns: DataFrame, compared: Sequence[str] = VERSIONED_CO
     """Ids with two or more distinct full rows, and the columns whose values differ.
 
     Rows equal in id and ``ingest_ts`` are copies, so the arrival times of an id
-    are its versions and one aggregate by id is enough. Its map-side phase
-    reduces a large group of copies before the shuffle.
+    are its versions. Few ids have several, so those are found first, by an
+    aggregate over times alone that needs no sorting; only their rows are compared.
     """
-    per_id = txns.groupBy("txn_id").agg(
+    several = txns.groupBy("txn_id").agg(_varies("ingest_ts").alias("several")).where("several").select("txn_id")
+    # A null id groups like any other, so the join has to match it too.
+    rows = txns.alias("t").join(several.alias("s"), F.expr("t.txn_id <=> s.txn_id"), "left_semi")
+    per_id = rows.groupBy("txn_id").agg(
         (F.size(F.collect_set("ingest_ts")) + F.max(F.col("ingest_ts").isNull().cast("int"))).cast("bigint").alias("versions"),
         F.min("ingest_ts").alias("first_ingest"),
         F.max("ingest_ts").alias("last_ingest"),
