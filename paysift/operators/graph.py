@@ -27,8 +27,13 @@ def _to_least(edges: DataFrame) -> DataFrame:
     return edges.join(least, "u")
 
 
-def _star_round(edges: DataFrame) -> DataFrame:
-    """One large-star and one small-star step over edges whose ``u`` is larger than ``v``."""
+def star_round(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over edges ``u, v`` whose ``u`` is larger than ``v``.
+
+    Ends of an edge in the result are in one component, and every component stays connected. One round
+    turns a star into edges to its least vertex; callers that only need most of a component told apart
+    from others can do with it, where all of it takes several rounds.
+    """
     both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     large = _to_least(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
     small = _to_least(large)
@@ -53,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == state:
             break
         state, rounds = now, rounds + 1
-        current = _star_round(current).checkpoint()
+        current = star_round(current).checkpoint()
     log.info("components settled after %d rounds", rounds)
     inner = current.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
     vertices = pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
