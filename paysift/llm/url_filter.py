@@ -7,10 +7,14 @@ up. The first filter of a cascade holds the listed keys. The second holds the
 other keys of the corpus that pass the first by chance, the third the listed
 keys that pass the second, and so on until no key is taken wrongly. So the
 filters answer for all those keys without error and without a join.
+
+A filter lets the fewer keys pass the more there are to keep out. So the size of
+a cascade grows with the list, and only with the logarithm of the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,10 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bits for each key of a level, and how many of them a key sets.
-BITS_PER_KEY, HASHES = 12, 6
-#: A level is at most this large; lists of more keys are a job for a join.
-MAX_LEVEL_BITS = 1 << 28
+from paysift.llm.shingles import mix
+from paysift.llm.tables import stored
+
+#: Keys that a level holds, for each one that it lets pass wrongly.
+HELD_PER_MISTAKE = 64
+#: Most bits that a key can set in a level.
+MOST_HASHES = 64
+#: Bytes of a level that are merged in one row.
+PART_BYTES = 1 << 16
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -40,61 +49,76 @@ def _hashes(key: Column) -> tuple[Column, Column]:
     return F.xxhash64(key), F.xxhash64(key, F.lit("second"))
 
 
+@dataclass
+class BloomLevel:
+    """Packed bits; a key sets ``hashes`` of them, at places that depend on the level's number."""
+
+    number: int
+    hashes: int
+    bits: np.ndarray
+
+    def places(self, first: np.ndarray, second: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each bit that keys set: its byte, and the bit as a number."""
+        for i in range(self.hashes):
+            # Products and sums wrap around in 64 bits. Mixed, so that keys that meet in one level part in the next.
+            mixed = mix((first + second * (2 * (self.number * MOST_HASHES + i) + 1)).view(np.uint64))
+            at = (mixed % np.uint64(8 * len(self.bits))).astype(np.int64)
+            yield at >> 3, np.left_shift(1, at & 7).astype(np.uint8)
+
+    def passes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        out = np.ones(len(first), bool)
+        for byte, bit in self.places(first, second):
+            out &= self.bits[byte] & bit > 0
+        return out
+
+
 @dataclass
 class BloomCascade:
-    """Levels of bits; a key is listed if the first level it fails is an even one, counted from 1."""
+    """A key is listed if the first level it fails is an even one, counted from 1."""
 
-    levels: list[np.ndarray]
+    levels: list[BloomLevel]
 
     def contains(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Whether the keys with these two hashes are listed."""
         listed = np.full(len(first), len(self.levels) % 2 == 1)
         open_ = np.ones(len(first), bool)
-        for k, bits in enumerate(self.levels):
-            failed = open_ & ~_passes(bits, k, first, second)
+        for k, level in enumerate(self.levels):
+            failed = open_ & ~level.passes(first, second)
             listed[failed] = k % 2 == 1
             open_ &= ~failed
         return listed
 
 
-def _passes(bits: np.ndarray, level: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    out = np.ones(len(first), bool)
-    for i in range(HASHES):
-        at = _position(level, i, first.astype(np.int64), second.astype(np.int64), len(bits))
-        out &= bits[at]
-    return out
-
-
-def _position(level: int, i: int, first, second, size: int):
-    """Which bit a key sets; for arrays and columns alike, in wrapping 64-bit numbers."""
-    mixed = first + second * (2 * (level * HASHES + i) + 1)
-    return F.pmod(mixed, F.lit(size)) if isinstance(mixed, Column) else np.mod(mixed, size)
-
-
-def _level(keys: DataFrame, count: int, level: int) -> np.ndarray:
-    """One level that holds ``keys`` (first, second); its bits are set on the executors."""
-    size = max(64, count * BITS_PER_KEY)
-    if size > MAX_LEVEL_BITS:
-        raise ValueError(f"{count} keys do not fit a level of {MAX_LEVEL_BITS} bits; use a join for such a list")
+def _level(keys: DataFrame, held: int, others: int, number: int) -> BloomLevel:
+    """A level that holds ``keys`` (first, second) and keeps most others out; set and merged on the executors."""
+    hashes = min(MOST_HASHES, max(1, math.ceil(math.log2(HELD_PER_MISTAKE * max(1, others) / held))))
+    size = max(8, math.ceil(held * hashes / math.log(2) / 8))
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(size, bool)
+        own = BloomLevel(number, hashes, np.zeros(size, np.uint8))
         for batch in batches:
-            first, second = (batch[c].to_numpy() for c in ("first", "second"))
-            for i in range(HASHES):
-                bits[_position(level, i, first, second, size)] = True
-        yield pa.RecordBatch.from_pydict({"bit": np.flatnonzero(bits)})
+            for byte, bit in own.places(batch["first"].to_numpy(), batch["second"].to_numpy()):
+                np.bitwise_or.at(own.bits, byte, bit)
+        for part, at in enumerate(range(0, size, PART_BYTES)):
+            if (some := own.bits[at : at + PART_BYTES]).any():
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "bits": pa.array([some.tobytes()], pa.binary())})
+
+    def merged(table: pa.Table) -> pa.Table:
+        bits = np.bitwise_or.reduce([np.frombuffer(x.as_py(), np.uint8) for x in table["bits"]])
+        return pa.table({"part": table["part"][:1], "bits": pa.array([bits.tobytes()], pa.binary())})
 
-    bits = np.zeros(size, bool)
-    for row in keys.mapInArrow(positions, "bit long").distinct().toLocalIterator():
-        bits[row["bit"]] = True
-    return bits
+    row = "part int, bits binary"
+    bits = np.zeros(size, np.uint8)
+    for r in keys.mapInArrow(positions, row).groupBy("part").applyInArrow(merged, row).toLocalIterator():
+        at = r["part"] * PART_BYTES
+        bits[at : at + PART_BYTES] = np.frombuffer(r["bits"], np.uint8)
+    return BloomLevel(number, hashes, bits)
 
 
-def _passing(keys: DataFrame, bits: np.ndarray, level: int) -> DataFrame:
+def _passing(keys: DataFrame, level: BloomLevel) -> DataFrame:
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(_passes(bits, level, batch["first"].to_numpy(), batch["second"].to_numpy())))
+            yield batch.filter(pa.array(level.passes(batch["first"].to_numpy(), batch["second"].to_numpy())))
 
     return keys.mapInArrow(passing, "first long, second long")
 
@@ -102,17 +126,17 @@ def _passing(keys: DataFrame, bits: np.ndarray, level: int) -> DataFrame:
 def build_cascade(listed: DataFrame, universe: DataFrame) -> BloomCascade:
     """A cascade that tells the keys of ``listed`` from all others of ``universe``; both have a column ``key``."""
     held = listed.select("key").distinct()
-    inside = held.select(*(h.alias(n) for h, n in zip(_hashes(F.col("key")), ("first", "second"), strict=True)))
-    others = universe.select("key").distinct().join(held, "key", "left_anti")
-    outside = others.select(*(h.alias(n) for h, n in zip(_hashes(F.col("key")), ("first", "second"), strict=True)))
-    levels: list[np.ndarray] = []
-    count = inside.count()
+    first, second = _hashes(F.col("key"))
+    hashed = [first.alias("first"), second.alias("second")]
+    inside = held.select(*hashed)
+    outside = stored(universe.select("key").distinct().join(held, "key", "left_anti").select(*hashed), "other-keys")
+    levels: list[BloomLevel] = []
+    count, others = inside.count(), outside.count()
     while count:
-        levels.append(_level(inside, count, len(levels)))
-        outside = _passing(outside, levels[-1], len(levels) - 1)
+        levels.append(_level(inside, count, others, len(levels)))
         # What passes becomes what the next level holds.
-        inside, outside = outside, inside
-        count = inside.count()
+        inside, outside = _passing(outside, levels[-1]), inside
+        count, others = inside.count(), count
     return BloomCascade(levels)
 
 
@@ -138,7 +162,7 @@ def judge_urls(pages: DataFrame, url: str, rules: dict[str, str], otherwise: str
     depths = sorted({(r.split("/")[0].count(".") + 1, r.count("/")) for r in rules})
     parsed = pages.select(F.struct("*").alias("row"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     keyed = parsed.withColumn("keys", rule_keys(F.col("host"), F.col("path"), depths) if depths else F.array().cast("array<string>"))
-    universe = keyed.select(F.explode("keys").alias("key"))
+    universe = stored(keyed.select(F.explode("keys").alias("key")).distinct(), "url-keys")
     spark = pages.sparkSession
     verdicts = sorted(set(rules.values()))
     cascades = [build_cascade(spark.createDataFrame([(r,) for r, v in rules.items() if v == verdict], "key string"), universe) for verdict in verdicts]

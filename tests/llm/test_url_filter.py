@@ -50,3 +50,22 @@ def test_cascade_is_exact_over_its_universe(spark):
     hashed = frame(keys).select("key", F.xxhash64("key").alias("a"), F.xxhash64("key", F.lit("second")).alias("b")).toPandas()
     listed = cascade.contains(hashed["a"].to_numpy(), hashed["b"].to_numpy())
     assert set(np.array(hashed["key"])[listed]) == set(keys[:3000])
+
+
+def test_cascade_grows_with_the_list_not_with_the_corpus(spark):
+    listed = spark.range(200).select(F.concat(F.lit("k"), "id").alias("key"))
+    bits = []
+    for corpus in (10_000, 1_000_000):
+        cascade = url_filter.build_cascade(listed, spark.range(corpus).select(F.concat(F.lit("k"), "id").alias("key")))
+        bits.append(sum(8 * len(level.bits) for level in cascade.levels))
+    # A hundred times the keys take some seven more hashes for each listed key.
+    assert bits[1] - bits[0] < 200 * 12
+
+
+def test_a_level_of_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "PART_BYTES", 16)
+    keys = spark.range(5000).select(F.col("id").cast("string").alias("key"))
+    cascade = url_filter.build_cascade(keys.where("key like '%7'"), keys)
+    hashed = keys.select("key", F.xxhash64("key").alias("a"), F.xxhash64("key", F.lit("second")).alias("b")).toPandas()
+    listed = cascade.contains(hashed["a"].to_numpy(), hashed["b"].to_numpy())
+    assert list(listed) == [k.endswith("7") for k in hashed["key"]]
