@@ -31,12 +31,12 @@ from pyspark.sql import functions as F
 
 from paysift.llm.shingles import mix, shingle_sets
 from paysift.llm.tables import join_spread, stored
-from paysift.operators.graph import connected_components
+from paysift.operators.graph import connected_components, star_round
 from paysift.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
-#: Classes that share a difference from a centre and are still compared pair by pair, at first; the number doubles on every
+#: Classes that share a difference from a centre and are still compared pair by pair, at first; the number grows fourfold on every
 #: level, so that the levels grow with the logarithm of a group at most, even if its members all differ in the same places.
 SMALL_DIFFERENCE_GROUP = 64
 #: Buckets of the counts of elements, a power of two, and how many of them go together in one row.
@@ -250,14 +250,14 @@ def linked_groups(docs: DataFrame, like: Likeness, search: Callable[[DataFrame],
     keys = classed.where((F.col("n_shingles") > 0) & F.col("row")[key].isNotNull()).groupBy("class").agg(F.min(F.col("row")[key]).alias("key"))
     found, counts = search(docs.where(F.col(key).isNotNull()).select(text))
     entries = stored(found, "entries")
-    parts = wanted = done = shared_counts = None
+    edges = wanted = done = shared_counts = None
     level = 0
     while True:
-        pairs = candidates(entries, like, SMALL_DIFFERENCE_GROUP << (level - 1) if level else small_group)
+        pairs = candidates(entries, like, SMALL_DIFFERENCE_GROUP << 2 * (level - 1) if level else small_group)
         if done is not None:
             # Pairs are compared once, but centres give new entries for each of their groups.
             pairs = pairs.join(done.withColumn("done", F.lit(True)), ["a", "b"], "left").where("group > 0 or done is null").drop("done")
-        pairs = pairs.checkpoint()
+        pairs = stored(pairs, "pairs")
         if pairs.isEmpty():
             break
         level += 1
@@ -266,15 +266,18 @@ def linked_groups(docs: DataFrame, like: Likeness, search: Callable[[DataFrame],
             shared_counts = spark.sparkContext.broadcast(counts)  # of fixed size
         compared = stored(compare(pairs, wanted, like, shared_counts), "compared")
         done = compared.select("a", "b") if done is None else done.union(compared.select("a", "b"))
-        links = compared.where("linked").select("a", "b")
-        parts = connected_components(links if parts is None else links.union(parts)).toDF("class", "component").checkpoint()
+        links = compared.where("linked").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        # One round tells most connected classes; whole components are only needed at the end.
+        edges = stored(star_round(links if edges is None else links.union(edges)), "edges")
+        reached = edges.groupBy("u").agg(F.min("v").alias("reached"))
         differing = compared.where("next is not null").select(F.col("a").alias("class"), "rank", "next")
-        differing = differing.join(parts, "class", "left").withColumn("part", F.xxhash64(F.coalesce("component", "class")))
+        differing = differing.join(reached, F.col("class") == F.col("u"), "left").withColumn("part", F.xxhash64(F.coalesce("reached", "class")))
         entries = differing.select(F.posexplode("next.tokens").alias("place", "token"), "class", "rank", "next.size", "next.total", "part")
     log.info("links found on %d levels", level)
-    if parts is None:
+    if edges is None:
         groups = keys.select("class", F.col("key").alias("component"))
     else:
+        parts = connected_components(edges).toDF("class", "component").checkpoint()
         least = parts.join(keys, "class").groupBy("component").agg(F.min("key").alias("least"))
         reached = join_spread(parts, least, "component", "class", parts).select("class", "least")
         groups = keys.join(reached, "class", "left").select("class", F.coalesce("least", "key").alias("component"))
