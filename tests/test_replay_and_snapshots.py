@@ -37,6 +37,12 @@ def test_each_id_passes_once_across_restarts(spark, tmp_out):
     assert sorted(got.collect()) == sorted(_txns(spark, [(1, "$1", 1), (2, "$2", 2), (3, "$3", 11)]).collect())
 
 
+def test_passing_ids_once_takes_no_python_call_for_each_id(spark, tmp_out):
+    _txns(spark, [(1, "$1", 1)]).write.parquet(f"{tmp_out}/source/0")
+    passed = jobs.first_arrivals(jobs.read_feed(spark, f"{tmp_out}/source/*"))
+    assert "Pandas" not in passed._jdf.queryExecution().analyzed().toString()
+
+
 def _disputes(spark, rows):
     # Made-up disputes: (dispute_id, txn_id, days after the first of January 2020).
     opened = [(d, t, "c1", dt.datetime(2020, 1, 1) + dt.timedelta(days=after), "r", False) for d, t, after in rows]
