@@ -160,6 +160,11 @@ def test_segments_have_a_share_for_every_code_in_use(spark, sf_dir):
     assert {f"mcc_{r[0]}_share" for r in used} <= set(models.client_spend_segments(spark, sf_dir).columns)
 
 
+def test_segments_do_not_read_the_transactions_again(spark, sf_dir):
+    plan = models.client_spend_segments(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parquet" not in plan
+
+
 def _chain_order(kind: str, n: int) -> list[int]:
     order = list(range(n))
     if kind == "falling away":  # the least id at one end, the others falling towards it from the far end
