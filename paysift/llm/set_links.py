@@ -143,7 +143,9 @@ def entry_batch(token: list, rank: list, size: list, **more: list) -> pa.RecordB
 
 def candidates(entries: DataFrame, like: Likeness, small_group: int) -> DataFrame:
     """Distinct pairs ``a, b`` to compare; if b is the centre of large groups, ``group`` is the size of the largest, else 0."""
-    shared = entries.groupBy("token").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last").select("token")
+    # Tokens whose classes links have connected already give no pair.
+    apart = "first < last and (part is null or part < other)"
+    shared = entries.groupBy("token").agg(F.min("rank").alias("first"), F.max("rank").alias("last"), F.min("part").alias("part"), F.max("part").alias("other")).where(apart).select("token")
     # Two sets that first meet at these places differ in what stands before, and in what one has more.
     most = F.floor(F.col("size") * like.spread + 1e-9)
     shared = stored(entries.join(shared, "token"), "shared").withColumn("most", most).withColumn("reach", F.col("total") - 2 * F.col("place") + most)
@@ -270,8 +272,11 @@ def linked_groups(docs: DataFrame, like: Likeness, search: Callable[[DataFrame],
         # One round tells most connected classes; whole components are only needed at the end.
         edges = stored(star_round(links if edges is None else links.union(edges)), "edges")
         reached = edges.groupBy("u").agg(F.min("v").alias("reached"))
-        differing = compared.where("next is not null").select(F.col("a").alias("class"), "rank", "next")
+        differing = compared.where("next is not null").select(F.col("a").alias("class"), "b", "rank", "next")
         differing = differing.join(reached, F.col("class") == F.col("u"), "left").withColumn("part", F.xxhash64(F.coalesce("reached", "class")))
+        # Entries of one centre only meet each other, so they are of no use once links connect all of its classes.
+        apart = differing.groupBy("b").agg(F.min("part").alias("part"), F.max("part").alias("other")).where("part < other").select("b")
+        differing = differing.join(apart, "b", "left_semi")
         entries = differing.select(F.posexplode("next.tokens").alias("place", "token"), "class", "rank", "next.size", "next.total", "part")
     log.info("links found on %d levels", level)
     if edges is None:

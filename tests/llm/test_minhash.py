@@ -8,8 +8,9 @@ import random
 import numpy as np
 import pytest
 
-from paysift.llm import minhash, queries
+from paysift.llm import minhash, queries, set_links
 from paysift.llm.set_links import Likeness
+from paysift.llm.tables import stored
 from tests.llm.similar import brute_force, edited
 
 LIKE = Likeness(3, 17, 20)
@@ -65,3 +66,21 @@ def test_similar_sets_meet_as_often_as_designed():
             met[similarity] += bool((first == second).any())
     assert met[0.85] >= 1998
     assert met[0.2] < 400
+
+
+def test_a_group_that_links_have_connected_is_not_searched_again(spark, monkeypatch):
+    # Made-up page whose copies all differ in the same word.
+    words = [f"w{i}" for i in range(120)]
+    docs = spark.createDataFrame([(k, " ".join([*words[:60], f"x{k}", *words[61:]])) for k in range(12)], "doc_id long, text string")
+    searched = []
+
+    def counted(df, purpose):
+        rows = stored(df, purpose)
+        if purpose == "shared":
+            searched.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(set_links, "stored", counted)
+    found = minhash.near_duplicates(docs, LIKE)
+    assert {r["component"] for r in found.collect()} == {0}
+    assert searched[0] > 0 and not any(searched[1:])
