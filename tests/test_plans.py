@@ -38,6 +38,12 @@ def test_plan_has_no_python_or_cartesian_nodes(spark, sf_dir, module, name):
     assert not [node for node in FORBIDDEN if node in plan]
 
 
+def test_quality_profile_deals_rows_evenly_before_it_collects_values(spark, sf_dir):
+    plan = _plan(analytics.txn_quality_profile(spark, sf_dir))
+    dealt = plan.index("REBALANCE_PARTITIONS_BY_COL")
+    assert "Aggregate" in plan[:dealt] and "Aggregate" not in plan[dealt:]
+
+
 def test_category_lookups_are_broadcast(spark, sf_dir):
     plan = _plan(reports.top_categories_by_state_report(spark, sf_dir))
     assert plan.count("BroadcastHashJoin") >= 2
