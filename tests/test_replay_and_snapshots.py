@@ -65,6 +65,15 @@ def test_disputes_match_whichever_side_comes_first(spark, tmp_out, order):
     assert found == [(10, 1, "$1"), (10, 1, "$1.5"), (11, 2, "$2"), (12, 1, "$1"), (12, 1, "$1.5"), (13, 3, "$3")]
 
 
+def test_waiting_disputes_and_txns_are_kept_on_disk(spark, tmp_out):
+    _txns(spark, [(1, "$1", 0)]).write.parquet(f"{tmp_out}/txns/0")
+    _disputes(spark, [(10, 1, 2)]).write.parquet(f"{tmp_out}/disputes/0")
+    query = jobs.start_match_disputes(spark, f"{tmp_out}/txns/*", f"{tmp_out}/disputes/*", f"{tmp_out}/out", f"{tmp_out}/checkpoint")
+    query.awaitTermination()
+    states = query.recentProgress[0].stateOperators
+    assert len(states) == 2 and all(any(name.startswith("rocksdb") for name in s.customMetrics) for s in states)
+
+
 def test_upsert_micro_batches_survive_replays(spark, tmp_out):
     table = f"{tmp_out}/current"
     b0 = _txns(spark, [(1, "$1", 1), (2, "$2", 2)])
