@@ -8,8 +8,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from paysift.functions.lookups import default_us_states
 from paysift.functions.rules import cents_rule, key_upper, utc_day
-from paysift.operators import graph
+from paysift.operators import graph, ml
 from paysift.operators.cleaning import location_scope_split
 from paysift.plans import approx, models
 from paysift.sources import tables as T
@@ -141,6 +142,13 @@ def test_dispute_risk_model_quality_and_determinism(spark, big_dir, tmp_out):
     assert os.path.isdir(f"{tmp_out}/m1/stages")
 
 
+def test_models_learn_from_equal_examples_once_by_weight(spark, sf_dir):
+    txns = T.card_txns(spark, sf_dir).withColumn("label", F.lit(0.0))
+    once, thrice = (ml.combined_examples(ml.transaction_features(rows, default_us_states(spark))) for rows in (txns, txns.union(txns).union(txns)))
+    assert thrice.count() == once.count() <= txns.count()
+    assert thrice.agg(F.sum("weight")).first()[0] == 3 * txns.count()
+
+
 def test_fraud_classifier_scores_later_disputes(spark, big_dir, tmp_out):
     scored, auc = models.train_fraud_classifier(spark, big_dir, f"{tmp_out}/f1")
     rows = scored.collect()
