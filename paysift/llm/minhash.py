@@ -1,10 +1,10 @@
-"""Groups of near-duplicate documents by MinHash with tensored banding.
+"""Groups of near-duplicate documents by MinHash with banding.
 
 The share of equal minhashes of two sets estimates their Jaccard similarity. A
-table key joins several of them, so that mostly similar sets meet in a table,
-and many tables make it sure that similar ones do. Here the keys are pairs: with
-two collections of m short keys each, their m * m combinations serve as many
-tables, but take only as many minhashes as 2 * m short keys.
+short key joins several of them, so that mostly similar sets meet in its table,
+and a number of tables makes it sure that similar ones do. Long enough keys keep
+sets apart that share no more than a common passage; otherwise the meetings
+would grow with the square of the corpus.
 
 All classes of sets that meet in a table are candidates. ``set_links`` compares
 them on their full sets and follows the links, large tables included.
@@ -22,38 +22,42 @@ from pyspark.sql import DataFrame
 from paysift.llm.set_links import ENTRIES, Likeness, bucket, centre_rank, digest, element_counts, entry_batch, linked_groups
 from paysift.llm.shingles import mix, shingle_sets
 
-#: Minhashes in a short key; a table key has twice as many.
-SHORT_KEY = 2
+#: Minhashes in a short key.
+SHORT_KEY = 6
 #: Chance that two sets at the threshold meet in no table.
 MISSED = 1e-4
 #: Classes that meet in a table and are still compared pair by pair.
 SMALL_GROUP = 4
-#: Elements that are hashed at a time.
-HASHED = 1 << 15
+#: Texts whose entries are in memory at a time.
+LISTED_TEXTS = 1000
+#: Elements that are hashed at a time; their hashes fit a core's cache.
+HASHED = 1 << 9
 
 
 def short_keys(like: Likeness) -> int:
-    """Short keys that each collection needs, so that at most ``MISSED`` of the pairs at the threshold are lost."""
+    """Short keys, one for each table, that a set needs, so that at most ``MISSED`` of the pairs at the threshold are lost."""
     equal = (like.numerator / like.denominator) ** SHORT_KEY
-    return math.ceil(math.log(MISSED / 2) / math.log(1 - equal))
+    return math.ceil(math.log(MISSED) / math.log(1 - equal))
 
 
 def minhashes(s: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The least hash of a set under each factor."""
-    return np.min([(factors[:, None] * s[at : at + HASHED]).min(1) for at in range(0, len(s), HASHED)], axis=0)
+    short = (s >> np.uint64(32)).astype(np.uint32)
+    return np.min([(factors[:, None] * short[at : at + HASHED]).min(1) for at in range(0, len(s), HASHED)], axis=0)
 
 
 def hash_factors(keys: int) -> np.ndarray:
-    """Odd numbers, one for each minhash of two collections of ``keys`` short keys."""
-    return mix(np.arange(1, 2 * keys * SHORT_KEY + 1, dtype=np.uint64)) | np.uint64(1)
+    """Odd numbers, one for each minhash of ``keys`` short keys."""
+    return mix(np.arange(1, keys * SHORT_KEY + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 
 def table_keys(least: np.ndarray, keys: int) -> np.ndarray:
-    """From a row of minhashes for each set, a row with its keys in all ``keys`` squared tables."""
-    short = mix(least.reshape(-1, 2, keys, SHORT_KEY))
-    both = mix(short[..., 0] + np.uint64(3) * short[..., 1])
-    table = np.arange(keys * keys, dtype=np.uint64).reshape(keys, keys)
-    return mix((both[:, 0, :, None] ^ mix(both[:, 1, None, :] + np.uint64(1))) + table).reshape(len(least), -1)
+    """From a row of minhashes for each set, a row with its keys in all tables."""
+    short = least.reshape(-1, keys, SHORT_KEY).astype(np.uint64)
+    key = np.tile(np.arange(keys, dtype=np.uint64), (len(short), 1))
+    for i in range(SHORT_KEY):
+        key = mix(key + short[..., i] * np.uint64(3))
+    return key
 
 
 def meetings(texts: DataFrame, like: Likeness) -> tuple[DataFrame, np.ndarray]:
@@ -65,7 +69,7 @@ def meetings(texts: DataFrame, like: Likeness) -> tuple[DataFrame, np.ndarray]:
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
-        for batch in batches:
+        for batch in (b.slice(at, LISTED_TEXTS) for b in batches for at in range(0, b.num_rows, LISTED_TEXTS)):
             columns: dict[str, list] = {"class": [], "rank": [], "size": []}
             least: list[np.ndarray] = []
             for s in shingle_sets(batch.column(0), like.width):

@@ -142,13 +142,22 @@ def entry_batch(token: list, rank: list, size: list, **more: list) -> pa.RecordB
 
 
 def candidates(entries: DataFrame, like: Likeness, small_group: int) -> DataFrame:
-    """Distinct pairs ``a, b`` to compare; if b is the centre of large groups, ``group`` is the size of the largest, else 0."""
+    """Distinct pairs ``a, b`` to compare; if b is the centre of large groups, ``group`` is the size of the largest, else 0.
+
+    Entries that are differences from a centre also have ``about``, the centre, and ``keep``, the number of places that
+    a partner must meet one of. The others only tell how many differences a class can share with a partner.
+    """
     # Tokens whose classes links have connected already give no pair.
     apart = "first < last and (part is null or part < other)"
     shared = entries.groupBy("token").agg(F.min("rank").alias("first"), F.max("rank").alias("last"), F.min("part").alias("part"), F.max("part").alias("other")).where(apart).select("token")
     # Two sets that first meet at these places differ in what stands before, and in what one has more.
     most = F.floor(F.col("size") * like.spread + 1e-9)
     shared = stored(entries.join(shared, "token"), "shared").withColumn("most", most).withColumn("reach", F.col("total") - 2 * F.col("place") + most)
+    if "about" in entries.columns:
+        common = shared.groupBy("class", "about").agg(F.count(F.lit(1)).alias("common"))
+        shared = shared.where("place < keep").join(common, ["class", "about"]).drop("about", "keep")
+    else:
+        shared = shared.withColumn("common", F.col("total"))
     # An entry stays if another one of its token is in its reach and reaches it; sizes are compared in narrow bands.
     bands = shared.groupBy("token", F.floor(F.log2("total") * 16).alias("band")).agg(F.min("total").alias("total"), F.max("reach").alias("reach"))
     bands = bands.groupBy("token").agg(F.collect_list(F.struct("total", "reach")).alias("bands"))
@@ -159,7 +168,9 @@ def candidates(entries: DataFrame, like: Likeness, small_group: int) -> DataFram
     small, large = live.where(F.col("n") <= small_group), live.where(F.col("n") > small_group)
     a, b = small.alias("a"), small.alias("b")
     differ = lambda x, y: F.col(f"{y}.total") <= F.col(f"{x}.total") - 2 * F.col(f"{x}.place") + F.least("a.most", "b.most") + 1
-    direct = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.rank") > F.col("b.rank")) & (F.col("a.part").isNull() | (F.col("a.part") != F.col("b.part"))) & differ("a", "b") & differ("b", "a"))
+    # What only one of two sets has counts against them in full.
+    alike = F.col("a.total") + F.col("b.total") - 2 * F.least("a.common", "b.common") <= F.least("a.most", "b.most")
+    direct = a.join(b, alike & (F.col("a.token") == F.col("b.token")) & (F.col("a.rank") > F.col("b.rank")) & (F.col("a.part").isNull() | (F.col("a.part") != F.col("b.part"))) & differ("a", "b") & differ("b", "a"))
     centres = large.where(F.col("rank") == F.col("centre")).groupBy("token", F.col("class").alias("b")).agg(F.max("n").alias("n"))
     centres = centres.select("token", "b", F.max("n").over(Window.partitionBy("b")).alias("group"))
     centred = large.where(F.col("rank") > F.col("centre")).select("token", F.col("class").alias("a"), "rank").join(centres, "token")
@@ -176,7 +187,7 @@ def _cannot_link(a: np.ndarray, b: np.ndarray, like: Likeness) -> bool:
 
 
 def _differences(a: np.ndarray, centre: np.ndarray, linked: bool, like: Likeness, counts: np.ndarray, group: int) -> tuple[np.ndarray, int]:
-    """The rarest differences of a set from its centre, and how many there are.
+    """The differences of a set from its centre, rarest first, and how many of them a partner must meet one of.
 
     Rare are elements that few sets of the group have and the centre lacks, or
     that few lack and the centre has. The order depends on the centre alone.
@@ -192,7 +203,7 @@ def _differences(a: np.ndarray, centre: np.ndarray, linked: bool, like: Likeness
     members = max(group, int(np.median(counts[bucket(centre)])))
     common = np.concatenate([counts[bucket(new)], np.maximum(members - counts[bucket(missing)], 0)])
     tokens = np.concatenate([new, missing])
-    return tokens[np.lexsort((tokens, common))[:keep]], total
+    return tokens[np.lexsort((tokens, common))], keep
 
 
 def _repeated_sets(classes: pa.Array, texts: pa.Array, like: Likeness) -> Iterator[np.ndarray]:
@@ -216,18 +227,18 @@ def compare(pairs: DataFrame, texts: DataFrame, like: Likeness, counts: Broadcas
                 else:
                     linked.append(like.links(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)))
                 if group:
-                    tokens, total = _differences(a, b, linked[-1], like, counts.value, group)
+                    tokens, keep = _differences(a, b, linked[-1], like, counts.value, group)
                     salt = np.uint64(int.from_bytes(own.as_py()[:8]))
-                    found.append({"size": len(a), "total": total, "tokens": mix(tokens ^ salt).view(np.int64)})
+                    found.append({"size": len(a), "keep": keep, "tokens": mix(tokens ^ salt).view(np.int64)})
                 else:
                     found.append(None)
-            kind = pa.struct([("size", pa.int32()), ("total", pa.int32()), ("tokens", pa.list_(pa.int64()))])
+            kind = pa.struct([("size", pa.int32()), ("keep", pa.int32()), ("tokens", pa.list_(pa.int64()))])
             yield pa.RecordBatch.from_pydict({"a": batch["a"], "b": batch["b"], "rank": batch["rank"], "linked": pa.array(linked), "next": pa.array(found, kind)})
 
     first = texts.select(F.col("class").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("class").alias("b"), F.col("text").alias("text_b"))
     both = join_spread(pairs.join(first, "a"), second, "b", "a", pairs)
-    return both.select("a", "b", "rank", "group", "text_a", "text_b").mapInArrow(judged, "a binary, b binary, rank long, linked boolean, next struct<size: int, total: int, tokens: array<long>>")
+    return both.select("a", "b", "rank", "group", "text_a", "text_b").mapInArrow(judged, "a binary, b binary, rank long, linked boolean, next struct<size: int, keep: int, tokens: array<long>>")
 
 
 def _texts_of(pairs: DataFrame, docs: DataFrame, keys: DataFrame, like: Likeness) -> DataFrame:
@@ -277,7 +288,7 @@ def linked_groups(docs: DataFrame, like: Likeness, search: Callable[[DataFrame],
         # Entries of one centre only meet each other, so they are of no use once links connect all of its classes.
         apart = differing.groupBy("b").agg(F.min("part").alias("part"), F.max("part").alias("other")).where("part < other").select("b")
         differing = differing.join(apart, "b", "left_semi")
-        entries = differing.select(F.posexplode("next.tokens").alias("place", "token"), "class", "rank", "next.size", "next.total", "part")
+        entries = differing.select(F.posexplode("next.tokens").alias("place", "token"), "class", "rank", "next.size", F.size("next.tokens").alias("total"), "part", F.col("b").alias("about"), "next.keep")
     log.info("links found on %d levels", level)
     if edges is None:
         groups = keys.select("class", F.col("key").alias("component"))

@@ -84,3 +84,16 @@ def test_a_group_that_links_have_connected_is_not_searched_again(spark, monkeypa
     found = minhash.near_duplicates(docs, LIKE)
     assert {r["component"] for r in found.collect()} == {0}
     assert searched[0] > 0 and not any(searched[1:])
+
+
+def test_sets_that_share_less_than_half_rarely_meet():
+    rng = np.random.default_rng(6)
+    keys = minhash.short_keys(LIKE)
+    factors = minhash.hash_factors(keys)
+    met = 0
+    for _ in range(1000):
+        # Two sets of 200 elements, 114 of them shared: a similarity of 0.4.
+        x = rng.integers(0, 2**64, 286, np.uint64, endpoint=False)
+        first, second = minhash.table_keys(np.array([minhash.minhashes(s, factors) for s in (x[:200], x[86:])]), keys)
+        met += bool((first == second).any())
+    assert met < 200
