@@ -25,6 +25,8 @@ from paysift.llm.shingles import shingle_sets
 
 #: Classes that share a shingle and are still compared pair by pair.
 SMALL_GROUP = 32
+#: Texts whose entries are in memory at a time.
+LISTED_TEXTS = 1000
 
 
 def prefixes(texts: DataFrame, like: Likeness) -> tuple[DataFrame, np.ndarray]:
@@ -34,7 +36,7 @@ def prefixes(texts: DataFrame, like: Likeness) -> tuple[DataFrame, np.ndarray]:
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
-        for batch in batches:
+        for batch in (b.slice(at, LISTED_TEXTS) for b in batches for at in range(0, b.num_rows, LISTED_TEXTS)):
             columns: dict[str, list] = {"token": [], "class": [], "rank": [], "size": []}
             for s in shingle_sets(batch.column(0), like.width):
                 keep = len(s) - like.least_shared(len(s)) + 1
