@@ -27,7 +27,7 @@ SHORT_KEY = 6
 #: Chance that two sets at the threshold meet in no table.
 MISSED = 1e-4
 #: Classes that meet in a table and are still compared pair by pair.
-SMALL_GROUP = 4
+SMALL_GROUP = 32
 #: Texts whose entries are in memory at a time.
 LISTED_TEXTS = 1000
 #: Elements that are hashed at a time; their hashes fit a core's cache.

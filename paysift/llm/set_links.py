@@ -36,15 +36,20 @@ from paysift.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
-#: Classes that share a difference from a centre and are still compared pair by pair, at first; the number grows fourfold on every
-#: level, so that the levels grow with the logarithm of a group at most, even if its members all differ in the same places.
-SMALL_DIFFERENCE_GROUP = 64
+#: Classes that share a difference from a centre and are still paired with each other, at first; their sketches rule out most of these
+#: pairs at once. The number grows fourfold on every level, so that the levels grow with the logarithm of a group at most, even if its
+#: members all differ in the same places.
+SMALL_DIFFERENCE_GROUP = 1024
 #: Buckets of the counts of elements, a power of two, and how many of them go together in one row.
 COUNT_BUCKETS, BUCKETS_IN_ROW = 1 << 21, 1 << 15
 #: Pairs whose sets are in memory at a time.
 COMPARED_ROWS = 500
 #: Ranges of hashes that the suffix filter counts.
 SUFFIX_RANGES = 16
+#: Longs in the sketch of a set of differences.
+SKETCH_LONGS = 8
+#: Bits, a power of two, that tell which keys are wanted.
+KEY_BITS = 1 << 24
 ENTRIES = "token long, class binary, rank long, size int, total int, place int, part long"
 
 
@@ -144,8 +149,7 @@ def entry_batch(token: list, rank: list, size: list, **more: list) -> pa.RecordB
 def candidates(entries: DataFrame, like: Likeness, small_group: int) -> DataFrame:
     """Distinct pairs ``a, b`` to compare; if b is the centre of large groups, ``group`` is the size of the largest, else 0.
 
-    Entries that are differences from a centre also have ``about``, the centre, and ``keep``, the number of places that
-    a partner must meet one of. The others only tell how many differences a class can share with a partner.
+    Entries that are differences from a centre also have ``sketch``, which tells how much two classes differ at least.
     """
     # Tokens whose classes links have connected already give no pair.
     apart = "first < last and (part is null or part < other)"
@@ -153,11 +157,6 @@ def candidates(entries: DataFrame, like: Likeness, small_group: int) -> DataFram
     # Two sets that first meet at these places differ in what stands before, and in what one has more.
     most = F.floor(F.col("size") * like.spread + 1e-9)
     shared = stored(entries.join(shared, "token"), "shared").withColumn("most", most).withColumn("reach", F.col("total") - 2 * F.col("place") + most)
-    if "about" in entries.columns:
-        common = shared.groupBy("class", "about").agg(F.count(F.lit(1)).alias("common"))
-        shared = shared.where("place < keep").join(common, ["class", "about"]).drop("about", "keep")
-    else:
-        shared = shared.withColumn("common", F.col("total"))
     # An entry stays if another one of its token is in its reach and reaches it; sizes are compared in narrow bands.
     bands = shared.groupBy("token", F.floor(F.log2("total") * 16).alias("band")).agg(F.min("total").alias("total"), F.max("reach").alias("reach"))
     bands = bands.groupBy("token").agg(F.collect_list(F.struct("total", "reach")).alias("bands"))
@@ -168,8 +167,11 @@ def candidates(entries: DataFrame, like: Likeness, small_group: int) -> DataFram
     small, large = live.where(F.col("n") <= small_group), live.where(F.col("n") > small_group)
     a, b = small.alias("a"), small.alias("b")
     differ = lambda x, y: F.col(f"{y}.total") <= F.col(f"{x}.total") - 2 * F.col(f"{x}.place") + F.least("a.most", "b.most") + 1
-    # What only one of two sets has counts against them in full.
-    alike = F.col("a.total") + F.col("b.total") - 2 * F.least("a.common", "b.common") <= F.least("a.most", "b.most")
+    alike = F.abs(F.col("a.total") - F.col("b.total")) <= F.least("a.most", "b.most")
+    if "sketch" in entries.columns:
+        # Two sets differ from each other where only one of them differs from the centre.
+        apart = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_LONGS))
+        alike &= apart * (like.denominator + like.numerator) <= (F.col("a.size") + F.col("b.size")) * (like.denominator - like.numerator)
     direct = a.join(b, alike & (F.col("a.token") == F.col("b.token")) & (F.col("a.rank") > F.col("b.rank")) & (F.col("a.part").isNull() | (F.col("a.part") != F.col("b.part"))) & differ("a", "b") & differ("b", "a"))
     centres = large.where(F.col("rank") == F.col("centre")).groupBy("token", F.col("class").alias("b")).agg(F.max("n").alias("n"))
     centres = centres.select("token", "b", F.max("n").over(Window.partitionBy("b")).alias("group"))
@@ -206,6 +208,12 @@ def _differences(a: np.ndarray, centre: np.ndarray, linked: bool, like: Likeness
     return tokens[np.lexsort((tokens, common))], keep
 
 
+def sketch(s: np.ndarray) -> np.ndarray:
+    """For each of a few buckets, whether it holds an odd number of elements; two sets differ in at least as many elements as bits."""
+    odd = np.bincount((s >> np.uint64(32)).astype(np.int64) % (64 * SKETCH_LONGS), minlength=64 * SKETCH_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _repeated_sets(classes: pa.Array, texts: pa.Array, like: Likeness) -> Iterator[np.ndarray]:
     """The set of each row; a class that stands in many rows is shingled once."""
     which = classes.dictionary_encode().indices.to_numpy()
@@ -229,22 +237,33 @@ def compare(pairs: DataFrame, texts: DataFrame, like: Likeness, counts: Broadcas
                 if group:
                     tokens, keep = _differences(a, b, linked[-1], like, counts.value, group)
                     salt = np.uint64(int.from_bytes(own.as_py()[:8]))
-                    found.append({"size": len(a), "keep": keep, "tokens": mix(tokens ^ salt).view(np.int64)})
+                    found.append({"size": len(a), "total": len(tokens), "sketch": sketch(tokens), "tokens": mix(tokens[:keep] ^ salt).view(np.int64)})
                 else:
                     found.append(None)
-            kind = pa.struct([("size", pa.int32()), ("keep", pa.int32()), ("tokens", pa.list_(pa.int64()))])
+            kind = pa.struct([("size", pa.int32()), ("total", pa.int32()), ("sketch", pa.list_(pa.int64())), ("tokens", pa.list_(pa.int64()))])
             yield pa.RecordBatch.from_pydict({"a": batch["a"], "b": batch["b"], "rank": batch["rank"], "linked": pa.array(linked), "next": pa.array(found, kind)})
 
     first = texts.select(F.col("class").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("class").alias("b"), F.col("text").alias("text_b"))
     both = join_spread(pairs.join(first, "a"), second, "b", "a", pairs)
-    return both.select("a", "b", "rank", "group", "text_a", "text_b").mapInArrow(judged, "a binary, b binary, rank long, linked boolean, next struct<size: int, keep: int, tokens: array<long>>")
+    return both.select("a", "b", "rank", "group", "text_a", "text_b").mapInArrow(judged, "a binary, b binary, rank long, linked boolean, next struct<size: int, total: int, sketch: array<long>, tokens: array<long>>")
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` is in the stored table ``wanted``.
+
+    Bits for the hashes of wanted keys, of limited size, are sent to every task first, so that few other rows are shuffled.
+    """
+    word, bit = (F.expr(f"{part}(pmod(xxhash64(key), {KEY_BITS}L), {n})") for part, n in (("shiftright", 6), ("mod", 64)))
+    bits = wanted.select(word.alias("_word"), bit.cast("int").alias("bit")).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("_bits"))
+    likely = rows.withColumn("_word", word).join(F.broadcast(bits), "_word").where(F.getbit("_bits", bit.cast("int")) == 1)
+    return likely.drop("_word", "_bits").join(wanted, "key", "left_semi")
 
 
 def _texts_of(pairs: DataFrame, docs: DataFrame, keys: DataFrame, like: Likeness) -> DataFrame:
     """``class, text`` for the classes that may be compared, stored in the shared folder."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(keys, "class").select("key").distinct()
-    found = docs.join(wanted, "key", "left_semi").select("text", F.col("text").alias("kept"))
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(keys, "class").select("key").distinct(), "wanted")
+    found = rows_with_keys(docs, wanted).select("text", F.col("text").alias("kept"))
     return stored(set_classes(found, "text", like).select("class", F.col("row.kept").alias("text")), "texts")
 
 
@@ -288,7 +307,7 @@ def linked_groups(docs: DataFrame, like: Likeness, search: Callable[[DataFrame],
         # Entries of one centre only meet each other, so they are of no use once links connect all of its classes.
         apart = differing.groupBy("b").agg(F.min("part").alias("part"), F.max("part").alias("other")).where("part < other").select("b")
         differing = differing.join(apart, "b", "left_semi")
-        entries = differing.select(F.posexplode("next.tokens").alias("place", "token"), "class", "rank", "next.size", F.size("next.tokens").alias("total"), "part", F.col("b").alias("about"), "next.keep")
+        entries = differing.select(F.posexplode("next.tokens").alias("place", "token"), "class", "rank", "next.size", "next.total", "next.sketch", "part")
     log.info("links found on %d levels", level)
     if edges is None:
         groups = keys.select("class", F.col("key").alias("component"))

@@ -97,3 +97,42 @@ def test_sets_that_share_less_than_half_rarely_meet():
         first, second = minhash.table_keys(np.array([minhash.minhashes(s, factors) for s in (x[:200], x[86:])]), keys)
         met += bool((first == second).any())
     assert met < 200
+
+
+def test_distant_variants_are_compared_without_listing_their_differences(spark, monkeypatch):
+    # Made-up page whose variants differ too much from each other to link.
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(200)]
+    texts = {}
+    for k in range(40):
+        places = set(rng.sample(range(200), 7))
+        texts[k] = " ".join(f"x{k}" if i in places else w for i, w in enumerate(words))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    searched = []
+
+    def counted(df, purpose):
+        rows = stored(df, purpose)
+        if purpose == "shared":
+            searched.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(set_links, "stored", counted)
+    found = {r[0]: (r[1], r[2]) for r in minhash.near_duplicates(docs, LIKE).select("row.doc_id", "n_shingles", "component").collect()}
+    assert found == brute_force(texts, LIKE)
+    assert searched[0] > 0 and not any(searched[1:])
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(8)
+    for shared, own in [(0, 1), (50, 3), (60, 60), (500, 400)]:
+        x = rng.integers(0, 2**64, shared + 2 * own, np.uint64, endpoint=False)
+        bits = np.bitwise_count((set_links.sketch(x[: shared + own]) ^ set_links.sketch(np.concatenate([x[:shared], x[shared + own :]]))).view(np.uint64)).sum()
+        assert 0 < bits <= 2 * own
+
+
+def test_rows_with_wanted_keys_are_found(spark):
+    rows = spark.createDataFrame([(None if k % 9 == 0 else f"k{k % 700}", k) for k in range(1000)], "key string, n int")
+    wanted = spark.createDataFrame([(f"k{k}",) for k in range(0, 2000, 3)], "key string")
+    found = set_links.rows_with_keys(rows, wanted)
+    assert found.columns == ["key", "n"]
+    assert sorted(r["n"] for r in found.collect()) == [k for k in range(1000) if k % 9 and k % 700 % 3 == 0]
